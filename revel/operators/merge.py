@@ -33,3 +33,19 @@ def merge_latest(spark: SparkSession, table: str, updates: DataFrame, key: str,
     else:
         spark.catalog.createTable(table, path=location, source="parquet")
     return location
+
+
+def replace_table(spark: SparkSession, table: str, df: DataFrame, root: str) -> str:
+    """Point ``table`` at a fresh folder holding ``df``.
+
+    Readers see either the old or the new contents, never a mix; the old
+    folder is left in place.  Returns the new folder.
+    """
+    location = f"{root.rstrip('/')}/{table.split('.')[-1]}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(location)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=location, source="parquet")
+    return location

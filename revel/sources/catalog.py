@@ -82,9 +82,10 @@ def rescan_table_schema(spark: SparkSession, table: str, location: str,
     columns that no new file has are kept (files without them read as null)
     and reported.  A type conflict between files fails in the schema merge.
     """
-    merged = spark.read.option("mergeSchema", "true").parquet(location).schema
+    reader = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+    merged = reader.parquet(location).schema
     current = spark.table(table).schema
-    new_cols = set(spark.read.option("mergeSchema", "true").parquet(*new_paths).schema.names)
+    new_cols = set(reader.parquet(*new_paths).schema.names)
     have = {f.name.lower() for f in current.fields}
     added = [f for f in merged.fields if f.name.lower() not in have]
     if added:
