@@ -51,7 +51,7 @@ SELECT line_no, review_id, list_filter([
   CASE WHEN useful IS NULL OR useful < 0 OR funny IS NULL OR funny < 0
             OR cool IS NULL OR cool < 0 THEN 'bad_votes' END,
   CASE WHEN business_id IS NULL THEN 'null_business' END,
-  CASE WHEN user_id IS NULL THEN 'null_user' END], x -> x IS NOT NULL) AS problems
+  CASE WHEN user_id IS NULL THEN 'null_user' END], lambda x: x IS NOT NULL) AS problems
 FROM reviews
 WHERE date IS NULL OR stars IS NULL OR stars NOT IN (1, 2, 3, 4, 5)
    OR useful IS NULL OR useful < 0 OR funny IS NULL OR funny < 0 OR cool IS NULL OR cool < 0

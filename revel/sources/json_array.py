@@ -43,9 +43,11 @@ def write_json_array(df: DataFrame, path: str, mode: str = "overwrite",
                                {"ignoreNullFields": "false"}).alias("j"))
     if documents:
         rows = rows.repartition(documents)
-    if rows.rdd.getNumPartitions() == 0:
-        rows = rows.repartition(1)
-    framed = rows.mapInPandas(_frame, "value string")
+    if not rows.take(1):
+        spark = df.sparkSession
+        framed = spark.createDataFrame([("[]",)], "value string").coalesce(1)
+    else:
+        framed = rows.mapInPandas(_frame, "value string")
     framed.write.mode(mode).option("lineSep", "\n").text(path)
 
 
