@@ -3,17 +3,17 @@ first-arrival de-duplication."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revel.functions.dates import month_start, parse_timestamp
 from revel.functions.sentiment import Model, lexicon_model
+from revel.operators.keys import first_row_per_key
 from revel.plans.common import rating_or_null
 from revel.plans.review import process_review
 from revel.plans.wide import WIDE_COLUMNS
@@ -98,42 +98,55 @@ def start_monthly_counts(stream: DataFrame, table: str, root: str, checkpoint: s
     return writer.start()
 
 
-def _first_arrival(schema: T.StructType, key: str, order: str):
-    columns = schema.fieldNames()
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
-    def emit(key_value, batches: Iterator[pd.DataFrame], state: GroupState
-             ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.loc[[pdf[order].idxmin()]]
-            if best is None or top[order].iloc[0] < best[order].iloc[0]:
-                best = top
-        if best is not None:
-            state.update((True,))
-            yield best[columns]
 
-    return emit
+def first_arrivals(batch: DataFrame, seen: DataFrame | None, key: str, order: str
+                   ) -> DataFrame:
+    """Rows of one micro-batch that are the first arrival of their key: the
+    smallest ``order`` per key in the batch, minus keys already in ``seen``."""
+    first = first_row_per_key(batch, key, order)
+    return first if seen is None else first.join(seen.select(key), key, "left_anti")
 
 
-def dedupe_stream(stream: DataFrame, key: str = "review_id", order: str = "line_no"
-                  ) -> DataFrame:
-    """Emit a row only if no earlier row (smaller ``order``) had its key.
-
-    Rows arrive in ``order``; within a batch the smallest ``order`` per key
-    wins, and keys already emitted are remembered in checkpointed state (one
-    boolean per key), so the result does not depend on batch boundaries.
+def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, key: str = "review_id",
+                 order: str = "line_no", available_now: bool = True) -> StreamingQuery:
+    """Write the first arrival of each key, whatever the batch boundaries.
+
+    Rows arrive in ``order``.  Each micro-batch runs as a JVM plan: the
+    smallest ``order`` per key within the batch, anti-joined with the keys
+    emitted by earlier batches.  Those keys are the query's state, stored
+    next to the checkpoint as ``<checkpoint>-keys/batch=<id>``, one folder
+    per batch.  Batch ``n`` reads only the key folders of batches before
+    ``n`` and writes its rows to ``<sink>/batch=<n>`` and its keys to its
+    own folder, both replaced if the batch is replayed after a restart, so
+    a replay reproduces exactly the same rows: nothing is lost or written
+    twice.  Per batch, work grows with the batch and the key state (one
+    short key per emitted row), never with per-key Python calls.
     """
-    schema = stream.schema
-    return (stream.groupBy(key)
-            .applyInPandasWithState(_first_arrival(schema, key, order), schema,
-                                    "seen boolean", "append", GroupStateTimeout.NoTimeout))
+    keys_root = f"{checkpoint.rstrip('/')}-keys"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = _read_or_none(spark, keys_root)
+        if seen is not None:
+            seen = seen.filter(F.col("batch") < F.lit(batch_id))
+        out = f"{sink.rstrip('/')}/batch={batch_id}"
+        first_arrivals(batch, seen, key, order).write.mode("overwrite").parquet(out)
+        (spark.read.parquet(out).select(key)
+         .write.mode("overwrite").parquet(f"{keys_root}/batch={batch_id}"))
+
+    writer = (stream.writeStream.foreachBatch(process)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="0 seconds")
+    return writer.start()
 
 
-def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, key: str = "review_id",
-                 order: str = "line_no", available_now: bool = True) -> StreamingQuery:
-    """Write the first arrival of each key to a file sink (exactly once)."""
-    return _start(dedupe_stream(stream, key, order), sink, checkpoint, available_now)
+def read_dedupe_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows written by ``start_dedupe``, without the batch column."""
+    return spark.read.parquet(sink).drop("batch")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from revel import tables
 from revel.plans import audits, jobs
 from revel.session import scratch_path
-from revel.streaming.reviews import (review_stream, start_dedupe, start_monthly_counts,
+from revel.streaming.reviews import (read_dedupe_sink, review_stream, start_dedupe,
+                                     start_monthly_counts,
                                      start_review_ingest)
 
 
@@ -27,7 +28,7 @@ def test_dedupe_stream_equals_batch(spark, odd):
     src, schema = arrivals(spark, odd)
     sink, ckpt = scratch_path(spark, "sink"), scratch_path(spark, "ckpt")
     start_dedupe(review_stream(spark, src, schema, 1), sink, ckpt).awaitTermination()
-    got = sorted(map(repr, spark.read.parquet(sink).collect()))
+    got = sorted(map(repr, read_dedupe_sink(spark, sink).collect()))
     exp = sorted(map(repr, audits.dedupe_reviews(tables.reviews(spark, odd))
                      .drop("n_copies").collect()))
     assert got == exp
@@ -42,7 +43,7 @@ def test_dedupe_restart_neither_loses_nor_repeats(spark, odd):
         time.sleep(0.05)
     q.stop()
     start_dedupe(review_stream(spark, src, schema, 1), sink, ckpt).awaitTermination()
-    got = spark.read.parquet(sink)
+    got = read_dedupe_sink(spark, sink)
     assert got.count() == got.select("review_id").distinct().count()
     exp = audits.dedupe_reviews(tables.reviews(spark, odd)).drop("n_copies")
     assert sorted(map(repr, got.collect())) == sorted(map(repr, exp.collect()))
