@@ -21,8 +21,8 @@ _KEY = r"""u?(?:'[^'\\\r\n]*'|"[^"\\\r\n]*")"""
 _PAIR = _KEY + r"\s*:\s*(?:True|False|None)"
 # Whole-cell grammar of a flat dict literal.
 DICT_LITERAL_PATTERN = r"^\s*\{\s*(?:" + _PAIR + r"(?:\s*,\s*" + _PAIR + r")*\s*,?\s*)?\}\s*$"
-# One key/value pair; group 1 is the quoted key, group 2 the value word.
-PAIR_PATTERN = r"""u?('[^'\\\r\n]*'|"[^"\\\r\n]*")\s*:\s*(True|False|None)"""
+# One key/value pair: group 2 is the key without its quotes, group 3 the value word.
+PAIR_PATTERN = r"""u?(['"])((?:(?!\1)[^\\\r\n])*)\1\s*:\s*(True|False|None)"""
 
 
 def _col(c) -> Column:
@@ -46,22 +46,42 @@ def is_literal_error(c) -> Column:
     return is_parse_candidate(v) & ~F.coalesce(is_dict_literal(v), F.lit(False))
 
 
+def literal_keys(c) -> Column:
+    """Keys of a valid literal in written order (repeats kept); null otherwise."""
+    v = _col(c)
+    return F.when(is_parse_candidate(v) & is_dict_literal(v),
+                  F.regexp_extract_all(v, F.lit(PAIR_PATTERN), 2))
+
+
+def literal_words(c) -> Column:
+    """Value words (``True``/``False``/``None``) aligned with ``literal_keys``."""
+    v = _col(c)
+    return F.when(is_parse_candidate(v) & is_dict_literal(v),
+                  F.regexp_extract_all(v, F.lit(PAIR_PATTERN), 3))
+
+
+def word_to_boolean(w) -> Column:
+    """``True`` -> true, ``False`` -> false, anything else (``None``) -> null."""
+    w = _col(w)
+    return F.when(w == "True", F.lit(True)).when(w == "False", F.lit(False))
+
+
+def literal_flag(c, flag: str) -> Column:
+    """The value of ``flag`` in a valid literal (its last occurrence), else null."""
+    keys, words = literal_keys(c), literal_words(c)
+    pos = F.array_position(F.reverse(keys), F.lit(flag))
+    return word_to_boolean(F.when(pos > 0, F.element_at(F.reverse(words), pos.cast("int"))))
+
+
 def parse_dict_literal(c) -> Column:
     """``array<struct<flag string, value boolean>>`` for a valid literal, else null.
 
     Keys keep their spelling; ``None`` values become null; of repeated keys
     only the last occurrence is kept, in its position.
     """
-    v = _col(c)
-    keys = F.regexp_extract_all(v, F.lit(PAIR_PATTERN), 1)
-    words = F.regexp_extract_all(v, F.lit(PAIR_PATTERN), 2)
-    entries = F.transform(keys, lambda k, i: F.struct(
-        F.substring(k, 2, F.length(k) - 2).alias("flag"),
-        F.when(words[i] == "True", F.lit(True))
-         .when(words[i] == "False", F.lit(False)).alias("value"),
-        i.alias("pos")))
-    last_only = F.filter(entries, lambda e: ~F.exists(
-        entries, lambda o: (o["flag"] == e["flag"]) & (o["pos"] > e["pos"])))
-    clean = F.transform(last_only, lambda e: F.struct(e["flag"].alias("flag"),
-                                                      e["value"].alias("value")))
-    return F.when(is_parse_candidate(v) & is_dict_literal(v), clean)
+    keys, words = literal_keys(c), literal_words(c)
+    last = F.filter(F.arrays_zip(keys.alias("k"), words.alias("w")),
+                    lambda e, i: F.array_position(F.reverse(keys), e["k"])
+                    == F.size(keys) - i)
+    return F.transform(last, lambda e: F.struct(e["k"].alias("flag"),
+                                                word_to_boolean(e["w"]).alias("value")))

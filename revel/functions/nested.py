@@ -1,4 +1,4 @@
-"""Nested-data helpers: struct entries, flattening and flag promotion."""
+"""Nested-data helpers: struct entries and flattening."""
 
 from __future__ import annotations
 
@@ -62,16 +62,3 @@ def flatten_structs(df: DataFrame, sep: str = "_", lower: bool = True,
             nested.extend(_leaves(prefix, F.col(f"`{f.name}`"), f.dataType, sep, lower,
                                   presence_flags))
     return df.select(*scalars, *nested)
-
-
-def flag_columns(entries: Column, prefix: str, flags: Iterable[str]) -> list[Column]:
-    """One boolean column per known flag from an ``array<struct<flag, value>>``.
-
-    ``entries`` is what ``parse_dict_literal`` returns; a flag that is
-    absent, or a cell that did not parse, gives null.
-    """
-    def value_of(flag: str) -> Column:
-        hit = F.filter(entries, lambda e: e["flag"] == F.lit(flag))
-        return F.try_element_at(hit, F.lit(1))["value"]
-
-    return [value_of(flag).alias(f"{prefix}_{flag}") for flag in flags]

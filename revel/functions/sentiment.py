@@ -14,10 +14,12 @@ that loads a pretrained transformer or ONNX model.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,34 +46,53 @@ NEGATORS = frozenset("not no nor cannot without hardly barely isn't wasn't aren'
                      "can't ain't".split())
 NEGATION_SPAN = 3
 
-_TOKEN = re.compile(r"[a-z]+(?:'[a-z]+)?")
-
-
-def _score(text: str) -> int:
-    score, negate = 0, 0
-    for tok in _TOKEN.findall(text.lower()):
-        if tok in NEGATORS:
-            negate = NEGATION_SPAN
-            continue
-        polarity = (tok in POSITIVE_WORDS) - (tok in NEGATIVE_WORDS)
-        if polarity:
-            score += -polarity if negate else polarity
-        if negate:
-            negate -= 1
-    return score
+_POSITIVE = pa.array(sorted(POSITIVE_WORDS))
+_NEGATIVE = pa.array(sorted(NEGATIVE_WORDS))
+_NEGATORS = pa.array(sorted(NEGATORS))
+
+
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """Lower-cased words of each text: runs of ``a-z`` and ``'``, with
+    apostrophes trimmed from the ends; every other character separates."""
+    low = pc.utf8_lower(texts)
+    validity, offsets, data = low.buffers()
+    raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
+    word = ((raw >= 97) & (raw <= 122)) | (raw == 39)
+    spaced = np.where(word, raw, np.uint8(32)).astype(np.uint8)
+    ascii_words = pa.StringArray.from_buffers(len(low), offsets, pa.py_buffer(spaced),
+                                              validity, low.null_count, low.offset)
+    return pc.ascii_split_whitespace(ascii_words)
+
+
+def lexicon_scores(texts: pd.Series) -> np.ndarray:
+    """Opinion score of each text: positive minus negative words, a word
+    within ``NEGATION_SPAN`` words after a negator counting with the
+    opposite sign.  Vectorised over the whole batch with Arrow and numpy."""
+    lists = _tokens(pa.array(texts, type=pa.string(), from_pandas=True))
+    flat = pc.utf8_trim(pc.list_flatten(lists), characters="'")
+    parents = pc.list_parent_indices(lists).to_numpy()
+    keep = pc.not_equal(flat, "")
+    flat, parents = pc.filter(flat, keep), parents[keep.to_numpy(zero_copy_only=False)]
+
+    def member(words):
+        return pc.is_in(flat, value_set=words).to_numpy(zero_copy_only=False)
+
+    negator = member(_NEGATORS)
+    polarity = member(_POSITIVE).astype(np.int64) - member(_NEGATIVE).astype(np.int64)
+    polarity[negator] = 0
+    near = np.zeros(len(polarity), dtype=bool)
+    for k in range(1, NEGATION_SPAN + 1):
+        near[k:] |= negator[:-k] & (parents[k:] == parents[:-k])
+    polarity = np.where(near, -polarity, polarity)
+    return np.bincount(parents, weights=polarity, minlength=len(texts)).astype(np.int64)
 
 
 def _lexicon_predict(texts: pd.Series) -> pd.Series:
-    def label(t):
-        if t is None or (isinstance(t, float) and pd.isna(t)):
-            return None
-        s = _score(t)
-        if s > 0:
-            return f"POSITIVE ({min(0.5 + 0.1 * s, 0.99):.4f})"
-        if s < 0:
-            return f"NEGATIVE ({min(0.5 - 0.1 * s, 0.99):.4f})"
-        return "NEUTRAL"
-    return texts.map(label).astype(object)
+    scores = lexicon_scores(texts)
+    conf = np.minimum(0.5 + 0.1 * np.abs(scores), 0.99)
+    labels = np.where(scores > 0, "POSITIVE", np.where(scores < 0, "NEGATIVE", "NEUTRAL"))
+    out = [f"{lab} ({c:.4f})" if lab != "NEUTRAL" else lab for lab, c in zip(labels, conf)]
+    return pd.Series(out, index=texts.index, dtype=object).where(texts.notna(), None)
 
 
 def lexicon_model() -> Model:

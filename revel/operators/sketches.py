@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def frequent_items(df: DataFrame, cols: Iterable[str], max_items: int = 64,
-                   tracked: int = 16384) -> tuple[int, dict[str, list[tuple[object, int]]]]:
+                   tracked: int = 4096) -> tuple[int, dict[str, list[tuple[object, int]]]]:
     """Total rows and the most frequent values of each column, in one scan.
 
     Uses ``approx_top_k`` (a frequent-items sketch).  Estimated counts are

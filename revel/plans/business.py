@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revel.functions.literals import is_literal_error, parse_dict_literal
-from revel.functions.nested import flag_columns
+from revel.functions.literals import (is_literal_error, literal_flag, literal_keys,
+                                      literal_words, word_to_boolean)
 from revel.operators.columns import rename_fields
 from revel.tables import DICT_ATTRIBUTES, WEEKDAYS
 
@@ -53,18 +53,25 @@ def _dict_attributes(df: DataFrame, attributes: Iterable[str] = DICT_ATTRIBUTES)
 def attribute_entries(df: DataFrame, keep: Iterable[str]) -> DataFrame:
     """One row per parsed ``(attribute, flag, value)`` of each business row.
 
-    Values outside the grammar, sentinels and nulls give no rows.
+    Values outside the grammar, sentinels and nulls give no rows; of a
+    repeated key only the last occurrence gives a row.  Built-in array
+    functions only, so the plan stays in generated code.
     """
     keep = list(keep)
     per_attr = F.array(*[
         F.struct(F.lit(a).alias("attribute"),
-                 parse_dict_literal(F.col("attributes")[a]).alias("entries"))
+                 literal_keys(F.col("attributes")[a]).alias("keys"),
+                 literal_words(F.col("attributes")[a]).alias("words"))
         for a in _dict_attributes(df)])
-    return (df.select(*keep, F.explode(per_attr).alias("_a"))
-              .select(*keep, F.col("_a.attribute").alias("attribute"),
-                      F.explode("_a.entries").alias("_e"))
-              .select(*keep, "attribute", F.col("_e.flag").alias("flag"),
-                      F.col("_e.value").alias("value")))
+    pairs = (df.select(*keep, F.explode(per_attr).alias("_a"))
+             .select(*keep, F.col("_a.attribute").alias("attribute"),
+                     F.col("_a.keys").alias("_keys"),
+                     F.posexplode(F.arrays_zip(F.col("_a.keys").alias("k"),
+                                               F.col("_a.words").alias("w")))
+                     .alias("_pos", "_e")))
+    last = F.array_position(F.reverse("_keys"), F.col("_e.k")) == F.size("_keys") - F.col("_pos")
+    return pairs.filter(last).select(*keep, "attribute", F.col("_e.k").alias("flag"),
+                                     word_to_boolean(F.col("_e.w")).alias("value"))
 
 
 def attribute_literal_errors(df: DataFrame, keep: Iterable[str] = ("line_no", "business_id")
@@ -120,17 +127,20 @@ def _flag_names(attribute: str, flags: list[str]) -> list[tuple[str, str]]:
 
 
 def process_business(df: DataFrame, flag_keys: dict[str, list[str]] | None = None,
-                     max_keys: int = 1000) -> DataFrame:
+                     max_keys: int = 1000, with_flags: bool = True) -> DataFrame:
     """Flat, typed business table.
 
     Renames ``name``, ``review_count`` and ``stars``; lifts each weekday of
     ``hours`` and each scalar attribute to ``hours_<day>`` /
     ``attributes_<attr>`` (verbatim strings); keeps ``BestNights`` text in
     ``attributes_bestnights`` only where it did not parse; and adds one
-    boolean column per parsed flag.  ``flag_keys`` skips the discovery pass.
+    boolean column per parsed flag.  ``flag_keys`` skips the discovery pass;
+    ``with_flags=False`` leaves the flag columns out (and skips it too).
     One row per input row.
     """
-    if flag_keys is None:
+    if not with_flags:
+        flag_keys = {}
+    elif flag_keys is None:
         flag_keys = discover_flag_keys(df, max_keys)
     renamed = rename_fields(df, {k: v for k, v in BUSINESS_RENAMES.items() if k in df.columns})
     cols = [F.col(f"`{f.name}`") for f in renamed.schema.fields
@@ -143,13 +153,9 @@ def process_business(df: DataFrame, flag_keys: dict[str, list[str]] | None = Non
              if a in present]
     if RESIDUAL_ATTRIBUTE in present:
         raw = attrs[RESIDUAL_ATTRIBUTE]
-        cols.append(F.when(parse_dict_literal(raw).isNull(), raw)
+        cols.append(F.when(literal_keys(raw).isNull(), raw)
                     .alias(f"attributes_{RESIDUAL_ATTRIBUTE.lower()}"))
     for a in _dict_attributes(df):
-        pairs = _flag_names(a, flag_keys.get(a, []))
-        if not pairs:
-            continue
-        entries = parse_dict_literal(attrs[a])
-        flag_cols = flag_columns(entries, "_f", [f for f, _ in pairs])
-        cols += [c.alias(name) for c, (_, name) in zip(flag_cols, pairs)]
+        for flag, name in _flag_names(a, flag_keys.get(a, [])):
+            cols.append(literal_flag(attrs[a], flag).alias(name))
     return renamed.select(*cols)

@@ -42,7 +42,7 @@ from revel.sources.parquet import write_parquet_append, write_parquet_replace
 def _wide(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide_of(review_table(tables.reviews(spark, base_dir)),
                    user_table(tables.users(spark, base_dir)),
-                   business_table(tables.businesses(spark, base_dir)))
+                   business_table(tables.businesses(spark, base_dir), with_flags=False))
 
 
 def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def process_business(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flat business table (flag columns are in the stored table, not here)."""
-    return business_table(tables.businesses(spark, base_dir)).select(*BUSINESS_COLUMNS)
+    return business_table(tables.businesses(spark, base_dir), with_flags=False)
 
 
 def process_user(spark: SparkSession, base_dir: str) -> DataFrame:
