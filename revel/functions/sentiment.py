@@ -91,7 +91,7 @@ def _lexicon_predict(texts: pd.Series) -> pd.Series:
     scores = lexicon_scores(texts)
     conf = np.minimum(0.5 + 0.1 * np.abs(scores), 0.99)
     labels = np.where(scores > 0, "POSITIVE", np.where(scores < 0, "NEGATIVE", "NEUTRAL"))
-    out = [f"{lab} ({c:.4f})" if lab != "NEUTRAL" else lab for lab, c in zip(labels, conf)]
+    out = [f"{lab} ({c:.4f})" if lab != "NEUTRAL" else str(lab) for lab, c in zip(labels, conf)]
     return pd.Series(out, index=texts.index, dtype=object).where(texts.notna(), None)
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revel.functions.literals import (is_literal_error, literal_flag, literal_keys,
-                                      literal_words, word_to_boolean)
+from revel.functions.literals import (is_literal_error, literal_keys, literal_words,
+                                      word_to_boolean)
 from revel.operators.columns import rename_fields
 from revel.tables import DICT_ATTRIBUTES, WEEKDAYS
 
@@ -143,19 +143,25 @@ def process_business(df: DataFrame, flag_keys: dict[str, list[str]] | None = Non
     elif flag_keys is None:
         flag_keys = discover_flag_keys(df, max_keys)
     renamed = rename_fields(df, {k: v for k, v in BUSINESS_RENAMES.items() if k in df.columns})
+    attrs = F.col("attributes")
+    dict_attrs = _dict_attributes(df)
+    # Each literal is matched once; flags are then looked up in the arrays.
+    parsed = renamed.select("*", *[literal_keys(attrs[a]).alias(f"_k_{a}") for a in dict_attrs],
+                            *[literal_words(attrs[a]).alias(f"_w_{a}") for a in dict_attrs])
     cols = [F.col(f"`{f.name}`") for f in renamed.schema.fields
             if not isinstance(f.dataType, T.StructType)]
     hours = F.col("hours")
     cols += [hours[d].alias(f"hours_{d.lower()}") for d in _struct_fields(df, "hours")]
-    attrs = F.col("attributes")
     present = set(_struct_fields(df, "attributes"))
     cols += [attrs[a].alias(f"attributes_{a.lower()}") for a in VERBATIM_ATTRIBUTES
              if a in present]
     if RESIDUAL_ATTRIBUTE in present:
-        raw = attrs[RESIDUAL_ATTRIBUTE]
-        cols.append(F.when(literal_keys(raw).isNull(), raw)
+        cols.append(F.when(F.col(f"_k_{RESIDUAL_ATTRIBUTE}").isNull(), attrs[RESIDUAL_ATTRIBUTE])
                     .alias(f"attributes_{RESIDUAL_ATTRIBUTE.lower()}"))
-    for a in _dict_attributes(df):
+    for a in dict_attrs:
+        keys, words = F.reverse(F.col(f"_k_{a}")), F.reverse(F.col(f"_w_{a}"))
         for flag, name in _flag_names(a, flag_keys.get(a, [])):
-            cols.append(literal_flag(attrs[a], flag).alias(name))
-    return renamed.select(*cols)
+            pos = F.array_position(keys, F.lit(flag))
+            cols.append(word_to_boolean(F.when(pos > 0, F.element_at(words, pos.cast("int"))))
+                        .alias(name))
+    return parsed.select(*cols)

@@ -23,7 +23,8 @@ def build_session(app_name: str = "revel", master: str | None = None,
 
     Adaptive execution re-plans joins from runtime sizes (broadcasting a
     dimension that turns out small, splitting a skewed join partition) and
-    coalesces small shuffle partitions.
+    coalesces small shuffle partitions.  Structured Streaming state goes to
+    RocksDB so large key sets stay off the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,7 +34,13 @@ def build_session(app_name: str = "revel", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Plans here are built from many column expressions; recording a
+               # Python call site for each one costs more than running small jobs.
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false"))
+    builder = builder.config("spark.sql.streaming.stateStore.providerClass",
+                             "org.apache.spark.sql.execution.streaming.state."
+                             "RocksDBStateStoreProvider")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
