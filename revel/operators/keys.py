@@ -64,10 +64,13 @@ def semi_join_keys(df: DataFrame, keys: DataFrame, key: str, keys_col: str | Non
                    null_safe: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``key`` occurs in ``keys``; each kept once.
 
-    With ``null_safe`` a null key matches a null in ``keys``.
+    With ``null_safe`` a null key matches a null in ``keys``.  The key side
+    is de-duplicated first (a partial aggregation), so a key repeated in a
+    large share of ``keys`` rows reaches the join as one row per task, not
+    as one skewed partition that a semi join could not split.
     """
     keys_col = keys_col or key
-    k = keys.select(F.col(keys_col).alias("_semi_key"))
+    k = keys.select(F.col(keys_col).alias("_semi_key")).distinct()
     cond = (df[key].eqNullSafe(k["_semi_key"]) if null_safe
             else df[key] == k["_semi_key"])
     return df.join(k, cond, "left_semi")

@@ -189,8 +189,11 @@ def head_in_source_order(spark, base_dir, n: int = 1000):
 
 
 def referential_sample(spark, base_dir, n: int = 1000):
+    """The first ``n`` reviews and the users and businesses they name, written
+    as JSON array documents; returns which records were taken."""
     s = sample_of(tables.reviews(spark, base_dir), tables.users(spark, base_dir),
                   tables.businesses(spark, base_dir), n)
+    s.write_documents(scratch_path(spark, "sample"))
     return s.records()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revel.operators.keys import lookup_first_match
 from revel.operators.sampling import head_in_source_order
+from revel.sources.json_array import write_json_array
 
 
 @dataclass
@@ -17,6 +18,18 @@ class ReferentialSample:
     users: DataFrame
     businesses: DataFrame
 
+    def write_documents(self, root: str) -> dict[str, str]:
+        """Write each sampled entity as one JSON array document (nulls and
+        nesting kept) under ``root``; returns the folder of each entity.
+        The sample holds at most ``n`` rows per entity, so one document
+        each is bounded."""
+        folders = {}
+        for entity, df in (("review", self.reviews), ("user", self.users),
+                           ("business", self.businesses)):
+            folders[entity] = f"{root.rstrip('/')}/{entity}-sample"
+            write_json_array(df, folders[entity], documents=1)
+        return folders
+
     def records(self) -> DataFrame:
         """``(entity, record_key, line_no)`` for every sampled record."""
         parts = [self.reviews.select(F.lit("review").alias("entity"),

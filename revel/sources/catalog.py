@@ -95,18 +95,32 @@ def rescan_table_schema(spark: SparkSession, table: str, location: str,
     return RescanReport(added=[f.name for f in added], missing=missing)
 
 
+def read_table(spark: SparkSession, name: str, database: str | None = None,
+               alias: str | None = None) -> DataFrame:
+    """A catalog table by name, resolved in ``database`` when given."""
+    df = spark.table(f"{database}.{name}" if database else name)
+    return df.alias(alias) if alias else df
+
+
 def create_delimited_table_if_absent(spark: SparkSession, table: str, df: DataFrame,
-                                     root: str) -> bool:
+                                     root: str, replace: bool = False) -> bool:
     """Store ``df`` as a comma-delimited text table unless ``table`` exists.
 
     The data goes to a fresh folder under ``root``, and the table enters
     the catalog only after every file is written, so a run stopped
-    part-way leaves no table behind and a later run writes it anew.
-    Returns True when this call created the table.
+    part-way leaves no table behind and a later run writes it anew.  With
+    ``replace`` an existing table is pointed at the new folder instead of
+    being kept.  Returns True when this call wrote the table.
     """
-    if spark.catalog.tableExists(table):
+    exists = spark.catalog.tableExists(table)
+    if exists and not replace:
         return False
     location = f"{root.rstrip('/')}/{table.split('.')[-1]}-{uuid.uuid4().hex[:12]}"
+    if exists:
+        df.write.format("csv").options(**DELIMITED_OPTIONS).save(location)
+        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+        return True
     (df.write.format("csv").options(**DELIMITED_OPTIONS).option("path", location)
        .mode("ignore").saveAsTable(table))
     return True

@@ -77,3 +77,27 @@ def test_ctas_job_keeps_first_create(spark, odd):
     b = tables.businesses(spark, odd).select("business_id", "name", "city", "postal_code",
                                              "latitude")
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_delimited_replace_points_at_new_rows(spark):
+    df = spark.createDataFrame([("a", 1.0)], "k string, x double")
+    root = scratch_path(spark, "ctas")
+    ensure_database(spark, "test_db")
+    name = f"test_db.repl_{root.rsplit('-', 1)[-1]}"
+    create_delimited_table_if_absent(spark, name, df, root)
+    assert create_delimited_table_if_absent(spark, name, df.union(df), root, replace=True)
+    assert spark.table(name).count() == 2
+
+
+def test_sample_documents(spark, sf01):
+    import json
+    import os
+    from revel.plans.sample import referential_sample
+    s = referential_sample(tables.reviews(spark, sf01), tables.users(spark, sf01),
+                           tables.businesses(spark, sf01), 50)
+    folders = s.write_documents(scratch_path(spark, "sample"))
+    local = folders["user"][len("file:"):] if folders["user"].startswith("file:") else folders["user"]
+    docs = [n for n in os.listdir(local) if n.startswith("part-")]
+    assert len(docs) == 1
+    users = json.load(open(os.path.join(local, docs[0]), encoding="utf-8"))
+    assert len(users) == s.users.count() and len({u["user_id"] for u in users}) == len(users)
