@@ -69,15 +69,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_SHIPPED: dict[str, str] = {}
+
+
 def ship_package(spark: SparkSession) -> str:
     """Make this package importable by the session's Python workers.
 
     Zips the installed ``revel`` sources into the checkpoint folder and adds
     the archive with ``addPyFile``; the same effect as submitting with
-    ``--py-files``.  Returns the archive's path.
+    ``--py-files``.  Done once per application.  Returns the archive's path.
     """
     import revel
 
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return _SHIPPED[app]
+
     pkg_dir = os.path.dirname(os.path.abspath(revel.__file__))
     target = f"{scratch_path(spark, 'pyfiles')}/revel.zip"
     local = target[len("file:"):] if target.startswith("file:") else target
@@ -91,4 +98,5 @@ def ship_package(spark: SparkSession) -> str:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(local)
+    _SHIPPED[app] = local
     return local
