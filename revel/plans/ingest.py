@@ -47,3 +47,17 @@ def ingest_raw_exports(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)
     return {e: ingest_entity(lines, e, keep=keep) for e in INGEST_SCHEMAS}
 
 
+
+
+def store_ingest(lines: DataFrame, root: str, keep: tuple[str, ...] = ("line_id",)
+                 ) -> dict[str, tuple[str, str]]:
+    """Ingest every entity and write ``<root>/<entity>`` (typed rows) and
+    ``<root>/<entity>-quarantine`` (malformed lines) as Parquet.  Returns the
+    two folders per entity."""
+    folders = {}
+    for entity, (typed, quarantine) in ingest_raw_exports(lines, keep).items():
+        table, bad = f"{root.rstrip('/')}/{entity}", f"{root.rstrip('/')}/{entity}-quarantine"
+        typed.write.mode("overwrite").parquet(table)
+        quarantine.write.mode("overwrite").parquet(bad)
+        folders[entity] = (table, bad)
+    return folders

@@ -25,7 +25,7 @@ from revel.plans import audits, reports
 from revel.plans.business import (BUSINESS_COLUMNS, attribute_entries, attribute_key_counts,
                                   attribute_literal_errors as literal_errors, process_business
                                   as business_table)
-from revel.plans.ingest import ingest_entity
+from revel.plans.ingest import store_ingest
 from revel.plans.pipeline import end_to_end as run_flow
 from revel.plans.review import SENTIMENT_COL, process_review as review_table
 from revel.plans.sample import referential_sample as sample_of
@@ -53,16 +53,26 @@ def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- entity jobs and the wide table -------------------------------------
 
 def process_business(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flat business table (flag columns are in the stored table, not here)."""
-    return business_table(tables.businesses(spark, base_dir), with_flags=False)
+    """Write the flat business table, flag columns included, as Parquet and
+    return its named columns."""
+    path = scratch_path(spark, "business-processed")
+    write_parquet_replace(business_table(tables.businesses(spark, base_dir)), path)
+    return spark.read.parquet(path).select(*BUSINESS_COLUMNS)
 
 
 def process_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    return user_table(tables.users(spark, base_dir))
+    """Write the nine-column user table as Parquet and return it."""
+    path = scratch_path(spark, "user-processed")
+    write_parquet_replace(user_table(tables.users(spark, base_dir)), path)
+    return spark.read.parquet(path)
 
 
 def process_review(spark: SparkSession, base_dir: str) -> DataFrame:
-    return review_table(tables.reviews(spark, base_dir))
+    """Write the labelled review table as Parquet (replacing an earlier run)
+    and return it."""
+    path = scratch_path(spark, "review-processed")
+    write_parquet_replace(review_table(tables.reviews(spark, base_dir)), path)
+    return spark.read.parquet(path)
 
 
 def review_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,8 +271,13 @@ def flatten_business_structs(spark, base_dir):
 # ---- quality and joins audits ---------------------------------------------
 
 def quarantine_bad_reviews(spark, base_dir):
-    _, bad = audits.split_reviews(tables.reviews(spark, base_dir))
-    return bad.select("line_no", "review_id", "problems")
+    """Write clean reviews and failing reviews (with their problems) to two
+    tables; return the failing ones."""
+    clean, bad = audits.split_reviews(tables.reviews(spark, base_dir))
+    root = scratch_path(spark, "review-checks")
+    clean.write.parquet(f"{root}/clean")
+    bad.write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("line_no", "review_id", "problems")
 
 
 def dangling_review_keys(spark, base_dir):
@@ -292,13 +307,20 @@ def source_entity_name(spark, base_dir):
 
 
 def validate_json_lines(spark, base_dir):
+    """Write the export lines that are not one strict JSON object to a
+    quarantine table and return it."""
     raw = tables.raw_lines(spark, base_dir)
-    return validate_lines(raw).select("line_id", "file_name", "line_no", "body", "reason")
+    path = scratch_path(spark, "line-quarantine")
+    validate_lines(raw).select("line_id", "file_name", "line_no", "body", "reason") \
+        .write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_raw_exports(spark, base_dir):
-    typed, _ = ingest_entity(tables.raw_lines(spark, base_dir), "review")
-    return typed
+    """Load review, user and business export lines into typed tables, with
+    malformed lines quarantined per entity; return the review table."""
+    folders = store_ingest(tables.raw_lines(spark, base_dir), scratch_path(spark, "ingest"))
+    return spark.read.parquet(folders["review"][0])
 
 
 # ---- sinks and catalog -----------------------------------------------------

@@ -77,10 +77,14 @@ def ship_package(spark: SparkSession) -> str:
 
     Zips the installed ``revel`` sources into the checkpoint folder and adds
     the archive with ``addPyFile``; the same effect as submitting with
-    ``--py-files``.  Done once per application.  Returns the archive's path.
+    ``--py-files``.  Done once per application, and only for a local-mode
+    session: on a cluster the package is submitted with ``--py-files`` or
+    installed on the workers.  Returns the archive's path ("" if skipped).
     """
     import revel
 
+    if not spark.sparkContext.master.startswith("local"):
+        return ""
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return _SHIPPED[app]
