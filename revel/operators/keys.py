@@ -37,12 +37,22 @@ def last_row_per_key(df: DataFrame, key, order: str = "line_no") -> DataFrame:
 
 def first_row_with_copies(df: DataFrame, key, order: str = "line_no",
                           copies_col: str = "n_copies") -> DataFrame:
-    """First row per key plus the number of rows sharing its key."""
+    """First row per key plus the number of rows sharing its key.
+
+    The count is a partial aggregation and the first row a cut window, so
+    a key with a very large number of copies never has them gathered in one
+    task; the two one-row-per-key results are then joined.  Keys are
+    compared null-safely, so a null key is one group, as in ``groupBy``.
+    """
     keys = _key_cols(key)
-    w_all = Window.partitionBy(*keys)
-    return (_ranked(df, keys, F.col(order).asc())
-            .withColumn(copies_col, F.count(F.lit(1)).over(w_all))
-            .filter("_rn = 1").drop("_rn"))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(copies_col))
+    counts = counts.select(*[F.col(k).alias(f"_c_{k}") for k in keys], copies_col)
+    first = first_row_per_key(df, keys, order)
+    cond = None
+    for k in keys:
+        c = first[k].eqNullSafe(counts[f"_c_{k}"])
+        cond = c if cond is None else cond & c
+    return first.join(counts, cond).drop(*[f"_c_{k}" for k in keys])
 
 
 def distinct_keys(df: DataFrame, kinds: Mapping[str, str], kind_col: str = "key_kind",

@@ -15,7 +15,7 @@ ATTRS = ["Ambience", "GoodForMeal", "Music", "BusinessParking", "BestNights"]
 
 
 def literal_entries(text):
-    """Reference reading: Python literal syntax, restricted to flat dicts of
+    """Expected reading: Python literal syntax, restricted to flat dicts of
     str keys and True/False/None values.  Only used to check the parser."""
     try:
         d = ast.literal_eval(text)
