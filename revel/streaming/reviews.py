@@ -6,13 +6,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revel.functions.dates import month_start, parse_timestamp
 from revel.functions.sentiment import Model, lexicon_model
+from revel.operators.joins import salted_join
 from revel.operators.keys import first_row_per_key
 from revel.plans.common import rating_or_null
 from revel.plans.review import process_review
@@ -53,18 +54,27 @@ def start_review_ingest(stream: DataFrame, sink: str, checkpoint: str,
 def start_wide_table_append(stream: DataFrame, users: DataFrame, businesses: DataFrame,
                             sink: str, checkpoint: str,
                             model_factory: Callable[[], Model] = lexicon_model,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            salts: dict[str, Column | None] | None = None) -> StreamingQuery:
     """Join arriving reviews to the current processed user and business
-    tables (stream-static inner joins) and append the wide rows."""
+    tables (stream-static inner joins) and append the wide rows.
+
+    Adaptive skew handling does not run inside micro-batches, so hot keys
+    can be salted with ``salts`` (``revel.operators.joins.hot_key_salts``
+    over the reviews seen so far); other keys join as usual.
+    """
+    salts = salts or {}
     r = process_review(stream, model_factory).select(
         "review_id", "user_id", "business_id", "useful", "stars_of_review",
-        "sentiment_analysis_of_review")
+        "sentiment_analysis_of_review", "line_no")
     b = businesses.select("business_id", "business_name", "city", "state", "postal_code",
                           "latitude", "longitude", "review_count_of_business",
                           "stars_of_business")
     u = users.select("user_id", "user_name", "review_count_of_user", "cool")
-    wide = r.join(b, "business_id").join(u, "user_id").select(*WIDE_COLUMNS)
-    return _start(wide, sink, checkpoint, available_now)
+    salt_by = ["review_id", "line_no"]
+    wide = salted_join(r, b, "business_id", salts.get("business_id"), salt_by)
+    wide = salted_join(wide, u, "user_id", salts.get("user_id"), salt_by)
+    return _start(wide.select(*WIDE_COLUMNS), sink, checkpoint, available_now)
 
 
 def start_monthly_counts(stream: DataFrame, table: str, root: str, checkpoint: str,

@@ -150,3 +150,35 @@ def test_stratified_sample(spark, sf01):
         assert abs(got.get(s, 0) - 0.3 * n) <= 4 * (0.3 * n * 0.7) ** 0.5 + 2
     strata = stratified_sample(r, "stars", {None: 1.0}, 1, ["line_no"])
     assert strata.count() == r.filter(F.col("stars").isNull()).count()
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    """A key holding a third of the fact rows must not land in one join task."""
+    n = 60_000
+    fact = spark.range(n).select(
+        F.col("id").alias("line_no"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
+            F.concat(F.lit("k"), (F.col("id") % 5000).cast("string"))).alias("key"))
+    dim = spark.range(5000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"),
+                                   F.col("id").alias("v")) \
+        .unionByName(spark.createDataFrame([("hot", -1)], "key string, v long"))
+    old = {k: spark.conf.get(k) for k in ["spark.sql.autoBroadcastJoinThreshold",
+                                          "spark.sql.adaptive.enabled"]}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = join_dimension(fact, dim, "key", ["line_no"], hot_fraction=0.05,
+                                rows_per_task=2_000)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p"))
+                 .count().collect()]
+        assert sum(sizes) == n
+        assert max(sizes) < n / 4
+        plain = fact.join(dim, "key")
+        plain_sizes = [r["count"] for r in plain.groupBy(F.spark_partition_id().alias("p"))
+                       .count().collect()]
+        assert max(plain_sizes) >= n / 3
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
