@@ -36,7 +36,9 @@ def test_validity_cases(spark):
     lines = ['{"a": 1}', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 1} x',
              '{"a":1}{"b":2}', '[{"a":1}]', '1', '"x"', '{"a":1,"a":2}', '{"a":{"b":[1,2]}}',
              '{}', '{"a": 01}', '{"a": "x\ty"}', '', '   ', 'null', '{"a": 1} ', '{"a": 1',
-             '﻿{"a": 2}', '{"a": "\\u00e9\\ud83d\\ude00"}', '{"a": [1, 2,]}']
+             '﻿{"a": 2}', '{"a": "\\u00e9\\ud83d\\ude00"}', '{"a": [1, 2,]}',
+             '{"a": 1}] x [', '{"a": 1}, 0] x [', '{"a": 1}]', '{"a": 1},{"b": 2}',
+             '{"a": 1} [']
     df = spark.createDataFrame([(i, b) for i, b in enumerate(lines)], "line_id long, body string")
     got = {r.line_id for r in validate_lines(df).collect()}
     assert got == {i for i, b in enumerate(lines) if python_invalid(b)}
