@@ -21,7 +21,7 @@ from revel.operators.keys import (distinct_keys as distinct_key_values,
 from revel.operators.merge import merge_latest
 from revel.operators.sampling import head_in_source_order as head, stratified_sample
 from revel.operators import sketches
-from revel.plans import audits, reports
+from revel.plans import audits, profiles, reports
 from revel.plans.business import (BUSINESS_COLUMNS, attribute_entries, attribute_key_counts,
                                   attribute_literal_errors as literal_errors, process_business
                                   as business_table)
@@ -374,3 +374,13 @@ def register_parquet_table(spark, base_dir):
     name = register(spark, "review_db", folder)
     register(spark, "review_db", folder)
     return spark.table(name)
+
+
+# ---- user profiles ---------------------------------------------------------
+
+def user_elite_years(spark, base_dir):
+    return profiles.elite_years(tables.users(spark, base_dir))
+
+
+def friend_key_coverage(spark, base_dir):
+    return profiles.friend_key_coverage(tables.users(spark, base_dir))

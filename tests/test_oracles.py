@@ -2,7 +2,7 @@
 
 import pytest
 
-from revel.plans import audits, jobs, reports, sample
+from revel.plans import audits, jobs, profiles, reports, sample
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -28,6 +28,8 @@ CASES = {
     "dedupe_reviews": (jobs.dedupe_reviews, audits.DEDUPE_REVIEWS_SQL),
     "late_arrival_report": (jobs.late_arrival_report, audits.LATE_ARRIVAL_REPORT_SQL),
     "referential_sample": (jobs.referential_sample, sample.REFERENTIAL_SAMPLE_SQL),
+    "user_elite_years": (jobs.user_elite_years, profiles.USER_ELITE_YEARS_SQL),
+    "friend_key_coverage": (jobs.friend_key_coverage, profiles.FRIEND_KEY_COVERAGE_SQL),
 }
 
 
