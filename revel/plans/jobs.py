@@ -88,6 +88,15 @@ def end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.table(result.wide_table)
 
 
+def end_to_end_sample(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
+    """The whole flow over the referential sample of the first ``n`` reviews."""
+    root = scratch_path(spark, "flow")
+    database = f"review_{root.rsplit('-', 1)[-1]}"
+    result = run_flow(spark, tables.reviews(spark, base_dir), tables.users(spark, base_dir),
+                      tables.businesses(spark, base_dir), root, database=database, sample=n)
+    return spark.table(result.wide_table)
+
+
 # ---- reports --------------------------------------------------------------
 
 def business_review_summary(spark, base_dir):

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revel.functions.sentiment import Model, lexicon_model
 from revel.plans.business import process_business
 from revel.plans.review import process_review
+from revel.plans.sample import referential_sample
 from revel.plans.user import process_user
 from revel.plans.wide import review_wide_table
 from revel.sources.catalog import (create_delimited_table_if_absent, ensure_database,
@@ -46,17 +47,23 @@ def end_to_end(spark: SparkSession, reviews: DataFrame, users: DataFrame,
                businesses: DataFrame, root: str, database: str = "review_db",
                wide_table: str = "review_wide",
                model_factory: Callable[[], Model] = lexicon_model,
-               on_stage: Callable[[str], None] | None = None) -> FlowResult:
+               on_stage: Callable[[str], None] | None = None,
+               sample: int | None = None) -> FlowResult:
     """Run the whole flow under ``root``; return the stored table's name.
 
     ``on_stage`` is called after each stage with its name, so a caller can
-    log progress or stop the flow.
+    log progress or stop the flow.  With ``sample`` the flow runs on the
+    referential sample of that many reviews (``revel.plans.sample``): the
+    first reviews in file order and the users and businesses they name.
     """
     def done(stage: str) -> None:
         if on_stage is not None:
             on_stage(stage)
 
     root = root.rstrip("/")
+    if sample is not None:
+        picked = referential_sample(reviews, users, businesses, sample)
+        reviews, users, businesses = picked.reviews, picked.users, picked.businesses
     processed = {
         "business": process_business(businesses),
         "user": process_user(users),

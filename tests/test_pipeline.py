@@ -85,3 +85,17 @@ def test_ingest_sets_malformed_lines_aside(spark, odd):
     for entity, (typed, _) in out.items():
         assert "line_id" in typed.columns
     assert out["business"][0].schema["attributes"].dataType.typeName() == "struct"
+
+
+def test_flow_over_sample(spark, sf01):
+    from revel.plans.sample import referential_sample
+    from revel.plans.wide import review_wide_table
+    from revel.plans.business import process_business
+    from revel.plans.review import process_review
+    from revel.plans.user import process_user
+    got = jobs.end_to_end_sample(spark, sf01)
+    s = referential_sample(*_inputs(spark, sf01), 1000)
+    exp = review_wide_table(process_review(s.reviews), process_user(s.users),
+                            process_business(s.businesses, with_flags=False))
+    assert _rows(got) == _rows(exp)
+    assert 0 < got.count() <= 1000 * 1
