@@ -21,20 +21,22 @@ def _col(c) -> Column:
 
 
 def parse_timestamp(c) -> Column:
-    """``timestamp_ntz`` for the three accepted spellings, null otherwise."""
-    s = _col(c)
+    """``timestamp_ntz`` for the three accepted spellings, null otherwise.
 
-    def part(i):
-        return F.regexp_extract(s, DATE_PATTERN, i)
+    One pattern test and one split per value; the parts go to
+    ``try_make_timestamp_ntz``, which rejects days that do not exist.
+    """
+    s = _col(c)
+    parts = F.split(s, "[-: T]")
 
-    def clock(i):
-        return F.when(part(4) == "", F.lit(0)).otherwise(part(i).try_cast("int"))
+    def part(i, default=None):
+        p = F.try_element_at(parts, F.lit(i)).try_cast("int")
+        return p if default is None else F.coalesce(p, F.lit(default))
 
     return F.when(
         s.rlike(DATE_PATTERN),
-        F.try_make_timestamp_ntz(
-            part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-            clock(5), clock(6), clock(7).cast("decimal(16,6)")),
+        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4, 0), part(5, 0),
+                                 part(6, 0).cast("decimal(16,6)")),
     )
 
 
@@ -42,7 +44,7 @@ def date_format_class(c) -> Column:
     """'null', 'datetime', 'iso_t', 'date_only' or 'other' for a date string."""
     s = _col(c)
     parsed = parse_timestamp(s)
-    sep = F.regexp_extract(s, DATE_PATTERN, 4)
+    sep = F.substring(s, 11, 1)
     return (F.when(s.isNull(), "null")
             .when(parsed.isNull(), "other")
             .when(sep == " ", "datetime")

@@ -183,7 +183,8 @@ def late_arrival_report(reviews: DataFrame, days: int = 30) -> DataFrame:
              .filter(F.col("date").isNotNull())
              .withColumn("_secs", F.timestamp_diff(
                  "SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("date"))))
-    scanned = running_max_before(dated, "line_no", "_secs", "_max_before")
+    scanned = running_max_before(dated, "line_no", "_secs", "_max_before",
+                                 bounds_of=reviews.select("line_no"))
     lag = F.col("_max_before") - F.col("_secs")
     return (scanned.filter(lag > days * 86400)
             .select("line_no", "review_id", "date", (lag / F.lit(86400.0)).alias("lag_days")))

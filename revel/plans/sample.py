@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revel.operators.keys import lookup_first_match
 from revel.operators.sampling import head_in_source_order
+from revel.session import checkpoint_root
 from revel.sources.json_array import write_json_array
 
 
@@ -47,10 +48,13 @@ def referential_sample(reviews: DataFrame, users: DataFrame, businesses: DataFra
     they name, the earliest row with that exact key.
 
     Reviews with unknown or null keys stay in the sample; unknown keys give
-    no dimension row.  The sampled keys are at most ``n``, so the key lists
-    are broadcast into the semi joins; each dimension is scanned once.
+    no dimension row.  The head is checkpointed (it is used by every
+    output); the sampled keys are at most ``n``, so the key lists are
+    broadcast into the semi joins; each dimension is scanned once.
     """
-    head = head_in_source_order(reviews, n)
+    checkpoint_root(reviews.sparkSession)
+    # At most n rows, used five times: computed once, lineage cut.
+    head = head_in_source_order(reviews, n).checkpoint()
     user_keys = F.broadcast(head.select("user_id").filter(F.col("user_id").isNotNull()))
     business_keys = F.broadcast(head.select("business_id")
                                 .filter(F.col("business_id").isNotNull()))
