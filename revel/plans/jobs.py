@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revel import tables
+from revel.functions.literals import DICT_LITERAL_PATTERN
 from revel.functions.nested import flatten_structs, struct_entries
 from revel.functions.sentiment import review_sentiment
 from revel.functions.text import entity_from_file_name
@@ -393,3 +394,118 @@ def user_elite_years(spark, base_dir):
 
 def friend_key_coverage(spark, base_dir):
     return profiles.friend_key_coverage(tables.users(spark, base_dir))
+
+
+# ---- DuckDB statements of what jobs return (views reviews, users, businesses,
+# raw_lines), used to test them -----------------------------------------------
+
+def _quoted(pattern: str) -> str:
+    return pattern.replace("'", "''")
+
+
+_SCALARS = ("business_id, name, address, city, state, postal_code, latitude, longitude, stars, "
+            "review_count, is_open, categories, line_no")
+_ATTRS = ", ".join(f"attributes.{a} AS attributes_{a.lower()}" for a in
+                   ["Ambience", "GoodForMeal", "Music", "BusinessParking", "BestNights",
+                    "DietaryRestrictions", "WiFi", "RestaurantsPriceRange2", "Alcohol",
+                    "NoiseLevel", "BikeParking"])
+_HOURS = ", ".join(f"hours.{d} AS hours_{d.lower()}" for d in tables.WEEKDAYS)
+
+HEAD_IN_SOURCE_ORDER_SQL = "SELECT * FROM reviews ORDER BY line_no LIMIT 1000"
+
+DISTINCT_KEYS_SQL = """
+SELECT DISTINCT 'user' AS key_kind, user_id AS key_value FROM reviews
+UNION ALL
+SELECT DISTINCT 'business', business_id FROM reviews
+"""
+
+FIRST_ROW_PER_USER_SQL = """
+SELECT * FROM users QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY line_no) = 1
+"""
+
+USERS_WITH_REVIEWS_SQL = """
+SELECT * FROM users WHERE user_id IN (SELECT user_id FROM reviews WHERE user_id IS NOT NULL)
+"""
+
+FIRST_BUSINESS_PER_REVIEWED_KEY_SQL = """
+SELECT business_id, name, city, stars, review_count, line_no FROM businesses
+WHERE business_id IN (SELECT business_id FROM reviews WHERE business_id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY line_no) = 1
+"""
+
+LINES_PER_EXPORT_FILE_SQL = """
+SELECT file_name, split_part(string_split(file_name, '_')[-1], '.', 1) AS entity,
+       count(*) AS n_lines
+FROM raw_lines GROUP BY file_name
+"""
+
+HOURS_ENTRIES_SQL = "SELECT line_no, e.day, e.value FROM (SELECT line_no, unnest([" + ", ".join(
+    f"{{'day': '{d}', 'value': hours.{d}}}" for d in tables.WEEKDAYS) + \
+    "]) AS e FROM businesses WHERE hours IS NOT NULL)"
+
+FLAT_BUSINESSES_SQL = f"SELECT {_SCALARS}, {_ATTRS}, {_HOURS} FROM businesses"
+
+LATEST_BUSINESSES_FLAT_SQL = (
+    f"SELECT {_SCALARS}, attributes IS NOT NULL AS has_attributes, {_ATTRS}, "
+    f"hours IS NOT NULL AS has_hours, {_HOURS} FROM businesses "
+    "QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY line_no DESC) = 1")
+
+PROCESSED_USERS_SQL = """
+SELECT user_id, name AS user_name, review_count AS review_count_of_user, member_since, useful,
+       cool, funny, fans, average_stars
+FROM users
+"""
+
+PROCESSED_USERS_TWICE_SQL = f"{PROCESSED_USERS_SQL} UNION ALL {PROCESSED_USERS_SQL}"
+
+FIVE_STAR_REVIEWS_SQL = "SELECT * FROM reviews WHERE stars = 5"
+
+ALL_USERS_SQL = "SELECT * FROM users"
+
+BUSINESS_TEXT_COLUMNS_SQL = "SELECT business_id, name, city, postal_code, latitude FROM businesses"
+
+BUSINESS_REGISTERED_COLUMNS_SQL = "SELECT business_id, name, city, stars, line_no FROM businesses"
+
+OPEN_SATURDAY_NINE_PM_SQL = """
+WITH b AS (
+  SELECT business_id, name, hours.Saturday AS v FROM businesses
+  QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY line_no) = 1),
+t AS (
+  SELECT business_id, name,
+    CAST(regexp_extract(v, '^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$', 1) AS INTEGER) * 60
+    + CAST(regexp_extract(v, '^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$', 2) AS INTEGER)
+      AS open_minute,
+    CAST(regexp_extract(v, '^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$', 3) AS INTEGER) * 60
+    + CAST(regexp_extract(v, '^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$', 4) AS INTEGER)
+      AS close_minute
+  FROM b WHERE regexp_full_match(v, '[0-9]{1,2}:[0-9]{1,2}-[0-9]{1,2}:[0-9]{1,2}'))
+SELECT * FROM t
+WHERE open_minute = close_minute
+   OR (open_minute < close_minute AND open_minute <= 1260 AND 1260 < close_minute)
+   OR (close_minute < open_minute AND (1260 >= open_minute OR 1260 < close_minute))
+"""
+
+_DICT = _quoted(DICT_LITERAL_PATTERN)
+ATTRIBUTE_LITERAL_ERRORS_SQL = "SELECT line_no, business_id, attribute, value FROM (" + \
+    " UNION ALL ".join(
+        f"SELECT line_no, business_id, '{a}' AS attribute, attributes.{a} AS value "
+        f"FROM businesses WHERE attributes IS NOT NULL"
+        for a in tables.DICT_ATTRIBUTES) + \
+    f") WHERE value IS NOT NULL AND value NOT IN ('None', '{{}}') " \
+    f"AND NOT regexp_matches(value, '{_DICT}')"
+
+PROCESSED_BUSINESSES_SQL = f"""
+SELECT business_id, name AS business_name, address, city, state, postal_code, latitude,
+       longitude, stars AS stars_of_business, review_count AS review_count_of_business,
+       is_open, categories, line_no, {_HOURS},
+       attributes.WiFi AS attributes_wifi,
+       attributes.RestaurantsPriceRange2 AS attributes_restaurantspricerange2,
+       attributes.Alcohol AS attributes_alcohol, attributes.NoiseLevel AS attributes_noiselevel,
+       attributes.BikeParking AS attributes_bikeparking,
+       attributes.DietaryRestrictions AS attributes_dietaryrestrictions,
+       CASE WHEN attributes.BestNights IS NOT NULL
+             AND attributes.BestNights NOT IN ('None', '{{}}')
+             AND regexp_matches(attributes.BestNights, '{_DICT}')
+            THEN NULL ELSE attributes.BestNights END AS attributes_bestnights
+FROM businesses
+"""

@@ -30,6 +30,24 @@ CASES = {
     "referential_sample": (jobs.referential_sample, sample.REFERENTIAL_SAMPLE_SQL),
     "user_elite_years": (jobs.user_elite_years, profiles.USER_ELITE_YEARS_SQL),
     "friend_key_coverage": (jobs.friend_key_coverage, profiles.FRIEND_KEY_COVERAGE_SQL),
+    "head_in_source_order": (jobs.head_in_source_order, jobs.HEAD_IN_SOURCE_ORDER_SQL),
+    "distinct_keys": (jobs.distinct_keys, jobs.DISTINCT_KEYS_SQL),
+    "first_row_per_key": (jobs.first_row_per_key, jobs.FIRST_ROW_PER_USER_SQL),
+    "semi_join_keys": (jobs.semi_join_keys, jobs.USERS_WITH_REVIEWS_SQL),
+    "lookup_first_match": (jobs.lookup_first_match, jobs.FIRST_BUSINESS_PER_REVIEWED_KEY_SQL),
+    "source_entity_name": (jobs.source_entity_name, jobs.LINES_PER_EXPORT_FILE_SQL),
+    "struct_entries": (jobs.struct_entries_of_hours, jobs.HOURS_ENTRIES_SQL),
+    "flatten_structs": (jobs.flatten_business_structs, jobs.FLAT_BUSINESSES_SQL),
+    "upsert_business_records": (jobs.upsert_business_records, jobs.LATEST_BUSINESSES_FLAT_SQL),
+    "process_user": (jobs.process_user, jobs.PROCESSED_USERS_SQL),
+    "process_business": (jobs.process_business, jobs.PROCESSED_BUSINESSES_SQL),
+    "sink_parquet_append": (jobs.sink_parquet_append, jobs.PROCESSED_USERS_TWICE_SQL),
+    "sink_parquet_replace": (jobs.sink_parquet_replace, jobs.FIVE_STAR_REVIEWS_SQL),
+    "sink_json_array": (jobs.sink_json_array, jobs.ALL_USERS_SQL),
+    "ctas_delimited_text": (jobs.ctas_delimited_text, jobs.BUSINESS_TEXT_COLUMNS_SQL),
+    "register_parquet_table": (jobs.register_parquet_table, jobs.BUSINESS_REGISTERED_COLUMNS_SQL),
+    "businesses_open_at": (jobs.businesses_open_at, jobs.OPEN_SATURDAY_NINE_PM_SQL),
+    "attribute_literal_errors": (jobs.attribute_literal_errors, jobs.ATTRIBUTE_LITERAL_ERRORS_SQL),
 }
 
 
