@@ -53,5 +53,8 @@ def date_format_class(c) -> Column:
 
 
 def month_start(ts) -> Column:
-    """First day of the month, midnight, as ``timestamp_ntz``."""
-    return F.date_trunc("month", _col(ts)).cast("timestamp_ntz")
+    """First day of the month, midnight, as ``timestamp_ntz`` (no time zone
+    is involved, so no session setting can shift it)."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.lit(1), F.lit(0), F.lit(0),
+                                F.lit(0))

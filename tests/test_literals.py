@@ -117,3 +117,23 @@ def test_key_discovery_counts(spark, odd):
     got = {(r.attribute, r.flag): r.n_rows for r in
            jobs.attribute_key_discovery(spark, odd).collect()}
     assert got == exp
+
+
+def test_attribute_flag_ratings(spark, odd):
+    rows = duckdb.sql(f"""SELECT stars, attributes FROM '{odd}/businesses.parquet'
+        QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY line_no) = 1""").fetchall()
+    groups = {}
+    for stars, attrs in rows:
+        for k in ATTRS if attrs else []:
+            v = attrs.get(k)
+            d = literal_entries(v) if v is not None and v not in ("None", "{}") else None
+            for flag, value in (d or {}).items():
+                groups.setdefault((k, flag, value), []).append(stars)
+    exp = {key: (len(s), None if all(x is None for x in s)
+                 else round(sum(x for x in s if x is not None) /
+                            len([x for x in s if x is not None]), 9))
+           for key, s in groups.items()}
+    got = {(r.attribute, r.flag, r.value): (r.n_businesses, None if r.mean_stars is None
+                                            else round(r.mean_stars, 9))
+           for r in jobs.attribute_flag_ratings(spark, odd).collect()}
+    assert got == exp
