@@ -129,26 +129,21 @@ def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, key: str = "revi
 
     Rows arrive in ``order``.  Each micro-batch runs as a JVM plan: the
     smallest ``order`` per key within the batch, anti-joined with the keys
-    emitted by earlier batches.  Those keys are the query's state, stored
-    next to the checkpoint as ``<checkpoint>-keys/batch=<id>``, one folder
-    per batch.  Batch ``n`` reads only the key folders of batches before
-    ``n`` and writes its rows to ``<sink>/batch=<n>`` and its keys to its
-    own folder, both replaced if the batch is replayed after a restart, so
-    a replay reproduces exactly the same rows: nothing is lost or written
-    twice.  Per batch, work grows with the batch and the key state (one
-    short key per emitted row), never with per-key Python calls.
+    already emitted.  The emitted rows are the query's state: batch ``n``
+    writes ``<sink>/batch=<n>`` and reads only the key column of the
+    folders of batches before ``n`` (a columnar read of one column), so a
+    batch replayed after a restart replaces its own folder with exactly
+    the same rows; nothing is lost or written twice.  Progress is in
+    ``checkpoint``.  Per batch, work grows with the batch and the key
+    column, never with per-key Python calls.
     """
-    keys_root = f"{checkpoint.rstrip('/')}-keys"
-
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = _read_or_none(spark, keys_root)
+        seen = _read_or_none(spark, sink)
         if seen is not None:
-            seen = seen.filter(F.col("batch") < F.lit(batch_id))
+            seen = seen.filter(F.col("batch") < F.lit(batch_id)).select(key)
         out = f"{sink.rstrip('/')}/batch={batch_id}"
         first_arrivals(batch, seen, key, order).write.mode("overwrite").parquet(out)
-        (spark.read.parquet(out).select(key)
-         .write.mode("overwrite").parquet(f"{keys_root}/batch={batch_id}"))
 
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))
