@@ -5,14 +5,13 @@ import os
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revel import tables
 from revel.plans import jobs
 from revel.session import scratch_path
 from revel.sources.json_array import read_json_array, read_json_coerced, write_json_array
-from revel.sources.json_lines import read_lines, scan_json_lines, validate_lines
+from revel.sources.json_lines import scan_json_lines, validate_lines
 from revel.functions.dates import parse_timestamp
 
 

@@ -9,7 +9,6 @@ from revel.operators.joins import join_dimension, salted_join
 from revel.operators.keys import first_row_per_key, last_row_per_key
 from revel.operators.ordered import running_max_before
 from revel.operators.sampling import head_in_source_order, stratified_sample
-from revel.operators import sketches
 from revel.plans import jobs
 
 

@@ -1,11 +1,10 @@
 """Sentiment labels, processed entities, the wide table and its reports."""
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from revel import tables
-from revel.functions.sentiment import classify_text, review_sentiment, sentiment_label
+from revel.functions.sentiment import review_sentiment, sentiment_label
 from revel.plans import jobs
 from revel.plans.wide import WIDE_COLUMNS
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
