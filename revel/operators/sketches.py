@@ -49,7 +49,9 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01,
     reaches ``support - error``, which keeps every true heavy hitter and no
     value below ``support - 2 * error``.  Null is never reported.
     """
-    k = int(math.ceil(1.0 / max(support - error, 1e-9))) + 1
+    # Every value whose estimate can reach the threshold has at least
+    # (support - 2 * error) of the rows, so at most this many compete for it.
+    k = int(math.ceil(1.0 / max(support - 2 * error, 1e-9))) + 1
     tracked = 1 << int(math.ceil(math.log2(max(4.0 / error, 64))))
     agg = df.agg(F.count(F.lit(1)).alias("n_rows"),
                  F.expr(f"approx_top_k(`{col}`, {k}, {tracked})").alias("top"))
