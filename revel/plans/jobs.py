@@ -77,6 +77,7 @@ def process_review(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each review with its author and business: the 17-column analysis table."""
     return _wide(spark, base_dir)
 
 
@@ -100,94 +101,115 @@ def end_to_end_sample(spark: SparkSession, base_dir: str, n: int = 1000) -> Data
 
 # ---- reports --------------------------------------------------------------
 
-def business_review_summary(spark, base_dir):
+def business_review_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per business in the wide table: rows, mean rating and label counts."""
     return reports.business_review_summary(_wide(spark, base_dir))
 
 
-def sentiment_share_by_city(spark, base_dir):
+def sentiment_share_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each sentiment label per state and case-folded, trimmed city."""
     return reports.sentiment_share_by_city(_wide(spark, base_dir))
 
 
-def star_sentiment_crosstab(spark, base_dir):
+def star_sentiment_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews per star value and sentiment label, to see where words and stars disagree."""
     return reports.star_sentiment_crosstab(_labelled(spark, base_dir))
 
 
-def sentiment_star_agreement(spark, base_dir):
+def sentiment_star_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per valid rating, how often the label matches the rating (judges the classifier)."""
     return reports.sentiment_star_agreement(_labelled(spark, base_dir))
 
 
-def business_rating_drift(spark, base_dir):
+def business_rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Site rating against the mean rating of the reviews present, per business."""
     return reports.business_rating_drift(tables.reviews(spark, base_dir),
                                          tables.businesses(spark, base_dir))
 
 
-def top_businesses_per_city(spark, base_dir):
+def top_businesses_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three most-reviewed businesses per state and city."""
     return reports.top_businesses_per_city(tables.reviews(spark, base_dir),
                                            tables.businesses(spark, base_dir))
 
 
-def user_activity_summary(spark, base_dir):
+def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per review author: volume, breadth, mean rating, active period, declared count."""
     return reports.user_activity_summary(tables.reviews(spark, base_dir),
                                          tables.users(spark, base_dir))
 
 
-def review_count_reconciliation(spark, base_dir):
+def review_count_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared review count against reviews present, per business."""
     return reports.review_count_reconciliation(tables.reviews(spark, base_dir),
                                                tables.businesses(spark, base_dir))
 
 
-def monthly_review_volume(spark, base_dir):
+def monthly_review_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews and mean valid rating per calendar month of writing."""
     return reports.monthly_review_volume(tables.reviews(spark, base_dir))
 
 
-def category_review_counts(spark, base_dir):
+def category_review_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Businesses and reviews per business category."""
     return reports.category_review_counts(tables.reviews(spark, base_dir),
                                           tables.businesses(spark, base_dir))
 
 
-def attribute_flag_ratings(spark, base_dir):
+def attribute_flag_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Businesses and mean site rating per parsed attribute flag and value."""
     return reports.attribute_flag_ratings(tables.businesses(spark, base_dir))
 
 
-def businesses_open_at(spark, base_dir, day: str = "Saturday", minute: int = 21 * 60):
+def businesses_open_at(spark: SparkSession, base_dir: str, day: str = "Saturday",
+                       minute: int = 21 * 60) -> DataFrame:
+    """Businesses open on a weekday at a minute after midnight, from their hours."""
     return reports.businesses_open_at(tables.businesses(spark, base_dir), day, minute)
 
 
-def geo_grid_density(spark, base_dir):
+def geo_grid_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Businesses and reviews per one-degree latitude/longitude cell."""
     return reports.geo_grid_density(tables.reviews(spark, base_dir),
                                     tables.businesses(spark, base_dir))
 
 
-def top_useful_reviews_per_business(spark, base_dir):
+def top_useful_reviews_per_business(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three reviews with most useful votes per business."""
     return reports.top_useful_reviews_per_business(tables.reviews(spark, base_dir))
 
 
-def state_star_histogram(spark, base_dir):
+def state_star_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution of valid review ratings per state."""
     return reports.state_star_histogram(tables.reviews(spark, base_dir),
                                         tables.businesses(spark, base_dir))
 
 
-def user_profile_reconciliation(spark, base_dir):
+def user_profile_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared review count and mean rating against the reviews present, per user."""
     return reports.user_profile_reconciliation(tables.reviews(spark, base_dir),
                                                tables.users(spark, base_dir))
 
 
-def date_format_profile(spark, base_dir):
+def date_format_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How review dates are written: rows and parsed range per spelling."""
     return reports.date_format_profile(tables.reviews(spark, base_dir))
 
 
-def late_arrival_report(spark, base_dir):
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews written over 30 days before the latest date earlier in the export."""
     return audits.late_arrival_report(tables.reviews(spark, base_dir))
 
 
 # ---- sketches and sampling -------------------------------------------------
 
-def approx_distinct_reviewers_per_business(spark, base_dir):
+def approx_distinct_reviewers_per_business(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct authors per business (HLL sketch, one pass)."""
     return sketches.approx_distinct_per_group(tables.reviews(spark, base_dir), "business_id",
                                               "user_id", "est_reviewers")
 
 
-def approx_text_length_quantiles(spark, base_dir):
+def approx_text_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count and approximate median and 90th percentile text length per rating."""
     r = tables.reviews(spark, base_dir)
     rows = (r.filter(F.col("text").isNotNull() & F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0))
             .select("stars", F.char_length("text").alias("len")))
@@ -195,20 +217,24 @@ def approx_text_length_quantiles(spark, base_dir):
                                                ["p50_length", "p90_length"])
 
 
-def approx_heavy_hitter_businesses(spark, base_dir):
+def approx_heavy_hitter_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Businesses holding at least 1% of review rows (frequent-items sketch)."""
     return sketches.heavy_hitters(tables.reviews(spark, base_dir), "business_id", 0.01, 0.0005)
 
 
-def sample_reviews_by_stars(spark, base_dir, fraction: float = 0.01, seed: int = 42):
+def sample_reviews_by_stars(spark: SparkSession, base_dir: str, fraction: float = 0.01,
+                            seed: int = 42) -> DataFrame:
+    """A hash-seeded random sample with the same fraction of every star rating."""
     return stratified_sample(tables.reviews(spark, base_dir), "stars", fraction, seed,
                              ["line_no"])
 
 
-def head_in_source_order(spark, base_dir, n: int = 1000):
+def head_in_source_order(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
+    """The first ``n`` review records in file order."""
     return head(tables.reviews(spark, base_dir), n)
 
 
-def referential_sample(spark, base_dir, n: int = 1000):
+def referential_sample(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
     """The first ``n`` reviews and the users and businesses they name, written
     as JSON array documents; returns which records were taken."""
     s = sample_of(tables.reviews(spark, base_dir), tables.users(spark, base_dir),
@@ -219,31 +245,36 @@ def referential_sample(spark, base_dir, n: int = 1000):
 
 # ---- keys ------------------------------------------------------------------
 
-def distinct_keys(spark, base_dir):
+def distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct user keys and, separately, distinct business keys that reviews name."""
     return distinct_key_values(tables.reviews(spark, base_dir),
                                {"user": "user_id", "business": "business_id"})
 
 
-def first_row_per_key(spark, base_dir):
+def first_row_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earliest record of each user in file order."""
     return first_per_key(tables.users(spark, base_dir), "user_id")
 
 
-def semi_join_keys(spark, base_dir):
+def semi_join_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users rows whose key appears among the review authors."""
     r = tables.reviews(spark, base_dir).filter(F.col("user_id").isNotNull())
     return semi_join(tables.users(spark, base_dir), r, "user_id")
 
 
-def lookup_first_match(spark, base_dir):
+def lookup_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each business key reviews name, the earliest business record."""
     keys = tables.reviews(spark, base_dir).filter(F.col("business_id").isNotNull())
     return (first_match(tables.businesses(spark, base_dir), keys, "business_id")
             .select("business_id", "name", "city", "stars", "review_count", "line_no"))
 
 
-def dedupe_reviews(spark, base_dir):
+def dedupe_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per review key, the first in file order, with the copy count."""
     return audits.dedupe_reviews(tables.reviews(spark, base_dir))
 
 
-def upsert_business_records(spark, base_dir):
+def upsert_business_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge all business rows into a table keyed by business_id, twice (the
     second merge changes nothing), and show the table flat."""
     b = tables.businesses(spark, base_dir)
@@ -257,30 +288,35 @@ def upsert_business_records(spark, base_dir):
 
 # ---- nested data and attributes -------------------------------------------
 
-def struct_entries_of_hours(spark, base_dir):
+def struct_entries_of_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each business's opening-hours struct as (day, value) rows."""
     return struct_entries(tables.businesses(spark, base_dir), "hours", ["line_no"],
                           "day", "value")
 
 
-def parse_literal_maps(spark, base_dir):
+def parse_literal_maps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed (attribute, flag, value) rows of the five dict-valued attributes."""
     return attribute_entries(tables.businesses(spark, base_dir), ["line_no"])
 
 
-def attribute_key_discovery(spark, base_dir):
+def attribute_key_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flags found per dict-valued attribute, with the rows holding each."""
     return attribute_key_counts(tables.businesses(spark, base_dir))
 
 
-def attribute_literal_errors(spark, base_dir):
+def attribute_literal_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dict-attribute values that are neither sentinels nor valid literals."""
     return literal_errors(tables.businesses(spark, base_dir))
 
 
-def flatten_business_structs(spark, base_dir):
+def flatten_business_structs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Businesses with every struct field lifted to a top-level column."""
     return flatten_structs(tables.businesses(spark, base_dir))
 
 
 # ---- quality and joins audits ---------------------------------------------
 
-def quarantine_bad_reviews(spark, base_dir):
+def quarantine_bad_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write clean reviews and failing reviews (with their problems) to two
     tables; return the failing ones."""
     clean, bad = audits.split_reviews(tables.reviews(spark, base_dir))
@@ -290,19 +326,22 @@ def quarantine_bad_reviews(spark, base_dir):
     return spark.read.parquet(f"{root}/quarantine").select("line_no", "review_id", "problems")
 
 
-def dangling_review_keys(spark, base_dir):
+def dangling_review_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews whose author or business is null or absent."""
     return audits.dangling_review_keys(tables.reviews(spark, base_dir),
                                        tables.users(spark, base_dir),
                                        tables.businesses(spark, base_dir))
 
 
-def wide_table_drop_audit(spark, base_dir):
+def wide_table_drop_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review rows kept or dropped by the wide-table join, by first reason."""
     return audits.wide_table_drop_audit(tables.reviews(spark, base_dir),
                                         tables.users(spark, base_dir),
                                         tables.businesses(spark, base_dir))
 
 
-def duplicate_key_fanout(spark, base_dir):
+def duplicate_key_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews the wide-table join repeats because a key occurs more than once."""
     return audits.duplicate_key_fanout(tables.reviews(spark, base_dir),
                                        tables.users(spark, base_dir),
                                        tables.businesses(spark, base_dir))
@@ -310,13 +349,14 @@ def duplicate_key_fanout(spark, base_dir):
 
 # ---- raw exports -----------------------------------------------------------
 
-def source_entity_name(spark, base_dir):
+def source_entity_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per export file, with the entity its name carries."""
     raw = tables.raw_lines(spark, base_dir)
     return (raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
             .select("file_name", entity_from_file_name("file_name").alias("entity"), "n_lines"))
 
 
-def validate_json_lines(spark, base_dir):
+def validate_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the export lines that are not one strict JSON object to a
     quarantine table and return it."""
     raw = tables.raw_lines(spark, base_dir)
@@ -326,7 +366,7 @@ def validate_json_lines(spark, base_dir):
     return spark.read.parquet(path)
 
 
-def ingest_raw_exports(spark, base_dir):
+def ingest_raw_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load review, user and business export lines into typed tables, with
     malformed lines quarantined per entity; return the review table."""
     folders = store_ingest(tables.raw_lines(spark, base_dir), scratch_path(spark, "ingest"))
@@ -335,7 +375,7 @@ def ingest_raw_exports(spark, base_dir):
 
 # ---- sinks and catalog -----------------------------------------------------
 
-def sink_json_array(spark, base_dir):
+def sink_json_array(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write users as JSON array documents twice to one folder (the second
     write replaces the first) and read them back."""
     users = tables.users(spark, base_dir)
@@ -345,7 +385,8 @@ def sink_json_array(spark, base_dir):
     return read_json_array(spark, path, tables.with_line_no(tables.USER_SCHEMA))
 
 
-def sink_parquet_append(spark, base_dir):
+def sink_parquet_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Processed users written twice to one folder and read back (rows doubled)."""
     processed = user_table(tables.users(spark, base_dir))
     path = scratch_path(spark, "user-processed")
     write_parquet_append(processed, path)
@@ -353,7 +394,8 @@ def sink_parquet_append(spark, base_dir):
     return spark.read.parquet(path)
 
 
-def sink_parquet_replace(spark, base_dir):
+def sink_parquet_replace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All reviews, then only 5-star reviews, written to one location and read back."""
     r = tables.reviews(spark, base_dir)
     path = scratch_path(spark, "review-processed")
     write_parquet_replace(r, path)
@@ -361,7 +403,7 @@ def sink_parquet_replace(spark, base_dir):
     return spark.read.parquet(path)
 
 
-def ctas_delimited_text(spark, base_dir):
+def ctas_delimited_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create a delimited table of five business columns, then issue the same
     create with fewer rows, which does nothing because the table exists."""
     b = tables.businesses(spark, base_dir).select("business_id", "name", "city", "postal_code",
@@ -374,7 +416,8 @@ def ctas_delimited_text(spark, base_dir):
     return spark.table(name)
 
 
-def register_parquet_table(spark, base_dir):
+def register_parquet_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five business columns as a Parquet folder registered (twice) as a table."""
     b = tables.businesses(spark, base_dir).select("business_id", "name", "city", "stars",
                                                   "line_no")
     root = scratch_path(spark, "register")
@@ -388,11 +431,13 @@ def register_parquet_table(spark, base_dir):
 
 # ---- user profiles ---------------------------------------------------------
 
-def user_elite_years(spark, base_dir):
+def user_elite_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per (user, elite year)."""
     return profiles.elite_years(tables.users(spark, base_dir))
 
 
-def friend_key_coverage(spark, base_dir):
+def friend_key_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, friend keys listed, how many name a user and how many do not."""
     return profiles.friend_key_coverage(tables.users(spark, base_dir))
 
 
