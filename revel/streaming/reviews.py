@@ -78,13 +78,16 @@ def start_wide_table_append(stream: DataFrame, users: DataFrame, businesses: Dat
 
 
 def start_monthly_counts(stream: DataFrame, table: str, root: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, state_partitions: int = 8
+                         ) -> StreamingQuery:
     """Running rows and mean valid rating per month of writing, kept in ``table``.
 
     No watermark: a review counts however late it arrives.  The state is one
-    row per month.  After each batch the table is pointed at a new folder
-    with the complete current counts, so a replayed batch stores the same
-    result and readers never see a partial one.
+    row per month, so it is kept in ``state_partitions`` partitions whatever
+    the session's shuffle setting (partial aggregation leaves at most one
+    row per month and task to shuffle).  After each batch the table is
+    pointed at a new folder with the complete current counts, so a replayed
+    batch stores the same result and readers never see a partial one.
     """
     from revel.operators.merge import replace_table
 
@@ -105,7 +108,15 @@ def start_monthly_counts(stream: DataFrame, table: str, root: str, checkpoint: s
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="0 seconds")
-    return writer.start()
+    # The query copies the session's settings when it starts, and a restart
+    # keeps the partition count recorded in the checkpoint.
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
