@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revel.operators.keys import lookup_first_match
 from revel.operators.sampling import head_in_source_order
 from revel.session import checkpoint_root
 from revel.sources.json_array import write_json_array
+from revel.sources.json_lines import scan_json_lines
+from revel.tables import BUSINESS_SCHEMA, REVIEW_SCHEMA, USER_SCHEMA
 
 
 @dataclass
@@ -64,6 +66,31 @@ def referential_sample(reviews: DataFrame, users: DataFrame, businesses: DataFra
         businesses=lookup_first_match(businesses, business_keys, "business_id"))
 
 
+def with_export_position(rows: DataFrame, file_col: str = "file_name",
+                         line_col: str = "line_no") -> DataFrame:
+    """Replace ``line_col`` with the record's position across all files of
+    an export: files in name order, lines in file order.  Only the small
+    table of files is ordered as a whole."""
+    files = rows.groupBy(file_col).agg(F.max(line_col).alias("_lines"))
+    before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select(file_col,
+                           F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_off"))
+    return (rows.join(offsets, file_col)
+            .withColumn(line_col, F.col("_off") + F.col(line_col))
+            .drop("_off", file_col))
+
+
+def read_entity_exports(spark: SparkSession, reviews: str, users: str, businesses: str
+                        ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Reviews, users and businesses read from their JSON Lines export files,
+    each with ``line_no`` its position in the export.  A malformed line, or
+    a value that does not fit its field, fails the job."""
+    out = [with_export_position(scan_json_lines(spark, path, schema))
+           for path, schema in ((reviews, REVIEW_SCHEMA), (users, USER_SCHEMA),
+                                (businesses, BUSINESS_SCHEMA))]
+    return out[0], out[1], out[2]
+
+
 REFERENTIAL_SAMPLE_SQL = """
 WITH head AS (SELECT * FROM reviews ORDER BY line_no LIMIT 1000)
 SELECT 'review' AS entity, review_id AS record_key, line_no FROM head

@@ -99,3 +99,41 @@ def test_flow_over_sample(spark, sf01):
                             process_business(s.businesses, with_flags=False))
     assert _rows(got) == _rows(exp)
     assert 0 < got.count() <= 1000 * 1
+
+
+def test_sample_from_json_lines_exports(spark):
+    """Made-up export files: two review files, one user file with a blank
+    line, one business file; the sample follows file order across files."""
+    import json
+    import os
+    from revel.plans.sample import read_entity_exports, referential_sample
+    root = scratch_path(spark, "exports")
+    local = root[len("file:"):] if root.startswith("file:") else root
+
+    def write(folder, name, records):
+        os.makedirs(os.path.join(local, folder), exist_ok=True)
+        with open(os.path.join(local, folder, name), "w", encoding="utf-8") as h:
+            for r in records:
+                h.write(("" if r is None else json.dumps(r)) + "\n")
+
+    write("r", "export_f000_review.json", [{"review_id": f"a{i}", "user_id": f"u{i % 3}",
+                                             "business_id": "b1", "stars": 4.0}
+                                            for i in range(3)])
+    write("r", "export_f001_review.json", [{"review_id": "c0", "user_id": "u9",
+                                             "business_id": "b2", "stars": 1.0}])
+    write("u", "export_f000_user.json", [{"user_id": "u0", "name": "first"}, None,
+                                         {"user_id": "u1", "name": "x"},
+                                         {"user_id": "u0", "name": "later copy"}])
+    write("b", "export_f000_business.json", [{"business_id": "b1", "name": "B"}])
+    r, u, b = read_entity_exports(spark, f"{root}/r", f"{root}/u", f"{root}/b")
+    s = referential_sample(r, u, b, 3)
+    assert sorted(x.review_id for x in s.reviews.collect()) == ["a0", "a1", "a2"]
+    assert {x.user_id: x.name for x in s.users.collect()} == {"u0": "first", "u1": "x"}
+    assert [x.business_id for x in s.businesses.collect()] == ["b1"]
+    all_reviews = sorted((x.line_no, x.review_id) for x in r.collect())
+    assert [rid for _, rid in all_reviews] == ["a0", "a1", "a2", "c0"]
+    write("bad", "export_f000_review.json", [{"review_id": "x"}])
+    with open(os.path.join(local, "bad", "export_f000_review.json"), "a") as h:
+        h.write("{'review_id': 'y'}\n")  # single quotes: not JSON
+    with pytest.raises(Exception, match="malformed JSON line"):
+        read_entity_exports(spark, f"{root}/bad", f"{root}/u", f"{root}/b")[0].collect()
