@@ -159,9 +159,17 @@ def process_business(df: DataFrame, flag_keys: dict[str, list[str]] | None = Non
         cols.append(F.when(F.col(f"_k_{RESIDUAL_ATTRIBUTE}").isNull(), attrs[RESIDUAL_ATTRIBUTE])
                     .alias(f"attributes_{RESIDUAL_ATTRIBUTE.lower()}"))
     for a in dict_attrs:
-        keys, words = F.reverse(F.col(f"_k_{a}")), F.reverse(F.col(f"_w_{a}"))
         for flag, name in _flag_names(a, flag_keys.get(a, [])):
-            pos = F.array_position(keys, F.lit(flag))
-            cols.append(word_to_boolean(F.when(pos > 0, F.element_at(words, pos.cast("int"))))
-                        .alias(name))
+            cols.append(F.expr(_flag_sql(a, flag, name)))
     return parsed.select(*cols)
+
+
+def _flag_sql(attribute: str, flag: str, name: str) -> str:
+    """The value of ``flag``'s last occurrence in the attribute's parsed arrays,
+    as one SQL expression (one call to build, however many flags there are)."""
+    literal = "'" + flag.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    pos = f"array_position(reverse(`_k_{attribute}`), {literal})"
+    word = f"element_at(reverse(`_w_{attribute}`), CAST({pos} AS INT))"
+    alias = name.replace("`", "``")
+    return (f"CASE WHEN {pos} > 0 THEN (CASE {word} WHEN 'True' THEN true "
+            f"WHEN 'False' THEN false END) END AS `{alias}`")

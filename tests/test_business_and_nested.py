@@ -87,3 +87,22 @@ def test_source_entity_name(spark, odd):
                       f"GROUP BY 1").fetchall()
     exp = {(f, f.rsplit("_", 1)[-1].split(".")[0], n) for f, n in rows}
     assert {tuple(r) for r in jobs.source_entity_name(spark, odd).collect()} == exp
+
+
+def test_flags_with_quotes_and_case_clashes(spark):
+    """Made-up attribute literals whose keys hold quotes, spaces and case twins."""
+    from pyspark.sql import types as T
+    schema = T.StructType([
+        T.StructField("business_id", T.StringType()),
+        T.StructField("attributes", T.StructType([T.StructField("Ambience", T.StringType())])),
+        T.StructField("line_no", T.LongType())])
+    rows = [("b1", ("""{"it's": True, 'x"y': False, 'a b': None}""",), 1),
+            ("b2", ("{'Casual': True, 'casual': False}",), 2), ("b3", None, 3)]
+    out = process_business(spark.createDataFrame(rows, schema))
+    got = {r.line_no: r.asDict() for r in out.collect()}
+    assert got[1]["attributes_ambience_it's"] is True
+    assert got[1]['attributes_ambience_x"y'] is False
+    assert got[1]["attributes_ambience_a b"] is None
+    assert got[2]["attributes_ambience_Casual"] is True
+    assert got[2]["attributes_ambience_casual_2"] is False
+    assert all(v is None for k, v in got[3].items() if k.startswith("attributes_ambience_"))
