@@ -3,8 +3,8 @@
     python -m revel list
     python -m revel <job> <export-folder> [--out <folder>] [--show N]
 
-``--out`` writes the result as Parquet (replacing an earlier result);
-without it the first ``--show`` rows are printed.
+``--out`` writes the result as Parquet to a folder that must not exist
+yet; without it the first ``--show`` rows are printed.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     df = available[args.job](spark, args.exports)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0
