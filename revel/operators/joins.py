@@ -14,6 +14,7 @@ work is the sketch over one column.
 from __future__ import annotations
 
 import math
+from collections import OrderedDict
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -58,8 +59,25 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, salt_by: Iterable[
     return salted_join(fact, dim, key, _salts_map(hot, rows_per_task), list(salt_by), how)
 
 
+_FOUND: OrderedDict = OrderedDict()
+
+
 def hot_key_salts(fact: DataFrame, keys: Iterable[str], hot_fraction: float = 0.01,
                   rows_per_task: int = 1_000_000) -> dict[str, Column | None]:
-    """Salt maps for several key columns from one sketch pass over ``fact``."""
-    found = hot_keys(fact, list(keys), min_fraction=hot_fraction)
+    """Salt maps for several key columns from one sketch pass over ``fact``.
+
+    The sketch result is remembered per query plan (``semanticHash``) for
+    the session, so reports built on the same fact plan do not repeat the
+    pass.  A remembered result can only be stale in balance, never in
+    rows: salting joins every key correctly whatever the map says.
+    """
+    keys = list(keys)
+    memo = (fact.sparkSession.sparkContext.applicationId, fact.semanticHash(), tuple(keys),
+            hot_fraction)
+    found = _FOUND.get(memo)
+    if found is None:
+        found = hot_keys(fact, keys, min_fraction=hot_fraction)
+        _FOUND[memo] = found
+        while len(_FOUND) > 64:
+            _FOUND.popitem(last=False)
     return {k: _salts_map(v, rows_per_task) for k, v in found.items()}
