@@ -2,6 +2,7 @@
 
     python -m revel list
     python -m revel <job> <export-folder> [--out <folder>] [--show N]
+                                          [--model package.module:factory]
 
 ``--out`` writes the result as Parquet to a folder that must not exist
 yet; without it the first ``--show`` rows are printed.
@@ -10,6 +11,7 @@ yet; without it the first ``--show`` rows are printed.
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import sys
 
@@ -29,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
+    parser.add_argument("--model", help="classifier factory as package.module:name")
     args = parser.parse_args(argv)
     available = _jobs()
     if args.job == "list":
@@ -39,7 +42,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.exports:
         parser.error("unknown job or missing export folder; try 'list'")
     spark = build_session(master=args.master)
-    df = available[args.job](spark, args.exports)
+    job = available[args.job]
+    kwargs = {}
+    if args.model:
+        if "model_factory" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not label text")
+        module, _, attr = args.model.partition(":")
+        kwargs["model_factory"] = getattr(importlib.import_module(module), attr)
+    df = job(spark, args.exports, **kwargs)
     if args.out:
         df.write.parquet(args.out)
     else:

@@ -2,19 +2,23 @@
 
 Every job takes a session and the folder holding ``reviews.parquet``,
 ``users.parquet``, ``businesses.parquet`` and ``raw_lines.parquet`` and
-returns a DataFrame.  Jobs that store tables write them under the session's
-checkpoint folder (see ``revel.session``), each run in a fresh sub-folder.
+returns a DataFrame.  Jobs that label review text take an optional
+``model_factory`` (default: the built-in lexicon classifier).  Jobs that
+store tables write them under the session's checkpoint folder (see
+``revel.session``), each run in a fresh sub-folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revel import tables
 from revel.functions.literals import DICT_LITERAL_PATTERN
 from revel.functions.nested import flatten_structs, struct_entries
-from revel.functions.sentiment import review_sentiment
+from revel.functions.sentiment import Model, lexicon_model, review_sentiment
 from revel.functions.text import entity_from_file_name
 from revel.operators.keys import (distinct_keys as distinct_key_values,
                                   first_row_per_key as first_per_key,
@@ -39,16 +43,19 @@ from revel.sources.json_array import read_json_array, write_json_array
 from revel.sources.json_lines import validate_lines
 from revel.sources.parquet import write_parquet_append, write_parquet_replace
 
+# A callable building the sentiment classifier; see ``revel.functions.sentiment``.
+ModelFactory = Callable[[], Model]
+
 
-def _wide(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wide_of(review_table(tables.reviews(spark, base_dir)),
+def _wide(spark: SparkSession, base_dir: str, model_factory: ModelFactory) -> DataFrame:
+    return wide_of(review_table(tables.reviews(spark, base_dir), model_factory),
                    user_table(tables.users(spark, base_dir)),
                    business_table(tables.businesses(spark, base_dir), with_flags=False))
 
 
-def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+def _labelled(spark: SparkSession, base_dir: str, model_factory: ModelFactory) -> DataFrame:
     r = tables.reviews(spark, base_dir)
-    return r.withColumn(SENTIMENT_COL, review_sentiment("text"))
+    return r.withColumn(SENTIMENT_COL, review_sentiment("text", model_factory))
 
 
 # ---- entity jobs and the wide table -------------------------------------
@@ -68,57 +75,67 @@ def process_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def process_review(spark: SparkSession, base_dir: str) -> DataFrame:
+def process_review(spark: SparkSession, base_dir: str,
+                   model_factory: ModelFactory = lexicon_model) -> DataFrame:
     """Write the labelled review table as Parquet (replacing an earlier run)
     and return it."""
     path = scratch_path(spark, "review-processed")
-    write_parquet_replace(review_table(tables.reviews(spark, base_dir)), path)
+    write_parquet_replace(review_table(tables.reviews(spark, base_dir), model_factory), path)
     return spark.read.parquet(path)
 
 
-def review_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def review_wide_table(spark: SparkSession, base_dir: str,
+                      model_factory: ModelFactory = lexicon_model) -> DataFrame:
     """Each review with its author and business: the 17-column analysis table."""
-    return _wide(spark, base_dir)
+    return _wide(spark, base_dir, model_factory)
 
 
-def end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
+def end_to_end(spark: SparkSession, base_dir: str,
+               model_factory: ModelFactory = lexicon_model) -> DataFrame:
     """Run the whole flow in a fresh folder and read the stored table back."""
     root = scratch_path(spark, "flow")
     database = f"review_{root.rsplit('-', 1)[-1]}"
     result = run_flow(spark, tables.reviews(spark, base_dir), tables.users(spark, base_dir),
-                      tables.businesses(spark, base_dir), root, database=database)
+                      tables.businesses(spark, base_dir), root, database=database,
+                      model_factory=model_factory)
     return spark.table(result.wide_table)
 
 
-def end_to_end_sample(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
+def end_to_end_sample(spark: SparkSession, base_dir: str, n: int = 1000,
+                      model_factory: ModelFactory = lexicon_model) -> DataFrame:
     """The whole flow over the referential sample of the first ``n`` reviews."""
     root = scratch_path(spark, "flow")
     database = f"review_{root.rsplit('-', 1)[-1]}"
     result = run_flow(spark, tables.reviews(spark, base_dir), tables.users(spark, base_dir),
-                      tables.businesses(spark, base_dir), root, database=database, sample=n)
+                      tables.businesses(spark, base_dir), root, database=database, sample=n,
+                      model_factory=model_factory)
     return spark.table(result.wide_table)
 
 
 # ---- reports --------------------------------------------------------------
 
-def business_review_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def business_review_summary(spark: SparkSession, base_dir: str,
+                            model_factory: ModelFactory = lexicon_model) -> DataFrame:
     """Per business in the wide table: rows, mean rating and label counts."""
-    return reports.business_review_summary(_wide(spark, base_dir))
+    return reports.business_review_summary(_wide(spark, base_dir, model_factory))
 
 
-def sentiment_share_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+def sentiment_share_by_city(spark: SparkSession, base_dir: str,
+                            model_factory: ModelFactory = lexicon_model) -> DataFrame:
     """Share of each sentiment label per state and case-folded, trimmed city."""
-    return reports.sentiment_share_by_city(_wide(spark, base_dir))
+    return reports.sentiment_share_by_city(_wide(spark, base_dir, model_factory))
 
 
-def star_sentiment_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+def star_sentiment_crosstab(spark: SparkSession, base_dir: str,
+                            model_factory: ModelFactory = lexicon_model) -> DataFrame:
     """Reviews per star value and sentiment label, to see where words and stars disagree."""
-    return reports.star_sentiment_crosstab(_labelled(spark, base_dir))
+    return reports.star_sentiment_crosstab(_labelled(spark, base_dir, model_factory))
 
 
-def sentiment_star_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+def sentiment_star_agreement(spark: SparkSession, base_dir: str,
+                             model_factory: ModelFactory = lexicon_model) -> DataFrame:
     """Per valid rating, how often the label matches the rating (judges the classifier)."""
-    return reports.sentiment_star_agreement(_labelled(spark, base_dir))
+    return reports.sentiment_star_agreement(_labelled(spark, base_dir, model_factory))
 
 
 def business_rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,3 +16,11 @@ def test_run_writes_parquet(spark, odd):
     out = scratch_path(spark, "cli-drift")
     assert main(["business_rating_drift", odd, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_run_with_another_model(spark, odd):
+    out = scratch_path(spark, "cli-crosstab")
+    assert main(["star_sentiment_crosstab", odd, "--out", out,
+                 "--model", "tests.test_sentiment_and_wide:always_negative"]) == 0
+    rows = spark.read.parquet(out).collect()
+    assert sum(r.n_positive for r in rows) == 0 and sum(r.n_negative for r in rows) > 0

@@ -90,3 +90,18 @@ def test_city_key_ignores_case_and_padding(spark):
                                 (None,)], "c string")
     assert [r[0] for r in df.select(city_key("c")).collect()] == \
         ["phoenix", "phoenix", "phoenix", "zürich", None]
+
+
+def always_negative():
+    """A stand-in classifier factory that labels every text negative."""
+    def predict(texts):
+        return texts.map(lambda t: None if t is None else "NEGATIVE (1.0)").astype(object)
+
+    return predict
+
+
+def test_jobs_take_a_model_factory(spark, odd):
+    got = jobs.star_sentiment_crosstab(spark, odd, model_factory=always_negative)
+    totals = got.agg(F.sum("n_positive"), F.sum("n_neutral"), F.sum("n_negative")).first()
+    with_text = tables.reviews(spark, odd).filter(F.col("text").isNotNull()).count()
+    assert (totals[0], totals[1], totals[2]) == (0, 0, with_text)
