@@ -50,14 +50,19 @@ def ingest_raw_exports(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)
 
 
 def store_ingest(lines: DataFrame, root: str, keep: tuple[str, ...] = ("line_id",)
-                 ) -> dict[str, tuple[str, str]]:
-    """Ingest every entity and write ``<root>/<entity>`` (typed rows) and
-    ``<root>/<entity>-quarantine`` (malformed lines) as Parquet.  Returns the
-    two folders per entity."""
+                 ) -> dict[str, str]:
+    """Ingest every entity and write ``<root>/<entity>`` (typed rows) for
+    each, and one ``<root>/quarantine`` holding the malformed lines of all
+    entities (with ``entity``, file name, line number, body and reason).
+    Returns the folder of each table."""
+    root = root.rstrip("/")
     folders = {}
-    for entity, (typed, quarantine) in ingest_raw_exports(lines, keep).items():
-        table, bad = f"{root.rstrip('/')}/{entity}", f"{root.rstrip('/')}/{entity}-quarantine"
-        typed.write.mode("overwrite").parquet(table)
-        quarantine.write.mode("overwrite").parquet(bad)
-        folders[entity] = (table, bad)
+    for entity in INGEST_SCHEMAS:
+        typed, _ = ingest_entity(lines, entity, keep=keep)
+        folders[entity] = f"{root}/{entity}"
+        typed.write.mode("overwrite").parquet(folders[entity])
+    tagged = with_entity(lines).filter(F.col("entity").isin(*INGEST_SCHEMAS))
+    folders["quarantine"] = f"{root}/quarantine"
+    (validate_lines(tagged).select(*keep, "entity", "file_name", "line_no", "body", "reason")
+     .write.mode("overwrite").parquet(folders["quarantine"]))
     return folders

@@ -387,7 +387,7 @@ def ingest_raw_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load review, user and business export lines into typed tables, with
     malformed lines quarantined per entity; return the review table."""
     folders = store_ingest(tables.raw_lines(spark, base_dir), scratch_path(spark, "ingest"))
-    return spark.read.parquet(folders["review"][0])
+    return spark.read.parquet(folders["review"])
 
 
 # ---- sinks and catalog -----------------------------------------------------

@@ -137,3 +137,12 @@ def test_sample_from_json_lines_exports(spark):
         h.write("{'review_id': 'y'}\n")  # single quotes: not JSON
     with pytest.raises(Exception, match="malformed JSON line"):
         read_entity_exports(spark, f"{root}/bad", f"{root}/u", f"{root}/b")[0].collect()
+
+
+def test_store_ingest_tables(spark, odd):
+    from revel.plans.ingest import store_ingest
+    folders = store_ingest(tables.raw_lines(spark, odd), scratch_path(spark, "ingest"))
+    assert set(folders) == {"review", "user", "business", "quarantine"}
+    bad = spark.read.parquet(folders["quarantine"])
+    assert bad.count() == jobs.validate_json_lines(spark, odd).count()
+    assert spark.read.parquet(folders["user"]).count() > 0
