@@ -394,10 +394,10 @@ def ingest_raw_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sink_json_array(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write users as JSON array documents twice to one folder (the second
-    write replaces the first) and read them back."""
+    write replaces the first, so rows are not doubled) and read them back."""
     users = tables.users(spark, base_dir)
     path = scratch_path(spark, "users-json")
-    write_json_array(users.limit(0), path)
+    write_json_array(users, path)
     write_json_array(users, path)
     return read_json_array(spark, path, tables.with_line_no(tables.USER_SCHEMA))
 
