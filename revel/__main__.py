@@ -2,10 +2,11 @@
 
     python -m revel list
     python -m revel <job> <export-folder> [--out <folder>] [--show N]
-                                          [--model package.module:factory]
+                                          [--model package.module:factory] [--explain]
 
 ``--out`` writes the result as Parquet to a folder that must not exist
-yet; without it the first ``--show`` rows are printed.
+yet; without it the first ``--show`` rows are printed.  ``--explain`` prints
+the formatted physical plan instead of running the final query.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--model", help="classifier factory as package.module:name")
+    parser.add_argument("--explain", action="store_true")
     args = parser.parse_args(argv)
     available = _jobs()
     if args.job == "list":
@@ -50,7 +52,9 @@ def main(argv: list[str] | None = None) -> int:
         module, _, attr = args.model.partition(":")
         kwargs["model_factory"] = getattr(importlib.import_module(module), attr)
     df = job(spark, args.exports, **kwargs)
-    if args.out:
+    if args.explain:
+        df.explain("formatted")
+    elif args.out:
         df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)

@@ -24,3 +24,8 @@ def test_run_with_another_model(spark, odd):
                  "--model", "tests.test_sentiment_and_wide:always_negative"]) == 0
     rows = spark.read.parquet(out).collect()
     assert sum(r.n_positive for r in rows) == 0 and sum(r.n_negative for r in rows) > 0
+
+
+def test_explain_prints_plan(spark, odd, capsys):
+    assert main(["monthly_review_volume", odd, "--explain"]) == 0
+    assert "HashAggregate" in capsys.readouterr().out
