@@ -33,10 +33,10 @@ def parse_timestamp(c) -> Column:
         p = F.try_element_at(parts, F.lit(i)).try_cast("int")
         return p if default is None else F.coalesce(p, F.lit(default))
 
-    # make_timestamp_ntz would turn second 60 into the next minute; it is not
-    # a real time here.
+    # make_timestamp_ntz would turn second 60 into the next minute and accept
+    # year 0; neither is a real calendar time here.
     return F.when(
-        s.rlike(DATE_PATTERN) & (part(6, 0) < 60),
+        s.rlike(DATE_PATTERN) & (part(6, 0) < 60) & (part(1) >= 1),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4, 0), part(5, 0),
                                  part(6, 0).cast("decimal(16,6)")),
     )
