@@ -10,7 +10,7 @@ Three steps keep hot groups small and lose no link.  Equal sets are one set.
 A set of which too large a part occurs nowhere else is similar to none and
 leaves early.  And sets that share a shingle are first compared with one of
 them, the pivot, not with each other; only sets that are still in different
-components when few such pairs are left, or after four pivots, are compared in
+components when few such pairs are left, or after two pivots, are compared in
 pairs.
 """
 
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revel.llm.batches import broadcast_if_small, stored, text_slices
@@ -125,39 +125,51 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = stored(grams.join(counts, "gram"), f"{folder}/shared")
     n_shared = shared.groupBy("id").agg(F.count("*").alias("n_shared"))
     # The first shingles of a set in the global order, less those of its own.
-    first = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.col("n_shared"))
-    starts = sizes.join(n_shared, "id").withColumn("first", first).filter("first > 0")
+    starts = (sizes.join(n_shared, "id")
+              .withColumn("first", F.floor(F.col("n") * (100 - percent) / 100) + 1 - F.col("n") + F.col("n_shared"))
+              .filter("first > 0"))
     by_rarity = Window.partitionBy("id").orderBy("df", "gram")
-    postings = stored(shared.join(starts.select("id", "first"), "id")
+    postings = stored(shared.join(starts.select("id", "first", "n", "n_shared"), "id")
                       .withColumn("rank", F.row_number().over(by_rarity)).filter("rank <= first")
-                      .select("gram", "id"), f"{folder}/postings")
+                      .select("gram", "id", "n", "n_shared", (F.col("n_shared") - F.col("rank") + 1).alias("rest")),
+                      f"{folder}/postings")
     fragment = F.pmod(F.col("gram"), F.lit(fragments))
     segments = stored(shared.join(broadcast_if_small(stored(postings.select("id").distinct(), f"{folder}/open")),
                                   "id", "left_semi")
                       .groupBy("id", fragment.alias("fragment")).agg(F.collect_list("gram").alias("grams")),
                       f"{folder}/segments")
 
+    def possible(left: str, right: str) -> Column:
+        """Whether two sets can be similar if this is the first shingle they
+        share in the global order: all they share stands from there on."""
+        common = F.least(f"{left}rest", f"{right}rest")
+        return 100 * common >= percent * (F.col(f"{left}n") + F.col(f"{right}n") - common)
+
     links = None
     labels = postings.select("id", F.col("id").alias("component")).distinct()
     last, step = False, 0
     while not last:
         at = f"{folder}/step{step}"
         now = postings.join(labels, "id")
+        # The first pivot is the set with least of its own, close to most others.
+        near = F.struct(F.col("n") - F.col("n_shared") if step == 0 else F.lit(0), F.xxhash64("id", F.lit(step)))
         # Lists whose sets are all in one component have nothing left to find.
         split = stored(now.groupBy("gram").agg(
-            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(step))).alias("pivot"))
+            F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min_by(F.struct("id", "component", "n", "rest"), near).alias("pivot"))
             .filter("low < high"), f"{at}-split")
-        in_pairs, in_lists = split.agg(F.sum(F.col("n") * F.col("n")), F.sum("n")).first()
-        last = step == 4 or (in_pairs or 0) <= 16 * (in_lists or 0)
+        in_pairs, in_lists = split.agg(F.sum(F.col("size") * F.col("size")), F.sum("size")).first()
+        last = step == 2 or (in_pairs or 0) <= 16 * (in_lists or 0)
         if not last:
-            pairs = (now.join(split, "gram").filter("component != pivot.component")
+            pairs = (now.join(split.select("gram", "pivot"), "gram").filter((F.col("component") != F.col("pivot.component"))
+                                                    & possible("", "pivot."))
                      .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")))
         else:
             left = now.join(split.select("gram"), "gram")
-            right = left.select("gram", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = (left.join(right, "gram").filter("id < b AND component != other")
-                     .select(F.col("id").alias("a"), "b"))
+            right = left.select([F.col(c).alias(f"other_{c}") for c in left.columns])
+            pairs = (left.join(right, (F.col("gram") == F.col("other_gram")) & (F.col("id") < F.col("other_id"))
+                               & (F.col("component") != F.col("other_component")) & possible("", "other_"))
+                     .select(F.col("id").alias("a"), F.col("other_id").alias("b")))
         pairs = stored(pairs.distinct(), f"{at}-pairs")
         found = stored(_similar(pairs, segments, sizes, percent), f"{at}-links")
         if found.count():

@@ -66,3 +66,16 @@ def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFram
     """Which documents contain which items of the benchmark."""
     from revel.llm.decontamination import find_benchmark_items
     return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes and more
+    that stand earlier in the corpus."""
+    from revel.llm.repeated_text import remove_repeated_text
+    return remove_repeated_text(_table(spark, folder, "documents"), length=100)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    from revel.llm.main_text import extract_main_text
+    return extract_main_text(_table(spark, folder, "pages"))

@@ -17,6 +17,7 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -218,8 +219,6 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id",
 
 def decode_ids(ids: Column, model_path: str) -> Column:
     """Column function: the text of each array of ids, null for a null array."""
-    import pandas as pd
-
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = PieceCodec(model_path)

@@ -30,7 +30,7 @@ def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _range_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
+def range_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
     """A hash of ``values[begin:end]`` for each pair, wherever it stands."""
     up, down = _powers(base, max(16, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -60,11 +60,11 @@ def shingle_hashes(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarr
     before[1:], after[:-1] = inside[:-1], inside[1:]
     begin = np.flatnonzero(inside & (~before | edge[:-1]))
     end = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    words = _range_hashes(lower[data].astype(np.uint64) + np.uint64(1), begin, end, BYTE_BASE)
+    words = range_hashes(lower[data].astype(np.uint64) + np.uint64(1), begin, end, BYTE_BASE)
 
     first = np.searchsorted(begin, limits)
     n_words = np.diff(first)
     counts = np.where(n_words >= size, n_words - size + 1, np.minimum(n_words, 1))
     offsets = np.concatenate([[0], np.cumsum(counts)])
     at = np.arange(offsets[-1]) + np.repeat(first[:-1] - offsets[:-1], counts)
-    return _range_hashes(words, at, at + np.repeat(np.minimum(n_words, size), counts), WORD_BASE), offsets
+    return range_hashes(words, at, at + np.repeat(np.minimum(n_words, size), counts), WORD_BASE), offsets

@@ -22,7 +22,7 @@ from revel.llm.batches import text_slices
 
 #: A space between two visible characters: byte-level pre-tokens hold a space
 #: only in front, so one always starts here whatever the rest of the text is.
-WORD_START = re.compile(r"(?<=\S) (?=\S)")
+WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
 class TokenCounter:
@@ -56,16 +56,12 @@ class TokenCounter:
 
     def _by_words(self, texts: list[str]) -> list[int]:
         """Counts by words: each distinct word of the batch is encoded once."""
-        split = []
-        for text in texts:
-            first, *rest = WORD_START.split(text)
-            # The first word has no space in front; "\0" keeps the two forms apart.
-            split.append(["\0" + first, *rest])
+        split = [WORD_START.split(text) for text in texts]
         if len(self.memo) > self.memo_words:
             self.memo = {}
         memo = self.memo
         new = list(set().union(*split).difference(memo))
-        memo.update(zip(new, self._lengths([w[1:] if w[:1] == "\0" else " " + w for w in new])))
+        memo.update(zip(new, self._lengths(new)))
         return [sum(map(memo.__getitem__, words)) for words in split]
 
     def _starts(self, text: str, offset: int) -> list[int]:

@@ -92,7 +92,7 @@ def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
 
 def calibrate(scores: DataFrame, steps: int = 200) -> float:
     """The threshold that tells accepted from rejected training URLs best: the
-    highest sum of both shares judged right.  Scores are counted in steps of
+    highest sum of both shares judged right, in the middle of the gap.  Scores are counted in steps of
     1 / ``steps`` between -10 and 10, so few rows reach the driver."""
     step = F.floor(F.greatest(F.lit(-10.0), F.least(F.lit(10.0), "score")) * steps).cast("int")
     rows = sorted(scores.filter(F.col("accepted").isNotNull()).groupBy(step.alias("step"))
@@ -100,11 +100,11 @@ def calibrate(scores: DataFrame, steps: int = 200) -> float:
     accepted, rejected = sum(r[1] for r in rows), sum(r[2] for r in rows)
     if not accepted or not rejected:
         return 0.0 if accepted == rejected else (-11.0 if accepted else 11.0)
-    best, threshold, over, under = -1.0, 0.0, accepted, 0
+    best, threshold, over, under, before = -1.0, 0.0, accepted, 0, rows[0][0]
     for at, good, bad in rows:
         if over / accepted + under / rejected > best:
-            best, threshold = over / accepted + under / rejected, at / steps
-        over, under = over - good, under + bad
+            best, threshold = over / accepted + under / rejected, (before + at) / 2 / steps
+        over, under, before = over - good, under + bad, at
     return threshold
 
 
