@@ -26,8 +26,8 @@ from revel.operators.sketches import hot_keys
 def _salts_map(counts: dict, rows_per_task: int) -> Column | None:
     entries = []
     for key, n in counts.items():
-        salts = max(2, int(math.ceil(n / rows_per_task)))
-        entries += [F.lit(key), F.lit(salts)]
+        if n > rows_per_task:
+            entries += [F.lit(key), F.lit(int(math.ceil(n / rows_per_task)))]
     return F.create_map(*entries) if entries else None
 
 
@@ -37,18 +37,20 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, salts: Column | None,
 
     ``salts`` maps hot key values to their salt count (others use one);
     ``salt_by`` names fact columns whose hash picks a row's salt, so a
-    recomputed task makes the same choice.
+    recomputed task makes the same choice.  Null keys match nothing; an outer
+    join keeps their rows and spreads them over all tasks.
     """
-    if salts is None:
+    if salts is None and how == "inner":
         return fact.join(dim, key, how)
-    n_salts = F.coalesce(F.element_at(salts, F.col(key)), F.lit(1))
-    f = fact.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), n_salts))
+    n_salts = F.lit(1) if salts is None else F.coalesce(F.element_at(salts, F.col(key)), F.lit(1))
+    spread = F.when(F.col(key).isNull(), F.lit(1 << 16)).otherwise(n_salts)
+    f = fact.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), spread))
     d = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return f.join(d, [key, "_salt"], how).drop("_salt")
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, salt_by: Iterable[str],
-                   how: str = "inner", hot_fraction: float = 0.01,
+                   how: str = "inner", hot_fraction: float = 0.002,
                    rows_per_task: int = 1_000_000, hot: dict | None = None) -> DataFrame:
     """Join a dimension to a fact table, salting keys with ``hot_fraction`` of the rows.
 
@@ -62,7 +64,7 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, salt_by: Iterable[
 _FOUND: OrderedDict = OrderedDict()
 
 
-def hot_key_salts(fact: DataFrame, keys: Iterable[str], hot_fraction: float = 0.01,
+def hot_key_salts(fact: DataFrame, keys: Iterable[str], hot_fraction: float = 0.002,
                   rows_per_task: int = 1_000_000) -> dict[str, Column | None]:
     """Salt maps for several key columns from one sketch pass over ``fact``.
 

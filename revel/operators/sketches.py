@@ -32,9 +32,9 @@ def frequent_items(df: DataFrame, cols: Iterable[str], max_items: int = 64,
 
 
 def hot_keys(df: DataFrame, cols: Iterable[str], min_fraction: float = 0.01,
-             max_keys: int = 64) -> dict[str, dict[object, int]]:
+             ) -> dict[str, dict[object, int]]:
     """Non-null values of each column holding at least ``min_fraction`` of rows."""
-    total, tops = frequent_items(df, cols, max_items=max_keys)
+    total, tops = frequent_items(df, cols, max_items=math.ceil(1 / min_fraction) + 1)
     floor = max(1, int(total * min_fraction))
     return {c: {k: n for k, n in items if k is not None and n >= floor}
             for c, items in tops.items()}
@@ -66,12 +66,14 @@ def approx_distinct_per_group(df: DataFrame, group: str, col: str, out: str,
                               lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-null ``col`` values per ``group`` (HLL sketch).
 
+    The sketch ignores empty strings, so every value gets a prefix.
+
     Small groups are counted exactly: the sketch keeps exact coupons until it
     fills.  At ``lg_k = 14`` the relative standard error is below 1%.
     """
     return (df.filter(F.col(group).isNotNull())
               .groupBy(group)
-              .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_k))
                    .cast("bigint").alias(out)))
 
 

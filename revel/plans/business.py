@@ -92,24 +92,15 @@ def attribute_key_counts(df: DataFrame) -> DataFrame:
             .groupBy("attribute", "flag").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def discover_flag_keys(df: DataFrame, max_keys: int = 1000) -> dict[str, list[str]]:
+def discover_flag_keys(df: DataFrame) -> dict[str, list[str]]:
     """Sorted distinct flags per dict attribute.
 
-    Only the distinct names reach the driver; more than ``max_keys`` flags
-    in one attribute means the column is not a flag dictionary and is an
-    error rather than a silently truncated schema.
+    Only the distinct names reach the driver, as they become columns.
     """
     found: dict[str, list[str]] = {a: [] for a in _dict_attributes(df)}
-    bound = max_keys * max(len(found), 1) + 1
-    rows = (attribute_entries(df, []).select("attribute", "flag").distinct()
-            .limit(bound).collect())
-    if len(rows) >= bound:
-        raise ValueError(f"more than {max_keys} distinct flags in an attribute")
-    for r in rows:
+    for r in attribute_entries(df, []).select("attribute", "flag").distinct().collect():
         found[r["attribute"]].append(r["flag"])
-    for a, flags in found.items():
-        if len(flags) > max_keys:
-            raise ValueError(f"attribute {a} has more than {max_keys} distinct flags")
+    for flags in found.values():
         flags.sort()
     return found
 
@@ -127,7 +118,7 @@ def _flag_names(attribute: str, flags: list[str]) -> list[tuple[str, str]]:
 
 
 def process_business(df: DataFrame, flag_keys: dict[str, list[str]] | None = None,
-                     max_keys: int = 1000, with_flags: bool = True) -> DataFrame:
+                     with_flags: bool = True) -> DataFrame:
     """Flat, typed business table.
 
     Renames ``name``, ``review_count`` and ``stars``; lifts each weekday of
@@ -141,7 +132,7 @@ def process_business(df: DataFrame, flag_keys: dict[str, list[str]] | None = Non
     if not with_flags:
         flag_keys = {}
     elif flag_keys is None:
-        flag_keys = discover_flag_keys(df, max_keys)
+        flag_keys = discover_flag_keys(df)
     renamed = rename_fields(df, {k: v for k, v in BUSINESS_RENAMES.items() if k in df.columns})
     attrs = F.col("attributes")
     dict_attrs = _dict_attributes(df)

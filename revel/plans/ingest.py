@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revel.sources.json_lines import coerce_fields, parse_lines, validate_lines, with_entity
+from revel.sources.json_lines import coerce_fields, lenient_schema, parse_lines, validate_lines, with_entity
 from revel.tables import BUSINESS_SCHEMA, REVIEW_SCHEMA, USER_SCHEMA
 
 # Optional fields that later exports add.
@@ -18,13 +18,6 @@ INGEST_SCHEMAS = {
 }
 
 
-def _text_fields(schema: T.StructType) -> T.StructType:
-    """Scalars read as JSON text (so a mistyped value is null, not an error);
-    nested fields keep their declared type."""
-    return T.StructType([f if isinstance(f.dataType, T.StructType)
-                         else T.StructField(f.name, T.StringType()) for f in schema.fields])
-
-
 def ingest_entity(lines: DataFrame, entity: str, schema: T.StructType | None = None,
                   keep: tuple[str, ...] = ("line_id",)) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined lines) for the export lines of one entity.
@@ -32,12 +25,13 @@ def ingest_entity(lines: DataFrame, entity: str, schema: T.StructType | None = N
     ``lines`` has ``file_name``, ``line_no``, ``body`` and the ``keep``
     columns.  Blank lines are skipped; lines that are not one strict JSON
     object go to the quarantine with their file, line number, body and a
-    reason.  Scalars that do not convert to their type become null.
+    reason.  Values that do not fit their field's type become null, nested
+    fields included, so every other line gives a row.
     """
     schema = schema or INGEST_SCHEMAS[entity]
     mine = with_entity(lines).filter(F.col("entity") == entity).drop("entity")
     quarantine = validate_lines(mine).select(*keep, "file_name", "line_no", "body", "reason")
-    parsed = parse_lines(mine, _text_fields(schema), keep=list(keep))
+    parsed = parse_lines(mine, lenient_schema(schema), keep=list(keep))
     return coerce_fields(parsed, schema), quarantine
 
 

@@ -261,7 +261,7 @@ def attribute_flag_ratings(businesses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_businesses"), F.avg("stars").alias("mean_stars")))
 
 
-_HOURS_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
+_HOURS_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def businesses_open_at(businesses: DataFrame, day: str = "Saturday",
@@ -334,8 +334,10 @@ def state_star_histogram(reviews: DataFrame, businesses: DataFrame) -> DataFrame
     """Valid review ratings per state (the reviewed business's), with shares."""
     r1 = first_reviews(reviews).filter(valid_stars("stars")).select("business_id", "stars")
     b1 = first_businesses(businesses).select("business_id", "state")
-    counts = (r1.join(b1, "business_id").groupBy("state", "stars")
-              .agg(F.count(F.lit(1)).alias("n_reviews")))
+    # At most five rows per business reach the join, however many reviews it has.
+    rated = r1.groupBy("business_id", "stars").agg(F.count(F.lit(1)).alias("n"))
+    counts = (rated.join(b1, "business_id").groupBy("state", "stars")
+              .agg(F.sum("n").alias("n_reviews")))
     in_state = Window.partitionBy("state")
     return counts.withColumn("share", F.col("n_reviews") / F.sum("n_reviews").over(in_state))
 

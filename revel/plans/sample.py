@@ -51,25 +51,23 @@ def referential_sample(reviews: DataFrame, users: DataFrame, businesses: DataFra
 
     Reviews with unknown or null keys stay in the sample; unknown keys give
     no dimension row.  The head is checkpointed (it is used by every
-    output); the sampled keys are at most ``n``, so the key lists are
-    broadcast into the semi joins; each dimension is scanned once.
+    output); each dimension is scanned once.
     """
     checkpoint_root(reviews.sparkSession)
     # At most n rows, used five times: computed once, lineage cut.
     head = head_in_source_order(reviews, n).checkpoint()
-    user_keys = F.broadcast(head.select("user_id").filter(F.col("user_id").isNotNull()))
-    business_keys = F.broadcast(head.select("business_id")
-                                .filter(F.col("business_id").isNotNull()))
+    user_keys = head.select("user_id").filter(F.col("user_id").isNotNull())
+    business_keys = head.select("business_id").filter(F.col("business_id").isNotNull())
     return ReferentialSample(
         reviews=head,
         users=lookup_first_match(users, user_keys, "user_id"),
         businesses=lookup_first_match(businesses, business_keys, "business_id"))
 
 
-def with_export_position(rows: DataFrame, file_col: str = "file_name",
+def with_export_position(rows: DataFrame, file_col: str = "file_path",
                          line_col: str = "line_no") -> DataFrame:
     """Replace ``line_col`` with the record's position across all files of
-    an export: files in name order, lines in file order.  Only the small
+    an export: files in path order, lines in file order.  Only the small
     table of files is ordered as a whole."""
     files = rows.groupBy(file_col).agg(F.max(line_col).alias("_lines"))
     before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -77,7 +75,7 @@ def with_export_position(rows: DataFrame, file_col: str = "file_name",
                            F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_off"))
     return (rows.join(offsets, file_col)
             .withColumn(line_col, F.col("_off") + F.col(line_col))
-            .drop("_off", file_col))
+            .drop("_off", "file_name", file_col))
 
 
 def read_entity_exports(spark: SparkSession, reviews: str, users: str, businesses: str

@@ -20,7 +20,7 @@ _USER_SIDE = ["user_id", "user_name", "review_count_of_user", "cool"]
 
 
 def review_wide_table(reviews: DataFrame, users: DataFrame, businesses: DataFrame,
-                      hot_fraction: float = 0.01, rows_per_task: int = 1_000_000) -> DataFrame:
+                      hot_fraction: float = 0.002, rows_per_task: int = 1_000_000) -> DataFrame:
     """Inner-join processed reviews to processed businesses and users.
 
     Null or unknown keys drop out; repeated dimension keys multiply rows.

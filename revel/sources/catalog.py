@@ -8,6 +8,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options under which comma-delimited text round-trips commas, quotes,
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 DELIMITED_OPTIONS = {
     "sep": ",",
     "header": "false",
+    # Otherwise the reader guesses it from the data, and a value may hold "\r".
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
@@ -44,9 +47,9 @@ def register_parquet_table(spark: SparkSession, db: str, path: str,
                            table: str | None = None) -> str:
     """Expose the Parquet folder as ``db.table`` without copying data.
 
-    Registering again only refreshes the table (its files may have been
-    replaced), so it neither fails nor duplicates rows.  Returns the
-    qualified name.
+    Registering again refreshes the table (its files may have been replaced)
+    and adds columns that the files have gained; it neither fails nor
+    duplicates rows.  Returns the qualified name.
     """
     name = f"{db}.{table or table_name_for_folder(path)}"
     if not spark.catalog.tableExists(name):
@@ -54,7 +57,7 @@ def register_parquet_table(spark: SparkSession, db: str, path: str,
         return name
     if _location(spark, name).rstrip("/") != _qualified(spark, path).rstrip("/"):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(name)
+    rescan_table_schema(spark, name, path, [path])
     return name
 
 
@@ -102,6 +105,14 @@ def read_table(spark: SparkSession, name: str, database: str | None = None,
     return df.alias(alias) if alias else df
 
 
+def _without_null_marker(df: DataFrame) -> DataFrame:
+    """Fail the write where a text is the marker that stands for null."""
+    marker = DELIMITED_OPTIONS["nullValue"]
+    error = F.raise_error(F.lit(f"the text {marker} cannot be told from null in a delimited table"))
+    return df.select(*[F.when(F.col(f"`{f.name}`") == marker, error).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
 def create_delimited_table_if_absent(spark: SparkSession, table: str, df: DataFrame,
                                      root: str, replace: bool = False) -> bool:
     """Store ``df`` as a comma-delimited text table unless ``table`` exists.
@@ -115,6 +126,7 @@ def create_delimited_table_if_absent(spark: SparkSession, table: str, df: DataFr
     exists = spark.catalog.tableExists(table)
     if exists and not replace:
         return False
+    df = _without_null_marker(df)
     location = f"{root.rstrip('/')}/{table.split('.')[-1]}-{uuid.uuid4().hex[:12]}"
     if exists:
         df.write.format("csv").options(**DELIMITED_OPTIONS).save(location)

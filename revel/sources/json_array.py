@@ -52,8 +52,10 @@ def write_json_array(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def read_json_array(spark: SparkSession, path, schema: T.StructType | None = None) -> DataFrame:
-    """One row per element of the top-level arrays in the documents under ``path``."""
-    reader = spark.read.option("multiLine", "true").option("recursiveFileLookup", "true")
+    """One row per element of the top-level arrays in the documents under ``path``.
+    A broken document, or a value that does not fit ``schema``, is an error."""
+    reader = (spark.read.option("multiLine", "true").option("recursiveFileLookup", "true")
+              .option("mode", "FAILFAST"))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -69,7 +71,7 @@ def read_json_coerced(spark: SparkSession, path, schema: T.StructType,
     stay strings and whole-valued numbers keep their type.
     """
     reader = spark.read.schema(schema).option("multiLine", str(multi_line).lower())
-    df = reader.option("recursiveFileLookup", "true").json(path)
+    df = reader.option("recursiveFileLookup", "true").option("mode", "FAILFAST").json(path)
     cols = []
     for c in df.columns:
         cast = casts.get(c)

@@ -57,7 +57,7 @@ def test_rescan_adds_and_reports(spark):
 
 def test_delimited_round_trip_and_if_absent(spark):
     # Made-up names with every character that delimited text can mangle.
-    values = [("a", "plain", 1.5), ("b", 'with "quotes", commas', -0.1),
+    values = [("0", "a lone\rreturn", 0.5), ("a", "plain", 1.5), ("b", 'with "quotes", commas', -0.1),
               ("c", "line\nbreak\r\nand\ttab", 33.123456789012), ("d", "  padded  ", None),
               ("e", "", 0.0), ("f", None, 1e-7), ("g", "\\N literal", 2.0)]
     df = spark.createDataFrame(values, "k string, name string, x double")
@@ -68,7 +68,6 @@ def test_delimited_round_trip_and_if_absent(spark):
     assert not create_delimited_table_if_absent(spark, name, df.limit(1), root)
     back = {r.k: (r.name, r.x) for r in spark.table(name).collect()}
     expected = {k: (n, x) for k, n, x in values}
-    expected["g"] = back["g"]
     assert back == expected
 
 
