@@ -47,25 +47,30 @@ def _directory(path: Column) -> Column:
 
 
 def match_notices(statements: DataFrame, notices: Mapping[str, list[str]], least: float) -> DataFrame:
-    """The best licence of each distinct ``statement``: (statement, licence,
-    score), where the cosine is ``least`` or more.  Weights follow from how
+    """The best licence of each distinct ``statement``: (key, licence, score),
+    with the statement's hash as ``key``, where the cosine is ``least`` or more.  Weights follow from how
     many distinct statements and notices hold a term."""
     spark = statements.sparkSession
     known = spark.createDataFrame([(name, text) for name, texts in notices.items() for text in texts],
                                   "licence string, notice string")
-    texts = statements.select("statement").distinct().unionByName(known.select(F.col("notice").alias("statement")).distinct())
+    key = F.xxhash64("statement")
+    texts = (statements.select("statement").unionByName(known.select(F.col("notice").alias("statement")))
+             .select(key.alias("key"), "statement").dropDuplicates(["key"]))
     n = F.lit(float(texts.count()))
-    terms = (texts.distinct().select("statement", F.explode(_terms(F.col("statement"))).alias("term"))
-             .groupBy("statement", "term").agg(F.count("*").alias("tf")))
+    # From here on a statement is its key: it can be as long as a whole file.
+    terms = (texts.select("key", F.explode(_terms(F.col("statement"))).alias("term"))
+             .groupBy("key", "term").agg(F.count("*").alias("tf")))
     weights = (terms.join(terms.groupBy("term").agg(F.count("*").alias("df")), "term")
-               .select("statement", "term", (F.log1p("tf") * F.log1p(n / F.col("df"))).alias("w")))
-    unit = (weights.join(weights.groupBy("statement").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm")), "statement")
-            .select("statement", "term", (F.col("w") / F.col("norm")).alias("w")))
-    templates = unit.join(F.broadcast(known), unit.statement == known.notice).select("licence", "notice", "term", F.col("w").alias("v"))
-    return (unit.join(templates, "term").groupBy("statement", "licence", "notice")
+               .select("key", "term", (F.log1p("tf") * F.log1p(n / F.col("df"))).alias("w")))
+    unit = (weights.join(weights.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm")), "key")
+            .select("key", "term", (F.col("w") / F.col("norm")).alias("w")))
+    notice = known.select("licence", F.xxhash64("notice").alias("notice"))
+    templates = (unit.join(F.broadcast(notice), F.col("key") == F.col("notice"))
+                 .select("licence", "notice", "term", F.col("w").alias("v")))
+    return (unit.join(templates, "term").groupBy("key", "licence", "notice")
             .agg(F.sum(F.col("w") * F.col("v")).alias("score"))
-            .groupBy("statement").agg(F.max(F.struct("score", "licence")).alias("best"))
-            .select("statement", "best.licence", "best.score").filter(F.col("score") >= least))
+            .groupBy("key").agg(F.max(F.struct("score", "licence")).alias("best"))
+            .select("key", "best.licence", "best.score").filter(F.col("score") >= least))
 
 
 def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "text",
@@ -88,7 +93,7 @@ def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
     stated = stored(texts.filter(F.col("text").rlike(MENTIONS)).select("path", F.explode(units).alias("statement")).distinct(),
                     f"{folder}/statements")
     matches = match_notices(stated, notices, least)
-    own = stored(stated.join(matches, "statement").groupBy("path")
+    own = stored(stated.select("path", F.xxhash64("statement").alias("key")).join(matches, "key").groupBy("path")
                  .agg(F.max(F.struct("score", "licence")).alias("own")).select("path", "own.*"), f"{folder}/own")
 
     given = (own.filter(is_licence).groupBy(_directory(F.col("path")).alias("above"))
