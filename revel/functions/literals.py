@@ -21,6 +21,9 @@ _KEY = r"""u?(?:'[^'\\\r\n]*'|"[^"\\\r\n]*")"""
 _PAIR = _KEY + r"\s*:\s*(?:True|False|None)"
 # Whole-cell grammar of a flat dict literal.
 DICT_LITERAL_PATTERN = r"^\s*\{\s*(?:" + _PAIR + r"(?:\s*,\s*" + _PAIR + r")*+\s*,?\s*)?\}\s*$"
+# The same grammar for engines whose patterns never backtrack and so have no
+# possessive repetition, such as DuckDB's.
+DICT_LITERAL_SQL_PATTERN = DICT_LITERAL_PATTERN.replace("*+", "*")
 # One key/value pair: group 2 is the key without its quotes, group 3 the value word.
 PAIR_PATTERN = r"""u?(['"])((?:(?!\1)[^\\\r\n])*+)\1\s*:\s*(True|False|None)"""
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revel import tables
-from revel.functions.literals import DICT_LITERAL_PATTERN
+from revel.functions.literals import DICT_LITERAL_SQL_PATTERN
 from revel.functions.nested import flatten_structs, struct_entries
 from revel.functions.sentiment import Model, lexicon_model, review_sentiment
 from revel.functions.text import entity_from_file_name
@@ -547,7 +547,7 @@ WHERE open_minute = close_minute
    OR (close_minute < open_minute AND (1260 >= open_minute OR 1260 < close_minute))
 """
 
-_DICT = _quoted(DICT_LITERAL_PATTERN)
+_DICT = _quoted(DICT_LITERAL_SQL_PATTERN)
 ATTRIBUTE_LITERAL_ERRORS_SQL = "SELECT line_no, business_id, attribute, value FROM (" + \
     " UNION ALL ".join(
         f"SELECT line_no, business_id, '{a}' AS attribute, attributes.{a} AS value "
