@@ -107,16 +107,36 @@ def discover_flag_keys(df: DataFrame) -> dict[str, list[str]]:
 
 def _flag_names(attribute: str, flags: list[str]) -> list[tuple[str, str]]:
     """Column names for flags, made unique when two flags differ only in case."""
-    seen: dict[str, int] = {}
+    taken: set[str] = set()
     out = []
     for f in flags:
-        name = f"attributes_{attribute.lower()}_{f}"
-        n = seen.get(name.lower(), 0)
-        seen[name.lower()] = n + 1
-        out.append((f, name if n == 0 else f"{name}_{n + 1}"))
+        exact = name = flag_column(attribute, f)
+        n = 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{exact}_{n}"
+        taken.add(name.lower())
+        out.append((f, name))
     return out
 
 
+def flag_column(attribute: str, flag: str) -> str:
+    return f"attributes_{attribute.lower()}_{flag}"
+
+
+def stored_flags(processed: DataFrame, flag_keys: dict[str, list[str]],
+                 keep: Iterable[str] = ("line_no",)) -> DataFrame:
+    """``(flag_column, value)`` for every row and flag column of a processed
+    business table.  Flags that differ only in case are told apart here,
+    although their stored columns need a number at the end."""
+    keep = list(keep)
+    flags = [F.struct(F.lit(flag_column(a, flag)).alias("flag_column"),
+                      F.col("`" + name.replace("`", "``") + "`").alias("value"))
+             for a, keys in flag_keys.items() for flag, name in _flag_names(a, keys)]
+    entries = F.array(*flags).cast("array<struct<flag_column:string,value:boolean>>")
+    return processed.select(*keep, F.inline(entries))
+
+
 def process_business(df: DataFrame, flag_keys: dict[str, list[str]] | None = None,
                      with_flags: bool = True) -> DataFrame:
     """Flat, typed business table.

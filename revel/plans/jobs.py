@@ -26,10 +26,10 @@ from revel.operators.keys import (distinct_keys as distinct_key_values,
 from revel.operators.merge import merge_latest
 from revel.operators.sampling import head_in_source_order as head, stratified_sample
 from revel.operators import sketches
-from revel.plans import audits, profiles, reports
+from revel.plans import audits, exports, history, profiles, reports
 from revel.plans.business import (BUSINESS_COLUMNS, attribute_entries, attribute_key_counts,
-                                  attribute_literal_errors as literal_errors, process_business
-                                  as business_table)
+                                  attribute_literal_errors as literal_errors, discover_flag_keys,
+                                  process_business as business_table, stored_flags)
 from revel.plans.ingest import store_ingest
 from revel.plans.pipeline import end_to_end as run_flow
 from revel.plans.review import SENTIMENT_COL, process_review as review_table
@@ -60,12 +60,32 @@ def _labelled(spark: SparkSession, base_dir: str, model_factory: ModelFactory) -
 
 # ---- entity jobs and the wide table -------------------------------------
 
-def process_business(spark: SparkSession, base_dir: str) -> DataFrame:
+def _new_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """``<output>/<name>``, or a fresh folder where no output is given."""
+    return f"{output.rstrip('/')}/{name}" if output else scratch_path(spark, name)
+
+
+def process_business(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Write the flat business table, flag columns included, as Parquet and
-    return its named columns."""
+    return its named columns.
+
+    Attribute values that are neither sentinels nor valid literals are written
+    beside it, to ``attribute-errors``.  Both folders must be new.
+    """
+    b = tables.businesses(spark, base_dir)
+    root = output.rstrip("/") if output else scratch_path(spark, "businesses")
+    business_table(b).write.parquet(f"{root}/business-processed")
+    literal_errors(b).write.parquet(f"{root}/attribute-errors")
+    return spark.read.parquet(f"{root}/business-processed").select(*BUSINESS_COLUMNS)
+
+
+def process_business_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the flat business table and return its flag columns as rows."""
+    b = tables.businesses(spark, base_dir)
+    flags = discover_flag_keys(b)
     path = scratch_path(spark, "business-processed")
-    write_parquet_replace(business_table(tables.businesses(spark, base_dir)), path)
-    return spark.read.parquet(path).select(*BUSINESS_COLUMNS)
+    business_table(b, flags).write.parquet(path)
+    return stored_flags(spark.read.parquet(path), flags)
 
 
 def process_user(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,6 +132,21 @@ def end_to_end_sample(spark: SparkSession, base_dir: str, n: int = 1000,
     return spark.table(result.wide_table)
 
 
+def exports_to_wide_table(spark: SparkSession, base_dir: str, output: str | None = None,
+                          database: str | None = None, table: str = "review_wide",
+                          model_factory: ModelFactory = lexicon_model) -> DataFrame:
+    """Raw export lines to the stored wide table, malformed lines set aside.
+
+    A rerun with the same ``output``, ``database`` and ``table`` replaces what the
+    tables show.  Without them the run gets a folder and a database of its own.
+    """
+    root = output or scratch_path(spark, "exports")
+    result = exports.exports_to_wide_table(
+        spark, tables.raw_lines(spark, base_dir), root,
+        database or f"review_{root.rsplit('-', 1)[-1]}", table, model_factory)
+    return spark.table(result.wide_table)
+
+
 # ---- reports --------------------------------------------------------------
 
 def business_review_summary(spark: SparkSession, base_dir: str,
@@ -303,6 +338,17 @@ def upsert_business_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_structs(spark.table(name), presence_flags=True)
 
 
+def business_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every version of each business with all its columns; return what
+    changed, when, and the rating, review count and opening state."""
+    path = scratch_path(spark, "business-versions")
+    history.change_history(tables.businesses(spark, base_dir), "business_id", "line_no") \
+        .write.parquet(path)
+    return spark.read.parquet(path).select(
+        "business_id", "version", "first_line_no", "last_line_no", "n_records", "changed_columns",
+        "is_current", "name", "stars", "review_count", "is_open")
+
+
 # ---- nested data and attributes -------------------------------------------
 
 def struct_entries_of_hours(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,9 +357,13 @@ def struct_entries_of_hours(spark: SparkSession, base_dir: str) -> DataFrame:
                           "day", "value")
 
 
-def parse_literal_maps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed (attribute, flag, value) rows of the five dict-valued attributes."""
-    return attribute_entries(tables.businesses(spark, base_dir), ["line_no"])
+def parse_literal_maps(spark: SparkSession, base_dir: str, output: str | None = None
+                       ) -> DataFrame:
+    """Parsed (attribute, flag, value) rows of the five dict-valued attributes;
+    values outside the grammar are written to the new folder ``attribute-errors``."""
+    b = tables.businesses(spark, base_dir)
+    literal_errors(b).write.parquet(_new_folder(spark, output, "attribute-errors"))
+    return attribute_entries(b, ["line_no"])
 
 
 def attribute_key_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,6 +433,11 @@ def validate_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def export_schema_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and JSON types that the export lines of each entity hold."""
+    return exports.export_schema_profile(tables.raw_lines(spark, base_dir))
+
+
 def ingest_raw_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load review, user and business export lines into typed tables, with
     malformed lines quarantined per entity; return the review table."""

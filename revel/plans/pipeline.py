@@ -48,13 +48,15 @@ def end_to_end(spark: SparkSession, reviews: DataFrame, users: DataFrame,
                wide_table: str = "review_wide",
                model_factory: Callable[[], Model] = lexicon_model,
                on_stage: Callable[[str], None] | None = None,
-               sample: int | None = None) -> FlowResult:
+               sample: int | None = None, replace: bool = False) -> FlowResult:
     """Run the whole flow under ``root``; return the stored table's name.
 
     ``on_stage`` is called after each stage with its name, so a caller can
     log progress or stop the flow.  With ``sample`` the flow runs on the
     referential sample of that many reviews (``revel.plans.sample``): the
     first reviews in file order and the users and businesses they name.
+    ``replace`` points an existing wide table at the new result instead of
+    keeping it.
     """
     def done(stage: str) -> None:
         if on_stage is not None:
@@ -79,6 +81,6 @@ def end_to_end(spark: SparkSession, reviews: DataFrame, users: DataFrame,
     wide = review_wide_table(spark.table(tables["review"]), spark.table(tables["user"]),
                              spark.table(tables["business"]))
     name = f"{database}.{wide_table}"
-    created = create_delimited_table_if_absent(spark, name, wide, f"{root}/tables")
+    created = create_delimited_table_if_absent(spark, name, wide, f"{root}/tables", replace)
     done("store")
     return FlowResult(wide_table=name, tables=tables, created=created)
