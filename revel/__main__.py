@@ -3,10 +3,12 @@
     python -m revel list
     python -m revel <job> <export-folder> [--out <folder>] [--show N]
                                           [--model package.module:factory] [--explain]
+                                          [--store-in <folder>] [--database D] [--table T]
 
 ``--out`` writes the result as Parquet to a folder that must not exist
 yet; without it the first ``--show`` rows are printed.  ``--explain`` prints
-the formatted physical plan instead of running the final query.
+the formatted physical plan instead of running the final query.  Jobs that
+store tables take their place and names from the last three options.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master")
     parser.add_argument("--model", help="classifier factory as package.module:name")
     parser.add_argument("--explain", action="store_true")
+    parser.add_argument("--store-in", dest="output")
+    parser.add_argument("--database")
+    parser.add_argument("--table")
     args = parser.parse_args(argv)
     available = _jobs()
     if args.job == "list":
@@ -51,6 +56,11 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"{args.job} does not label text")
         module, _, attr = args.model.partition(":")
         kwargs["model_factory"] = getattr(importlib.import_module(module), attr)
+    for name in ("output", "database", "table"):
+        if getattr(args, name):
+            if name not in inspect.signature(job).parameters:
+                parser.error(f"{args.job} takes no {name}")
+            kwargs[name] = getattr(args, name)
     df = job(spark, args.exports, **kwargs)
     if args.explain:
         df.explain("formatted")
