@@ -41,6 +41,14 @@ def ingest_raw_exports(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)
     return {e: ingest_entity(lines, e, keep=keep) for e in INGEST_SCHEMAS}
 
 
+def store_typed(lines: DataFrame, root: str, keep: tuple[str, ...] = ("line_id",)) -> dict[str, str]:
+    """Write the valid lines of every entity, typed, to the new folder
+    ``<root>/<entity>``; returns the folders."""
+    folders = {}
+    for entity in INGEST_SCHEMAS:
+        folders[entity] = f"{root.rstrip('/')}/{entity}"
+        ingest_entity(lines, entity, keep=keep)[0].write.parquet(folders[entity])
+    return folders
 
 
 def store_ingest(lines: DataFrame, root: str, keep: tuple[str, ...] = ("line_id",)
@@ -48,15 +56,11 @@ def store_ingest(lines: DataFrame, root: str, keep: tuple[str, ...] = ("line_id"
     """Ingest every entity and write ``<root>/<entity>`` (typed rows) for
     each, and one ``<root>/quarantine`` holding the malformed lines of all
     entities (with ``entity``, file name, line number, body and reason).
-    Returns the folder of each table."""
+    Returns the folder of each table; none may exist before."""
     root = root.rstrip("/")
-    folders = {}
-    for entity in INGEST_SCHEMAS:
-        typed, _ = ingest_entity(lines, entity, keep=keep)
-        folders[entity] = f"{root}/{entity}"
-        typed.write.mode("overwrite").parquet(folders[entity])
+    folders = store_typed(lines, root, keep)
     tagged = with_entity(lines).filter(F.col("entity").isin(*INGEST_SCHEMAS))
     folders["quarantine"] = f"{root}/quarantine"
     (validate_lines(tagged).select(*keep, "entity", "file_name", "line_no", "body", "reason")
-     .write.mode("overwrite").parquet(folders["quarantine"]))
+     .write.parquet(folders["quarantine"]))
     return folders

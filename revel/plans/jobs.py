@@ -30,7 +30,7 @@ from revel.plans import audits, exports, history, profiles, reports
 from revel.plans.business import (BUSINESS_COLUMNS, attribute_entries, attribute_key_counts,
                                   attribute_literal_errors as literal_errors, discover_flag_keys,
                                   process_business as business_table, stored_flags)
-from revel.plans.ingest import store_ingest
+from revel.plans.ingest import store_ingest, store_typed
 from revel.plans.pipeline import end_to_end as run_flow
 from revel.plans.review import SENTIMENT_COL, process_review as review_table
 from revel.plans.sample import referential_sample as sample_of
@@ -423,14 +423,17 @@ def source_entity_name(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("file_name", entity_from_file_name("file_name").alias("entity"), "n_lines"))
 
 
-def validate_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the export lines that are not one strict JSON object to a
-    quarantine table and return it."""
+def validate_json_lines(spark: SparkSession, base_dir: str, output: str | None = None
+                        ) -> DataFrame:
+    """Write the export lines that are not one strict JSON object to
+    ``quarantine`` and return them; load the valid lines into a typed table per
+    entity beside it."""
     raw = tables.raw_lines(spark, base_dir)
-    path = scratch_path(spark, "line-quarantine")
+    root = output.rstrip("/") if output else scratch_path(spark, "checked-lines")
     validate_lines(raw).select("line_id", "file_name", "line_no", "body", "reason") \
-        .write.parquet(path)
-    return spark.read.parquet(path)
+        .write.parquet(f"{root}/quarantine")
+    store_typed(raw, f"{root}/valid")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def export_schema_profile(spark: SparkSession, base_dir: str) -> DataFrame:

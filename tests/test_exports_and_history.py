@@ -57,6 +57,15 @@ def test_exports_to_wide_table_and_rerun(spark):
     assert [r.body for r in bad.select("body").distinct().collect()] == ['{"review_id": "cut']
 
 
+def test_checked_lines_are_all_kept(spark, odd):
+    out = scratch_path(spark, "checked")
+    bad = jobs.validate_json_lines(spark, odd, output=out)
+    kept = [spark.read.parquet(f"{out}/valid/{e}").select("line_id") for e in ("review", "user", "business")]
+    loaded = kept[0].union(kept[1]).union(kept[2]).union(bad.select("line_id"))
+    filled = tables.raw_lines(spark, odd).filter("body RLIKE '[^\\\\s\\uFEFF]'").select("line_id")
+    assert sorted(r[0] for r in loaded.collect()) == sorted(r[0] for r in filled.collect())
+
+
 def test_stored_flags_keep_case_and_all_null_flags(spark):
     schema = tables.with_line_no(tables.BUSINESS_SCHEMA)
     names = tables.ATTRIBUTES_TYPE.fieldNames()
