@@ -8,33 +8,25 @@ takes the licence of the nearest directory above it that has a licence file.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revel.llm.batches import broadcast_if_small, stored
+from revel.llm.licence_notices import NOTICES, RESERVED, RULES, UNVERSIONED
 from revel.session import scratch_path
 
-#: The wording by which each licence is usually named or granted in a file's
-#: header, and the opening of its licence file, by SPDX identifier.
-NOTICES: Mapping[str, list[str]] = {
-    "MIT": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0; you may not use this file except in "
-                   "compliance with the License.", "Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation, either version 3"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met", "Licensed under the BSD 3-Clause License."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International License"],
-}
-MENTIONS = r"(?i)licen[sc]e|permission is hereby|redistribution and use"
-SENTENCE_END = r"\r?\n|(?<=[.!?])[ \t]+(?=\p{Lu})"
+MENTIONS = (r"(?i)licen[sc]e|permission\s+(?:is\s+(?:hereby\s+)?granted|to\s+use)|redistribution\s+and\s+use|rights\s+(?:are\s+)?reserved|"
+            r"public\s+domain|creative\s?commons|\bcc[ -]by\b|\bcc0\b|\b[al]?gpl")
+#: Signs that start or end a line of a comment.
+COMMENT_SIGNS = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|;+|--+|%+|<!--|dnl\b|rem\b)?[ \t]*|[ \t]*(?:\*+/|-->)?[ \t]*\r?$"
+#: Licences that are quoted in full, from the grant to the end of the disclaimer.
+WHOLE_TEXT = (r"(?is)(?:redistribution\s+and\s+use\s+in\s+source|permission\s+is\s+hereby\s+granted|permission\s+to\s+use,\s+copy)"
+              r".*?(?:such\s+damages?|dealings\s+in\s+the\s+software|performance\s+of\s+this\s+software)")
+RESERVATION = r"(?i)all\s+rights\s+(?:are\s+)?reserved"
+SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
 LICENCE_FILE = r"(?i)^(?:un)?(?:licen[sc]e|copying)(?:[.-].*)?$"
 
 
@@ -46,19 +38,61 @@ def _directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
+def _statements(text: Column) -> Column:
+    """What a text says of licences: licences quoted in full; and of the rest
+    each block, sentence and line that mentions one.  A sentence may run over
+    several lines of a comment, and a line may be a statement without a stop."""
+    plain = F.regexp_replace(text, COMMENT_SIGNS, "")
+    rest = F.regexp_replace(plain, WHOLE_TEXT, "\n\n")
+    blocks = F.filter(F.split(rest, r"\n\s*\n"), lambda block: block.rlike(MENTIONS))
+    sentences = F.flatten(F.transform(blocks, lambda block: F.split(block, SENTENCE_END)))
+    lines = F.flatten(F.transform(sentences, lambda sentence: F.split(sentence, r"\n")))
+    parts = F.filter(F.concat(blocks, sentences, lines), lambda part: part.rlike(MENTIONS))
+    return F.array_distinct(F.concat(F.regexp_extract_all(plain, F.lit(WHOLE_TEXT), 0), parts,
+                                     F.regexp_extract_all(plain, F.lit(RESERVATION), 0)))
+
+
+def _rank(licence: Column) -> Column:
+    """Reserved rights yield to any licence, as most notices of one hold those
+    words too; a licence without a version yields to one with it."""
+    return F.when(licence == RESERVED, 0).when(licence.startswith(UNVERSIONED), 1).otherwise(2)
+
+
+def _best() -> Column:
+    return F.max(F.struct(_rank(F.col("licence")).alias("rank"), "score", "licence"))
+
+
 def match_notices(statements: DataFrame, notices: Mapping[str, list[str]], least: float) -> DataFrame:
     """The best licence of each distinct ``statement``: (key, licence, score),
-    with the statement's hash as ``key``, where the cosine is ``least`` or more.  Weights follow from how
-    many distinct statements and notices hold a term."""
+    with the statement's hash as ``key``, where the cosine is ``least`` or more
+    and no version or clause differs.  Weights follow from how many notices and
+    distinct statements that can be one of the licences hold a term."""
     spark = statements.sparkSession
     known = spark.createDataFrame([(name, text) for name, texts in notices.items() for text in texts],
                                   "licence string, notice string")
     key = F.xxhash64("statement")
-    texts = (statements.select("statement").unionByName(known.select(F.col("notice").alias("statement")))
-             .select(key.alias("key"), "statement").dropDuplicates(["key"]))
+    words = F.array_join(_terms(F.col("statement")), " ")
+
+    # Licences share patterns, so each is looked for once.
+    rules = {name: RULES.get(name, ([], [])) for name in notices}
+    patterns = sorted({pattern for rule in rules.values() for part in rule for pattern in part})
+    found = {pattern: F.col("found")[at] for at, pattern in enumerate(patterns)}
+
+    def fits(name: str) -> Column:
+        needed, barred = rules[name]
+        return reduce(and_, [*[found[p] for p in needed], *[~found[p] for p in barred]], F.lit(True))
+
+    folder = scratch_path(spark, "licence-statements")
+    marked = stored(statements.select(key.alias("key"), "statement").dropDuplicates(["key"]).select("key", words.alias("words"))
+                    .withColumn("found", F.array(*[F.col("words").rlike(p) for p in patterns], F.lit(True))), folder)
+    possible = (marked.withColumn("licences", F.array_compact(F.array(*[F.when(fits(name), F.lit(name)) for name in notices])))
+                .filter(F.size("licences") > 0).select("key", "words", "licences"))
+    texts = (possible.select("key", "words")
+             .unionByName(known.select(F.xxhash64("notice").alias("key"), F.array_join(_terms(F.col("notice")), " ").alias("words")))
+             .dropDuplicates(["key"]))
     n = F.lit(float(texts.count()))
     # From here on a statement is its key: it can be as long as a whole file.
-    terms = (texts.select("key", F.explode(_terms(F.col("statement"))).alias("term"))
+    terms = (texts.select("key", F.explode(F.split("words", " ")).alias("term"))
              .groupBy("key", "term").agg(F.count("*").alias("tf")))
     weights = (terms.join(terms.groupBy("term").agg(F.count("*").alias("df")), "term")
                .select("key", "term", (F.log1p("tf") * F.log1p(n / F.col("df"))).alias("w")))
@@ -67,18 +101,21 @@ def match_notices(statements: DataFrame, notices: Mapping[str, list[str]], least
     notice = known.select("licence", F.xxhash64("notice").alias("notice"))
     templates = (unit.join(F.broadcast(notice), F.col("key") == F.col("notice"))
                  .select("licence", "notice", "term", F.col("w").alias("v")))
-    return (unit.join(templates, "term").groupBy("key", "licence", "notice")
-            .agg(F.sum(F.col("w") * F.col("v")).alias("score"))
-            .groupBy("key").agg(F.max(F.struct("score", "licence")).alias("best"))
-            .select("key", "best.licence", "best.score").filter(F.col("score") >= least))
+    return (unit.join(possible.select("key", F.explode("licences").alias("licence")), "key")
+            .join(templates, ["licence", "term"]).groupBy("key", "licence", "notice")
+            .agg(F.sum(F.col("w") * F.col("v")).alias("score")).filter(F.col("score") >= least)
+            .groupBy("key").agg(_best().alias("best"))
+            .select("key", "best.licence", "best.score"))
 
 
 def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "text",
                   notices: Mapping[str, list[str]] = NOTICES, least: float = 0.6) -> DataFrame:
     """Find the licence of every file; one row per row of ``files``.
 
-    Every sentence of every file is looked at, and licence files (``LICENSE``,
-    ``COPYING`` and the like) also as a whole.  Returns the path, ``licence``,
+    Every block, sentence and line of every file is looked at, and licence
+    files (``LICENSE``, ``COPYING`` and the like) also as a whole.  A licence
+    counts before one whose version is left open, and both before reserved
+    rights.  Returns the path, ``licence`` (an SPDX identifier),
     ``score`` of the file's best statement, and ``inherited_from``: the
     directory whose licence file decides, null where the file speaks for
     itself.  Files without either have a null licence, as have rows with a
@@ -88,16 +125,16 @@ def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
     texts = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     is_licence = F.coalesce(name.rlike(LICENCE_FILE), F.lit(False))
-    lines = F.filter(F.split("text", SENTENCE_END), lambda line: line.rlike(MENTIONS))
-    units = F.when(is_licence, F.concat(lines, F.array("text"))).otherwise(lines)
+    units = _statements(F.col("text"))
+    units = F.when(is_licence, F.concat(units, F.array("text"))).otherwise(units)
     stated = stored(texts.filter(F.col("text").rlike(MENTIONS)).select("path", F.explode(units).alias("statement")).distinct(),
                     f"{folder}/statements")
     matches = match_notices(stated, notices, least)
     own = stored(stated.select("path", F.xxhash64("statement").alias("key")).join(matches, "key").groupBy("path")
-                 .agg(F.max(F.struct("score", "licence")).alias("own")).select("path", "own.*"), f"{folder}/own")
+                 .agg(_best().alias("own")).select("path", "own.licence", "own.score"), f"{folder}/own")
 
     given = (own.filter(is_licence).groupBy(_directory(F.col("path")).alias("above"))
-             .agg(F.max(F.struct("score", "licence")).alias("given")))
+             .agg(_best().alias("given")))
     directories = texts.select(_directory(F.col("path")).alias("directory")).filter("directory IS NOT NULL").distinct()
     steps = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda k: F.array_join(F.slice(steps, F.lit(1), k), "/"))

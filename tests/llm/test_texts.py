@@ -231,6 +231,35 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
                    None: (None, None), "top.py": (None, None)}
 
 
+def test_licences_that_differ_by_version_or_clause(spark):
+    bsd = ("/*\n * Copyright (c) 2019 A. B. All rights reserved.\n *\n * Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that the following conditions are\n * met:\n *\n"
+           " * 1. Redistributions of source code must retain the above copyright\n * notice, this list of conditions and the following disclaimer.\n *\n"
+           " * 2. Redistributions in binary form must reproduce the above copyright\n * notice, this list of conditions and the following disclaimer in the\n"
+           " * documentation and/or other materials provided with the distribution.\n *\n{} * THIS SOFTWARE IS PROVIDED \"AS IS\" AND ANY EXPRESS OR "
+           "IMPLIED WARRANTIES,\n * INCLUDING THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A\n * PARTICULAR PURPOSE ARE DISCLAIMED. IN NO "
+           "EVENT SHALL THE COPYRIGHT HOLDER BE LIABLE\n * FOR ANY DIRECT, INDIRECT OR CONSEQUENTIAL DAMAGES, EVEN IF ADVISED OF THE\n"
+           " * POSSIBILITY OF SUCH DAMAGE.\n */\nint x;")
+    names = (" * 3. Neither the name of the copyright holder nor the names of its\n * contributors may be used to endorse or promote products derived\n"
+             " * from this software without specific prior written permission.\n *\n")
+    gnu = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as\n"
+           "# published by the Free Software Foundation; either version {} of the\n# License, or (at your option) any later version.\n#\n"
+           "# See the GNU General Public License for more details.\nx = 1")
+    texts = {
+        "BSD-2-Clause": bsd.format(""), "BSD-3-Clause": bsd.format(names), "GPL-2.0": gnu.format("", 2), "GPL-3.0": gnu.format("", 3),
+        "LGPL-2.1": gnu.format("Lesser ", "2.1"), "AGPL-3.0": gnu.format("Affero ", 3),
+        "MPL-2.0": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not "
+                   "distributed with this\n// file, You can obtain one at https://mozilla.org/MPL/2.0/.\n\nint x;",
+        "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-4.0": "some text ***\nLicensed under CC BY-NC 4.0.",
+        "CC-BY-SA-3.0": "Creative Commons Attribution-ShareAlike 3.0 Unported License", "ISC": "ISC License",
+        "Apache-2.0": "# SPDX-License-Identifier: Apache-2.0\nx", "LicenseRef-Any-GPL": "Licensed under the GNU General Public License.",
+        "LicenseRef-All-Rights-Reserved": "some text ***\nAll rights reserved."}
+    files = [("top/LICENSE", "Released under the MIT License."), *[(f"top/{name}/x", text) for name, text in texts.items()]]
+    got = {r.path: (r.licence, r.inherited_from) for r in
+           file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {"top/LICENSE": ("MIT", None)} | {f"top/{name}/x": (name, None) for name in texts}
+
+
 def test_empty_tables(spark):
     path = os.environ["TOKENIZER_DIR"]
     none = frame(spark, [(1, "x")]).limit(0)
