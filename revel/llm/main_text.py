@@ -32,12 +32,31 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
              "span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold no article text.  A header does inside an article.
 ASIDE = set("head nav footer aside form button select dialog iframe menu".split())
-#: Words in a class, id or role that mark such a part in any element.
-ASIDE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|"
-    r"consent|contentinfo|cookies?|disclaimer|footer|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|"
-    r"related|share|sidebar|social|sponsor\w*|subscribe|widget)(?:[\s_-][^\"'>]*)?(?:[\"'\s>]|$)", re.I)
+#: Words of a class, id or role that mark such a part in any element.
+ASIDE_NAMES = frozenset(
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "disclaimer footer menu modal nav navbar navigation newsletter notice popup promo share social sponsor sponsored subscribe "
+    "site-footer site-nav main-nav main-menu ad-banner ad-slot cookie-banner cookie-notice cookie-consent share-buttons".split())
+#: Those whose parts can hold articles that are not the page's own.
+OTHERS_NAMES = frozenset("comment comments comment-list related related-posts sidebar widget".split())
+OTHERS = set("aside dialog footer".split())
+NAMES = re.compile(r"(?<![^\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: What ends an open element without its end tag: the starts that do, and the
+#: elements beyond which they do not reach.
+_CELLS = "td th caption button table"
+_ENDED_BY = {
+    "p": ("address article aside blockquote center details dd dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+          "header hr li main menu nav ol p pre section summary table td th tr ul", _CELLS),
+    "li": ("li", f"ul ol menu dir {_CELLS}"), "dt": ("dt dd", f"dl {_CELLS}"), "dd": ("dt dd", f"dl {_CELLS}"),
+    "td": ("td th tr tbody tfoot thead", "table"), "th": ("td th tr tbody tfoot thead", "table"),
+    "tr": ("tr tbody tfoot thead", "table"), "thead": ("tbody tfoot", "table"), "tbody": ("tbody tfoot", "table"),
+    "option": ("option optgroup", "select"), "optgroup": ("optgroup", "select"), "head": ("body", "html")}
+ENDS: dict[str, dict[str, set[str]]] = {}
+for _name, (_starts, _limits) in _ENDED_BY.items():
+    for _start in _starts.split():
+        ENDS.setdefault(_start, {})[_name] = set(_limits.split())
+TABLE_PARTS = set("table thead tbody tfoot tr td th caption".split())
 
 BLOCK_BYTES = 1 << 20
 
@@ -46,7 +65,9 @@ def text_blocks(page: str) -> list[str]:
     """The text of each block of a page, in order, without the parts that the
     markup sets aside; white space is one space, references are decoded."""
     blocks, line, at = [], [], 0
-    aside, depth, article = "", 0, 0
+    # Open elements, each with what was set aside and the articles around it.
+    opened: list[tuple[str, str, int]] = []
+    aside, article = "", 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(line)).split())
@@ -54,6 +75,17 @@ def text_blocks(page: str) -> list[str]:
             blocks.append(text)
         line.clear()
 
+    def close(name: str, limits: set[str]) -> None:
+        """End the innermost element of this name, and all inside it."""
+        nonlocal aside, article
+        for k in range(len(opened) - 1, -1, -1):
+            if opened[k][0] == name:
+                _, aside, article = opened[k]
+                del opened[k:]
+                return
+            if opened[k][0] in limits:
+                return
+
     for found in MARKUP.finditer(page):
         if not aside and found.start() > at:
             line.append(page[at:found.start()])
@@ -61,23 +93,28 @@ def text_blocks(page: str) -> list[str]:
         name = (found[3] or "").lower()
         if not name:
             continue
-        closing = bool(found[2])
-        if name in ("article", "main"):
-            article = max(0, article + (-1 if closing else 1))
-            if not closing and aside != "dialog":
-                aside = ""
-        if aside:
-            if name == aside:
-                depth += -1 if closing else 1
-                aside = aside if depth else ""
-            continue
-        if name not in INLINE:
+        if name not in INLINE and not aside:
             end_block()
-        if not closing and name not in VOID and (
-                name in ASIDE or name == "header" and not article
-                or "=" in found[4] and name not in ("html", "body", "article", "main") and ASIDE_NAMES.search(found[4])):
+        if found[2]:
+            close(name, set() if name in TABLE_PARTS else {"td", "th", "caption"})
+            continue
+        for ended, limits in ENDS.get(name, {}).items():
+            close(ended, limits)
+        if name in VOID:
+            continue
+        opened.append((name, aside, article))
+        words = {word for parts in NAMES.findall(found[4]) for part in parts for word in part.lower().split()} if "=" in found[4] else set()
+        if name in ("article", "main"):
+            article += 1
+            if aside != "others":
+                aside = "others" if name == "article" and words & OTHERS_NAMES else ""
+        elif aside != "others":
+            if name in OTHERS or name not in ("html", "body") and words & OTHERS_NAMES:
+                aside = "others"
+            elif name in ASIDE or name == "header" and not article or name not in ("html", "body") and words & ASIDE_NAMES:
+                aside = "part"
+        if aside and not opened[-1][1]:
             end_block()
-            aside, depth = name, 1
     if not aside:
         line.append(page[at:])
     end_block()

@@ -36,6 +36,15 @@ def test_blocks_leave_out_what_is_not_article():
     assert text_blocks("") == []
 
 
+def test_parts_set_aside_end_where_their_elements_do():
+    assert text_blocks('<article><p class="notice">old<p>one<p>two</article>') == ["one", "two"]
+    assert text_blocks('<ul><li class="share">send<li>one<li>two</ul><p>three') == ["one", "two", "three"]
+    assert text_blocks('<div class="content with-sidebar"><p>one</p></div><div class="sidebar">x</div>') == ["one"]
+    assert text_blocks('<article>one</article><section id="comments"><article class="comment">x</article>'
+                       '<article>y</article></section><aside><article>z</article></aside>') == ["one"]
+    assert text_blocks('<article>one<article class="comment">x</article> two</article>') == ["one", "two"]
+
+
 def test_text_that_a_host_repeats_is_removed(spark):
     template = "read more of our stories every day on this site and tell all your friends"
     rows = [(i, f"http://a.com/{i}", f"<p>{template}</p><p>story number {i} is told here</p>") for i in range(8)]
