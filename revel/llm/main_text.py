@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,6 +133,9 @@ def _remove_templates(n_words: int, page_share: float, least_pages: int):
         tokens = np.fromiter((memo[k] if (k := (h, w)) in memo else memo.setdefault(k, zlib.crc32(w.encode(), zlib.crc32(h.encode())) & 0xFFFF)
                               for h, ws in zip(hosts, words) for w in ws), np.uint16, int(sizes.sum()))
         data = tokens.astype(">u2").view(np.uint8)
+        # Copies of a page count as one.
+        numbers: dict[tuple[str, str], int] = {}
+        number = np.array([numbers.setdefault(key, len(numbers)) for key in zip(hosts, block.column("text").to_pylist())])
         page = np.repeat(np.arange(len(texts)), sizes)
         left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(tokens))
         covered = np.zeros(len(tokens) + 1, np.int64)
@@ -141,10 +145,10 @@ def _remove_templates(n_words: int, page_share: float, least_pages: int):
             order = order[left[order // 2] >= n_words]
             run = np.cumsum(~equal_neighbours(data, order, 2 * n_words)) - 1
             order //= 2
-            pairs = np.unique(run * len(texts) + page[order]) // len(texts)
+            pairs = np.unique(run * len(texts) + number[page[order]]) // len(texts)
             n_pages = np.bincount(pairs, minlength=len(run))[run] if len(run) else run
-            _, host, per_host = np.unique(hosts, return_inverse=True, return_counts=True)
-            needed = np.maximum(least_pages, page_share * per_host[host])
+            per_host = Counter(host for host, _ in numbers)
+            needed = np.maximum(least_pages, page_share * np.array([per_host[host] for host in hosts]))
             repeated = order[n_pages >= needed[page[order]]]
             np.add.at(covered, repeated, 1)
             np.add.at(covered, repeated + n_words, -1)
@@ -167,7 +171,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """Extract the main text of every page; one row per row of ``pages``.
 
     A run of at least ``n_words`` words is template text if it stands on
-    ``page_share`` of the host's pages and on ``least_pages`` at least.  The
+    ``page_share`` of the host's pages and on ``least_pages`` at least; pages
+    with the same text count once.  The
     pages of a large host are compared in groups of about a megabyte, chosen
     by hash, so the share means the same for hosts of any size.
 

@@ -53,3 +53,10 @@ def test_text_that_a_host_repeats_is_removed(spark):
     assert all(got[i].text == f"story number {i} is told here" for i in range(8))
     assert got[20].text == template and got[20].n_chars == len(template)
     assert got[21].text == got[22].text == "" and got[21].n_chars == 0
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    story = "<p>this is a long story that the site shows under three different addresses of its own</p>"
+    rows = [(i, f"http://a.com/{i}", story if i < 3 else f"<p>page number {i}</p>") for i in range(5)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: text_blocks(page)[0] for i, _, page in rows}
