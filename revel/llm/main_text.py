@@ -2,13 +2,14 @@
 
 Markup names some parts that are never article text: menus, footers, forms,
 adverts, scripts.  What is left of each page becomes a stream of word tokens.
-The streams of a host's pages are put into one suffix array, which shows every
-long run of words that many of the pages hold.  Blocks that consist mostly of
+The streams of a host's pages are put into suffix arrays, which show every long
+run of words that many of the pages hold.  Blocks that consist mostly of
 such runs are template text; the others are kept whole, in page order.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -59,7 +60,9 @@ for _name, (_starts, _limits) in _ENDED_BY.items():
         ENDS.setdefault(_start, {})[_name] = set(_limits.split())
 TABLE_PARTS = set("table thead tbody tfoot tr td th caption".split())
 
-BLOCK_BYTES = 1 << 20
+#: A large host is searched in blocks of about so much text, and of about so
+#: many texts at least: in a block of one or two texts any run could be meant.
+BLOCK_BYTES, BLOCK_TEXTS = 1 << 20, 16
 
 
 def text_blocks(page: str) -> list[str]:
@@ -122,48 +125,94 @@ def text_blocks(page: str) -> list[str]:
     return blocks
 
 
-def _remove_templates(n_words: int, page_share: float, least_pages: int):
-    def remove(block: pa.Table) -> pa.Table:
-        texts = [text.split("\n") for text in block.column("text").to_pylist()]
+def _run_keys(hosts: list[str], words: list[list[str]], n_words: int) -> np.ndarray:
+    """For each word, a hash of its host and the ``n_words`` words from it on,
+    the same in every task.  Runs that go on into the next text are no runs."""
+    memo: dict[str, int] = {}
+
+    def number(word: str) -> int:
+        if word not in memo:
+            memo[word] = int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little")
+        return memo[word]
+
+    sizes = [len(ws) for ws in words]
+    each = np.fromiter((number(w) for ws in words for w in ws), np.uint64, sum(sizes))
+    keys = np.repeat(np.array([number(h) for h in hosts], np.uint64), sizes)
+    factor = 1
+    for k in range(min(n_words, len(each))):
+        factor = factor * 0x9E3779B97F4A7C15 % 2 ** 64
+        keys[:len(each) - k] += each[k:] * np.uint64(factor)
+    return keys.view(np.int64)
+
+
+def _words(text: str) -> list[str]:
+    return text.replace("\n", " ").split(" ")
+
+
+def _find_runs(n_words: int, page_share: float, least_pages: int):
+    """The runs that ``page_share`` of a host's texts in a block hold.  A run
+    on that share of all its texts is one of them in some block at least."""
+    def find(block: pa.Table) -> pa.Table:
         hosts = block.column("host").to_pylist()
-        words = [[w for line in lines for w in line.split(" ")] for lines in texts]
+        words = [_words(text) for text in block.column("text").to_pylist()]
+        n_texts = block.column("n_texts").to_numpy()
         sizes = np.array([len(w) for w in words])
         # Two bytes a word; the host is part of it, so hosts do not mix.
         memo: dict[tuple[str, str], int] = {}
         tokens = np.fromiter((memo[k] if (k := (h, w)) in memo else memo.setdefault(k, zlib.crc32(w.encode(), zlib.crc32(h.encode())) & 0xFFFF)
                               for h, ws in zip(hosts, words) for w in ws), np.uint16, int(sizes.sum()))
         data = tokens.astype(">u2").view(np.uint8)
-        # Copies of a page count as one.
-        numbers: dict[tuple[str, str], int] = {}
-        number = np.array([numbers.setdefault(key, len(numbers)) for key in zip(hosts, block.column("text").to_pylist())])
-        page = np.repeat(np.arange(len(texts)), sizes)
+        page = np.repeat(np.arange(len(words)), sizes)
         left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(tokens))
-        covered = np.zeros(len(tokens) + 1, np.int64)
+        found = np.zeros(0, np.int64)
         if len(tokens) >= n_words:
             order = sort_suffixes(data, 2 * n_words)
             order = order[order % 2 == 0]
             order = order[left[order // 2] >= n_words]
             run = np.cumsum(~equal_neighbours(data, order, 2 * n_words)) - 1
             order //= 2
-            pairs = np.unique(run * len(texts) + number[page[order]]) // len(texts)
+            pairs = np.unique(run * len(words) + page[order]) // len(words)
             n_pages = np.bincount(pairs, minlength=len(run))[run] if len(run) else run
-            per_host = Counter(host for host, _ in numbers)
-            needed = np.maximum(least_pages, page_share * np.array([per_host[host] for host in hosts]))
-            repeated = order[n_pages >= needed[page[order]]]
-            np.add.at(covered, repeated, 1)
-            np.add.at(covered, repeated + n_words, -1)
-        keep = np.cumsum(covered)[:-1] == 0
-        out, at = [], 0
-        for lines in texts:
-            kept = []
-            for line in lines:
-                size = line.count(" ") + 1
-                if 2 * keep[at:at + size].sum() >= size:
-                    kept.append(line)
-                at += size
-            out.append("\n".join(kept))
-        return pa.table({"id": block.column("id"), "url": block.column("url"), "text": pa.array(out, pa.string())})
-    return remove
+            per_host = Counter(hosts)
+            here = np.array([per_host[host] for host in hosts])
+            needed = np.maximum(np.where(here == n_texts, least_pages, 1), page_share * here)
+            found = order[n_pages >= needed[page[order]]]
+        keys, first = np.unique(_run_keys(hosts, words, n_words)[found] if len(found) else found, return_index=True)
+        at = page[found[first]]
+        return pa.table({"host": pa.array([hosts[i] for i in at], pa.string()), "run": pa.array(keys, pa.int64()),
+                         "n_texts": pa.array(n_texts[at], pa.int64())})
+    return find
+
+
+def _list_runs(n_words: int):
+    """(key, run, at, first) for every run of each text; ``first`` is whether
+    the text has not held it before."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            hosts = part.column(2).to_pylist()
+            for row, text in enumerate(part.column(1).to_pylist()):
+                words = _words(text)
+                runs = _run_keys([hosts[row]], [words], n_words)[:max(0, len(words) - n_words + 1)]
+                first = np.zeros(len(runs), bool)
+                first[np.unique(runs, return_index=True)[1]] = True
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(np.full(len(runs), row))), pa.array(runs),
+                     pa.array(np.arange(len(runs))), pa.array(first)], names=["key", "run", "at", "first"])
+    return read
+
+
+def _without_runs(text: str, starts: list[int], n_words: int) -> str:
+    """The lines of a text that do not mostly consist of the given runs."""
+    covered = np.zeros(len(_words(text)) + 1, np.int64)
+    np.add.at(covered, np.array(starts), 1)
+    np.add.at(covered, np.array(starts) + n_words, -1)
+    keep, kept, at = np.cumsum(covered)[:-1] == 0, [], 0
+    for line in text.split("\n"):
+        size = line.count(" ") + 1
+        if 2 * keep[at:at + size].sum() >= size:
+            kept.append(line)
+        at += size
+    return "\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -172,18 +221,17 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     A run of at least ``n_words`` words is template text if it stands on
     ``page_share`` of the host's pages and on ``least_pages`` at least; pages
-    with the same text count once.  The
-    pages of a large host are compared in groups of about a megabyte, chosen
-    by hash, so the share means the same for hosts of any size.
+    with the same text count once.  Blocks of a host's pages only show which
+    runs can be meant; those are then counted over all its pages.
 
     Returns the id, the URL, ``text`` (blocks joined by line breaks; empty if
     there is none) and ``n_chars``, its code points.  A null page counts as
     empty; pages without a host are one host.  Other columns are not read.
     """
     folder = scratch_path(pages.sparkSession, "main-text")
-    texts = pages.select(F.col(id_col).alias("id"), F.coalesce(html_col, F.lit("")).alias("html"),
-                         F.col(url_col).alias("url"), url_host(F.col(url_col)).alias("host"))
-    id_type = texts.schema["id"].dataType.simpleString()
+    source = pages.select(F.col(id_col).alias("id"), F.coalesce(html_col, F.lit("")).alias("html"),
+                          F.col(url_col).alias("url"), url_host(F.col(url_col)).alias("host"))
+    id_type = source.schema["id"].dataType.simpleString()
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -191,14 +239,38 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), part.column(3), pa.array(found, pa.string())],
                                              names=["id", "url", "host", "text"])
 
-    sizes = stored(texts.groupBy("host").agg(F.sum(F.length("html")).alias("size")), f"{folder}/hosts")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    part = F.pmod(F.xxhash64("url", "id"), F.ceil(F.greatest("size", F.lit(1)) / BLOCK_BYTES))
-    block = F.pmod(F.xxhash64("host", part), F.lit(total // BLOCK_BYTES + 1))
-    return (texts.mapInArrow(parse, f"id {id_type}, url string, host string, text string")
-            .join(broadcast_if_small(sizes, 500_000), "host")
-            .select("id", "url", "host", "text", block.alias("block"))
-            .groupBy("block").applyInArrow(_remove_templates(n_words, page_share, least_pages),
-                                           f"id {id_type}, url string, text string")
+    texts = stored(source.mapInArrow(parse, f"id {id_type}, url string, host string, text string")
+                   .withColumns({"key": F.xxhash64("host", "text"), "row": F.monotonically_increasing_id()}), f"{folder}/texts")
+    # One page for each text of a host, where there are enough of them.
+    distinct = stored(texts.groupBy("host", "key").agg(F.min("row").alias("row"), F.max(F.length("text")).alias("size")),
+                      f"{folder}/distinct")
+    hosts = stored(distinct.groupBy("host").agg(F.count("*").alias("n_texts"), F.sum("size").alias("host_size"))
+                   .filter(F.col("n_texts") >= least_pages), f"{folder}/hosts")
+    total = hosts.agg(F.sum("host_size")).first()[0] or 0
+    parts = F.greatest(F.lit(1), F.least(F.ceil(F.col("host_size") / BLOCK_BYTES), F.floor(F.col("n_texts") / BLOCK_TEXTS)))
+    block = F.pmod(F.xxhash64("host", F.pmod("key", parts)), F.lit(total // BLOCK_BYTES + 1))
+    chosen = stored(distinct.join(broadcast_if_small(hosts, 500_000), "host").select("row", "n_texts", block.alias("block")),
+                    f"{folder}/chosen")
+    compared = texts.select("row", "key", "host", "text").join(broadcast_if_small(chosen), "row")
+    possible = stored(compared.select("host", "text", "n_texts", "block").groupBy("block")
+                      .applyInArrow(_find_runs(n_words, page_share, least_pages), "host string, run long, n_texts long")
+                      .distinct(), f"{folder}/possible")
+    runs = (compared.join(broadcast_if_small(stored(possible.select("host").distinct(), f"{folder}/open"), 500_000), "host", "left_semi")
+            .select("key", "text", "host").mapInArrow(_list_runs(n_words), "key long, run long, at long, first boolean"))
+    held = stored(runs.join(broadcast_if_small(possible.select("run", "n_texts")), "run"), f"{folder}/held")
+    templates = stored(held.groupBy("run", "n_texts").agg(F.count_if("first").alias("n"))
+                       .filter(F.col("n") >= F.greatest(F.lit(least_pages), page_share * F.col("n_texts"))).select("run"),
+                       f"{folder}/templates")
+    covered = stored(held.join(broadcast_if_small(templates), "run").groupBy("key").agg(F.collect_list("at").alias("starts")),
+                     f"{folder}/covered")
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            kept = [text if starts is None else _without_runs(text, starts, n_words)
+                    for text, starts in zip(part.column(1).to_pylist(), part.column(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(kept, pa.string())], names=["id", "url", "text"])
+
+    return (texts.join(covered, "key", "left").select("id", "text", "url", "starts")
+            .mapInArrow(remove, f"id {id_type}, url string, text string")
             .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text",
                     F.char_length("text").cast("long").alias("n_chars")))

@@ -1,5 +1,6 @@
 """Operators on web pages, over small made-up pages."""
 
+from revel.llm import main_text
 from revel.llm.main_text import extract_main_text, text_blocks
 from revel.llm.url_filter import filter_urls
 
@@ -60,3 +61,13 @@ def test_copies_of_a_page_are_no_template(spark):
     rows = [(i, f"http://a.com/{i}", story if i < 3 else f"<p>page number {i}</p>") for i in range(5)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: text_blocks(page)[0] for i, _, page in rows}
+
+
+def test_template_text_is_counted_over_all_blocks_of_a_host(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(main_text, "BLOCK_TEXTS", 2)
+    often, seldom = (" ".join(f"{name}{k}" for k in range(14)) for name in ("often", "seldom"))
+    rows = [(i, f"http://a.com/{i}", "".join(f"<p>{text}</p>" for text in (
+        f"page number {i} of many", often if i % 2 else "", seldom if i % 5 < 2 else ""))) for i in range(60)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"page number {i} of many" + (f"\n{seldom}" if i % 5 < 2 else "") for i in range(60)}
