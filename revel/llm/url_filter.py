@@ -13,16 +13,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revel.llm.batches import broadcast_if_small, stored
 from revel.session import scratch_path
 
 #: A rule: a host with the start of a path, and whether its URLs are accepted.
 Rule = tuple[str, bool]
 
-#: Characters that the models tell apart.  Digits count as "0", any other
-#: character as "~", so there are at most 40 ** 3 sequences of three.
-ALPHABET = "abcdefghijklmnopqrstuvwxyz0./-_?=&%#:+~"
+#: Characters of the longest sequence: a character and the context before it.
+LONGEST = 6
+#: A context is used from so many occurrences on; below, the next shorter one
+#: stands for it.  So longer contexts come in as the input grows.
+LEAST_SEEN = 20
 #: Weight of the shorter context when a longer one is interpolated with it.
 BACKOFF = 2.0
+#: Tables of sequences up to this size are sent to every task.
+MODEL_ROWS = 1_000_000
 
 
 def url_host(url: Column) -> Column:
@@ -48,45 +53,50 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _trigrams(urls: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per character of a URL, with the two characters before it."""
-    text = F.regexp_replace(F.regexp_replace(F.lower("text"), r"\p{Nd}", "0"), r"[^a-z0./\-_?=&%#:+]", "~")
-    padded = F.concat(F.lit("^^"), text)
-    return (urls.withColumn("padded", padded).filter(F.length("padded") > 2)
-            .select(*keep, F.explode(F.transform(F.sequence(F.lit(1), F.length("padded") - 2),
-                                                 lambda at: F.substring(F.col("padded"), at, F.lit(3)))).alias("gram")))
+def _sequences(urls: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per character of a URL, with the characters before it."""
+    padded = F.concat(F.lit("^" * (LONGEST - 1)), F.lower("text"))
+    return (urls.withColumn("padded", padded).filter(F.length("padded") >= LONGEST)
+            .select(*keep, F.explode(F.transform(F.sequence(F.lit(1), F.length("padded") - (LONGEST - 1)),
+                                                 lambda at: F.substring(F.col("padded"), at, F.lit(LONGEST)))).alias("gram")))
 
 
 def train_url_model(urls: DataFrame) -> DataFrame:
-    """Log-likelihood ratio of each character after the two before it.
+    """Log-likelihood ratio of each character after those before it.
 
     ``urls`` has ``text`` and ``accepted`` (boolean).  Each probability mixes
-    the counts after two characters with those after one, and those with the
-    frequencies of single characters.  Returns (gram, ratio) for all sequences
-    that occur in ``urls``, null ``accepted`` included; the alphabet bounds
-    their number, whatever the input.
+    the counts after the longest context that is frequent enough with those
+    after the shorter ones, down to the frequencies of single characters.
+    Returns (gram, ratio) for all sequences that occur in ``urls``, null
+    ``accepted`` included.
     """
     path = scratch_path(urls.sparkSession, "url-model")
-    (_trigrams(urls, ["accepted"]).groupBy("gram")
-     .agg(F.count_if("accepted").alias("n1"), F.count_if(~F.col("accepted")).alias("n0"))
-     .write.parquet(path))
-    counts = urls.sparkSession.read.parquet(path)
-    total = counts.agg(F.sum("n0"), F.sum("n1")).first()
-
-    def count(kind: int, start: int, size: int) -> Column:
-        return F.sum(f"n{kind}").over(Window.partitionBy(F.substring("gram", start, size)))
+    grams = stored(_sequences(urls, ["accepted"]).groupBy("gram")
+                   .agg(F.count_if("accepted").alias("n1"), F.count_if(~F.col("accepted")).alias("n0")), f"{path}/grams")
+    size = F.explode(F.sequence(F.lit(1), F.lit(LONGEST)))
+    ends = grams.select("gram", "n0", "n1", size.alias("size")).withColumn("end", F.expr("right(gram, size)"))
+    counts = stored(ends.groupBy("end", "size").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), f"{path}/counts")
+    context = F.expr("left(end, size - 1)")
+    contexts = stored(counts.groupBy(context.alias("context"), "size").agg(F.sum("n0").alias("of0"), F.sum("n1").alias("of1"))
+                      .filter((F.col("size") == 1) | (F.col("of0") + F.col("of1") >= LEAST_SEEN)), f"{path}/contexts")
+    n_characters = counts.filter("size = 1").count()
+    known = stored(counts.withColumn("context", context).join(broadcast_if_small(contexts, MODEL_ROWS), ["context", "size"])
+                   .select("end", "size", "n0", "n1", "of0", "of1"), f"{path}/known")
+    steps = (ends.select("gram", "end", "size").join(broadcast_if_small(known, MODEL_ROWS), ["end", "size"])
+             .groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("size", "n0", "n1", "of0", "of1"))).alias("steps")))
 
     def probability(kind: int) -> Column:
-        one = (count(kind, 3, 1) + 0.5) / ((total[kind] or 0) + 0.5 * (len(ALPHABET) + 1))
-        two = (count(kind, 2, 2) + BACKOFF * one) / (count(kind, 2, 1) + BACKOFF)
-        return (F.col(f"n{kind}") + BACKOFF * two) / (count(kind, 1, 2) + BACKOFF)
+        def longer(shorter: Column, step: Column) -> Column:
+            n, of = step[f"n{kind}"], step[f"of{kind}"]
+            return F.when(step["size"] == 1, (n + 0.5) / (of + 0.5 * (n_characters + 1))).otherwise((n + BACKOFF * shorter) / (of + BACKOFF))
+        return F.aggregate("steps", F.lit(0.0), longer)
 
-    return counts.select("gram", F.log(probability(1) / probability(0)).alias("ratio"))
+    return stored(steps.select("gram", F.log(probability(1) / probability(0)).alias("ratio")), f"{path}/ratios")
 
 
 def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
     """Mean ratio per character of each URL: (id, accepted, score)."""
-    return (_trigrams(urls, ["id", "accepted"]).join(F.broadcast(model), "gram")
+    return (_sequences(urls, ["id", "accepted"]).join(broadcast_if_small(model, MODEL_ROWS), "gram")
             .groupBy("id", "accepted").agg(F.avg("ratio").alias("score")))
 
 

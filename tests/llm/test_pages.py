@@ -2,7 +2,7 @@
 
 from revel.llm import main_text
 from revel.llm.main_text import extract_main_text, text_blocks
-from revel.llm.url_filter import filter_urls
+from revel.llm.url_filter import filter_urls, train_url_model
 
 RULES = [("net/", False), ("example.net/en/", True), ("org/fr/", True)]
 
@@ -27,6 +27,22 @@ def test_other_urls_follow_the_likeness_to_ruled_ones(spark):
     assert got[900] == "block" and got[901] == "allow"
 
 
+def test_urls_in_other_scripts_are_told_apart(spark):
+    rows = [(i, f"http://a.net/новости{i % 7}") for i in range(60)] + [(100 + i, f"http://a.org/fr/每日新闻报道{i % 7}") for i in range(60)]
+    rows += [(900, "http://b.com/новости"), (901, "http://b.com/每日新闻报道了")]
+    got = {r.page_id: r for r in filter_urls(spark.createDataFrame(rows, "page_id long, url string"), RULES).collect()}
+    assert got[900].verdict == "block" and got[901].verdict == "allow"
+
+
+def test_longer_contexts_count_once_they_are_frequent(spark):
+    # The two kinds differ only in which character follows four others.
+    rows = [(f"{a}bcd{a if ok else 'xy'[a == 'x']}", ok) for ok in (True, False) for a in "xy" for _ in range(40)]
+    ratios = {r.gram: r.ratio for r in train_url_model(spark.createDataFrame(rows, "text string, accepted boolean")).collect()}
+    assert ratios["^xbcdx"] > 1 and ratios["^xbcdy"] < -1
+    few = {r.gram: r.ratio for r in train_url_model(spark.createDataFrame(rows[::20], "text string, accepted boolean")).collect()}
+    assert abs(few["^xbcdx"]) < 0.1
+
+
 def test_blocks_leave_out_what_is_not_article():
     page = ("<html><head><title>T</title></head><body><header>Site</header><nav><ul><li>Menu</li></ul></nav>"
             "<script>var a = '</p>';</script><!-- no --><div class=\"big ad\"><div>Buy</div> now</div>"
