@@ -58,7 +58,7 @@ def _read_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(read, "id long, n long, f1 long, f2 long")
 
 
-def _read_shingles(docs: DataFrame, size: int, shown: float = 1.0) -> DataFrame:
+def _read_shingles(docs: DataFrame, size: int, percent: int, shown: float = 1.0) -> DataFrame:
     """(id, gram, tested) rows.  Of large sets, only shingles whose hash lies in
     the ``shown`` part of the range; ``tested`` tells those that every set of
     similar size would show too."""
@@ -67,7 +67,7 @@ def _read_shingles(docs: DataFrame, size: int, shown: float = 1.0) -> DataFrame:
             hashes, owner = _sets(part.column(1), size)
             n = np.bincount(owner, minlength=part.num_rows)[owner]
             low = hashes < np.uint64(shown * (2 ** 64 - 2048))
-            tested = low | (n < 0.8 * LARGE_SET)
+            tested = low | (n < percent / 100 * LARGE_SET)
             keep = low | (n < LARGE_SET)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(owner[keep])), pa.array(hashes[keep].view(np.int64)),
@@ -112,14 +112,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    f"{folder}/equal")
 
     # Sets with too many shingles of their own leave.
-    single = (_read_shingles(texts, size, SHOWN).groupBy("gram")
+    single = (_read_shingles(texts, size, percent, SHOWN).groupBy("gram")
               .agg(F.count("*").alias("df"), F.min("id").alias("id"), F.min("tested").alias("tested"))
               .filter("df = 1 AND tested").groupBy("id").agg(F.count("*").alias("own")))
     own = F.coalesce("own", F.lit(0))
     sizes = stored(equal.join(single, "id", "left").filter(F.lit(100) * (F.col("n") - own) >= percent * F.col("n"))
                    .select("id", "n"), f"{folder}/sizes")
 
-    grams = stored(_read_shingles(texts.join(broadcast_if_small(sizes.select("id")), "id", "left_semi"), size)
+    grams = stored(_read_shingles(texts.join(broadcast_if_small(sizes.select("id")), "id", "left_semi"), size, percent)
                    .select("id", "gram"), f"{folder}/grams")
     counts = grams.groupBy("gram").agg(F.count("*").alias("df")).filter("df > 1")
     shared = stored(grams.join(counts, "gram"), f"{folder}/shared")

@@ -77,6 +77,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_near_duplicates_of_unlike_sizes_at_a_lower_share(spark):
+    rows = [(n, " ".join(f"w{k}" for k in range(n + 4))) for n in (150, 250)]
+    got = near_duplicates(frame(spark, rows), percent=60).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {150: (150, 150), 250: (250, 150)}
+
+
 def test_connected_components(spark):
     rng = random.Random(1)
     links = [(rng.randrange(80), rng.randrange(80)) for _ in range(50)] + [(i, i + 1) for i in range(100, 140)]
