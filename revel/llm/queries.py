@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +80,11 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     from revel.llm.main_text import extract_main_text
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes into a mix whose sources weigh 1, 2, 3,
+    1, 2, 3 and so on in the order of their names, none repeated over three times."""
+    from revel.llm.mixture import mix_sources, words_taken
+    mixture = mix_sources(_table(spark, folder, "documents"), weights=(1, 2, 3), most_repeats=3)
+    return words_taken(mixture).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
