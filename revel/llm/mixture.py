@@ -181,7 +181,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | Sequence[
               .select("id", "source_no", "start", "block", F.greatest(F.col("start") - F.col("block") * length, F.lit(0)).alias("at"),
                       F.greatest(F.col("block") * length - F.col("start"), F.lit(0)).alias("first_word"),
                       F.least(end - F.col("block") * length, length).alias("until")))
-    spans = (_slots(spark, sizes, targets, block_words, seed).join(pieces, ["source_no", "block"])
+    # Spark takes the slots for as small as the numbers of the shards, and would broadcast them.
+    slots = _slots(spark, sizes, targets, block_words, seed).hint("merge")
+    spans = (slots.join(pieces, ["source_no", "block"])
              .filter("at < slot_words")
              .select("shard", "slot", "at", "id", "source_no", "start", "first_word",
                      (F.least("until", "slot_words") - F.col("at")).alias("n_words")))
