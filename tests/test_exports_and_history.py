@@ -8,6 +8,7 @@ from revel import tables
 from revel.plans import jobs
 from revel.plans.exports import export_schema_profile
 from revel.plans.history import BUSINESS_CHANGE_HISTORY_SQL, change_history
+from revel.plans.ingest import ingest_entity
 from revel.session import scratch_path
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -110,3 +111,14 @@ def test_business_versions_equal_sql(spark, sf01, odd):
         got = jobs.business_change_history(spark, folder)
         assert_same_rows(rows_of_spark(got),
                          rows_of_duck(duck(folder), BUSINESS_CHANGE_HISTORY_SQL, got.columns))
+
+
+def test_ingested_rows_can_be_filtered_on_every_column_with_blank_lines_present(spark):
+    bodies = ['{"review_id": "a", "stars": 4.0, "useful": 5, "funny": 1, "cool": 2, "photo_count": 1}', "", " \t",
+              '{"review_id": "b", "stars": "x"}', "not json"]
+    lines = spark.createDataFrame([(n, "export_p01_f001_review.json", n, b) for n, b in enumerate(bodies)],
+                                  "line_id long, file_name string, line_no long, body string")
+    typed, _ = ingest_entity(lines, "review")
+    for column in ("stars", "useful", "funny", "cool", "photo_count"):
+        assert [r.review_id for r in typed.filter(F.col(column) > 0).collect()] == ["a"], column
+        assert [r.review_id for r in typed.filter(F.col(column).isNull()).collect()] == ["b"], column
