@@ -1,8 +1,7 @@
-"""Keyed upserts into a catalog table without a table format library.
+"""Replacing what a catalog table shows.
 
-Each merge writes the new current state to a fresh folder and points the
-table at it, so a reader never sees a half-merged table and nothing is
-overwritten while it is being read.  Earlier folders are left in place.
+New contents go to a fresh folder that the table is then pointed at, so a reader
+never sees a half-written table.  Earlier folders are left in place.
 """
 
 from __future__ import annotations
@@ -11,29 +10,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revel.operators.keys import last_row_per_key
-
-
-def merge_latest(spark: SparkSession, table: str, updates: DataFrame, key: str,
-                 order: str, root: str) -> str:
-    """Upsert ``updates`` into ``table``: per ``key`` the row with the largest
-    ``order`` wins, whether it was already in the table or arrives now.
-
-    Applying the same rows again, or in batches in ``order``, gives the same
-    table.  Returns the folder now holding the table.
-    """
-    exists = spark.catalog.tableExists(table)
-    combined = spark.table(table).unionByName(updates) if exists else updates
-    latest = last_row_per_key(combined, key, order)
-    location = f"{root.rstrip('/')}/{table.split('.')[-1]}-{uuid.uuid4().hex[:12]}"
-    latest.write.parquet(location)
-    if exists:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=location, source="parquet")
-    return location
-
 
 def replace_table(spark: SparkSession, table: str, df: DataFrame, root: str) -> str:
     """Point ``table`` at a fresh folder holding ``df``.

@@ -23,24 +23,25 @@ from revel.functions.text import entity_from_file_name
 from revel.operators.keys import (distinct_keys as distinct_key_values,
                                   first_row_per_key as first_per_key,
                                   lookup_first_match as first_match, semi_join_keys as semi_join)
-from revel.operators.merge import merge_latest
 from revel.operators.sampling import head_in_source_order as head, stratified_sample
 from revel.operators import sketches
 from revel.plans import audits, exports, history, profiles, reports
 from revel.plans.business import (BUSINESS_COLUMNS, attribute_entries, attribute_key_counts,
                                   attribute_literal_errors as literal_errors, discover_flag_keys,
                                   process_business as business_table, stored_flags)
+from revel.plans.current import merge_into_wide_table
 from revel.plans.ingest import store_ingest, store_typed
 from revel.plans.pipeline import end_to_end as run_flow
 from revel.plans.review import SENTIMENT_COL, process_review as review_table
 from revel.plans.sample import referential_sample as sample_of
 from revel.plans.user import process_user as user_table
-from revel.plans.wide import review_wide_table as wide_of
+from revel.plans.wide import WIDE_COLUMNS, review_wide_table as wide_of
 from revel.session import scratch_path
 from revel.sources.catalog import (create_delimited_table_if_absent, ensure_database,
                                    register_parquet_table as register)
 from revel.sources.json_array import read_json_array, write_json_array
 from revel.sources.json_lines import validate_lines
+from revel.sources.keyed_table import KeyedTable
 from revel.sources.parquet import write_parquet_append, write_parquet_replace
 
 # A callable building the sentiment classifier; see ``revel.functions.sentiment``.
@@ -326,16 +327,37 @@ def dedupe_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.dedupe_reviews(tables.reviews(spark, base_dir))
 
 
-def upsert_business_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge all business rows into a table keyed by business_id, twice (the
-    second merge changes nothing), and show the table flat."""
+def _place(spark: SparkSession, output: str | None, database: str | None, name: str) -> tuple[str, str]:
+    """The folder and database to store tables in: those given, or new ones."""
+    root = output.rstrip("/") if output else scratch_path(spark, name)
+    return root, database or f"review_{scratch_path(spark, name).rsplit('-', 1)[-1]}"
+
+
+def upsert_business_records(spark: SparkSession, base_dir: str, output: str | None = None,
+                            database: str | None = None, table: str = "business_current") -> DataFrame:
+    """Merge all business rows into the stored table of the latest record of
+    each business and show that table flat.
+
+    With the same ``output``, ``database`` and ``table`` a later run merges into
+    what is there; records that are known already change nothing.
+    """
     b = tables.businesses(spark, base_dir)
-    root = scratch_path(spark, "upsert")
-    ensure_database(spark, "review_db", f"{root}/review_db.db")
-    name = f"review_db.business_current_{root.rsplit('-', 1)[-1]}"
-    merge_latest(spark, name, b, "business_id", "line_no", root)
-    merge_latest(spark, name, b, "business_id", "line_no", root)
-    return flatten_structs(spark.table(name), presence_flags=True)
+    root, database = _place(spark, output, database, "upsert")
+    current = KeyedTable(spark, root, database, table, "business_id", b.schema)
+    current.merge(b, "line_no")
+    return flatten_structs(current.rows().drop("bucket"), presence_flags=True)
+
+
+def current_wide_table(spark: SparkSession, base_dir: str, output: str | None = None,
+                       database: str | None = None, table: str = "review_wide_current",
+                       model_factory: ModelFactory = lexicon_model) -> DataFrame:
+    """Merge a delivery into the stored wide table that holds each review once,
+    with the latest record of its author and business."""
+    root, database = _place(spark, output, database, "current")
+    name = merge_into_wide_table(spark, tables.reviews(spark, base_dir), tables.users(spark, base_dir),
+                                 tables.businesses(spark, base_dir), root, database, table,
+                                 model_factory=model_factory)
+    return spark.table(name).select(*WIDE_COLUMNS)
 
 
 def business_change_history(spark: SparkSession, base_dir: str) -> DataFrame:

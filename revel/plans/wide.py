@@ -12,11 +12,11 @@ WIDE_COLUMNS = [
     "business_id", "business_name", "city", "state", "postal_code", "latitude", "longitude",
     "review_count_of_business", "stars_of_business",
 ]
-_REVIEW_SIDE = ["review_id", "user_id", "business_id", "useful", "stars_of_review",
+REVIEW_SIDE = ["review_id", "user_id", "business_id", "useful", "stars_of_review",
                 "sentiment_analysis_of_review"]
-_BUSINESS_SIDE = ["business_id", "business_name", "city", "state", "postal_code", "latitude",
+BUSINESS_SIDE = ["business_id", "business_name", "city", "state", "postal_code", "latitude",
                   "longitude", "review_count_of_business", "stars_of_business"]
-_USER_SIDE = ["user_id", "user_name", "review_count_of_user", "cool"]
+USER_SIDE = ["user_id", "user_name", "review_count_of_user", "cool"]
 
 
 def review_wide_table(reviews: DataFrame, users: DataFrame, businesses: DataFrame,
@@ -30,11 +30,11 @@ def review_wide_table(reviews: DataFrame, users: DataFrame, businesses: DataFram
     ``revel.operators.joins``) so no join task receives them whole.
     """
     order_cols = ["line_no"] if "line_no" in reviews.columns else []
-    r = reviews.select(*_REVIEW_SIDE, *order_cols)
+    r = reviews.select(*REVIEW_SIDE, *order_cols)
     salt_by = ["review_id", *order_cols]
     salts = hot_key_salts(r, ["business_id", "user_id"], hot_fraction, rows_per_task)
-    b = businesses.select(*_BUSINESS_SIDE)
-    u = users.select(*_USER_SIDE)
+    b = businesses.select(*BUSINESS_SIDE)
+    u = users.select(*USER_SIDE)
     joined = salted_join(r, b, "business_id", salts["business_id"], salt_by)
     joined = salted_join(joined, u, "user_id", salts["user_id"], salt_by)
     return joined.select(*WIDE_COLUMNS)

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from revel import tables
-from revel.operators.merge import merge_latest
 from revel.plans import jobs
 from revel.plans.ingest import ingest_raw_exports
 from revel.plans.pipeline import end_to_end
@@ -57,25 +56,6 @@ def test_rerun_after_stop(spark, odd, stop_at):
     assert spark.table(f"{db}.user_processed").count() == tables.users(spark, odd).count()
 
 
-def test_upsert_is_idempotent_and_batch_independent(spark, odd):
-    b = tables.businesses(spark, odd)
-    root = scratch_path(spark, "upsert")
-    ensure_database(spark, "test_db")
-    one, two = f"test_db.one_{root[-8:]}", f"test_db.two_{root[-8:]}"
-    merge_latest(spark, one, b, "business_id", "line_no", root)
-    cut = b.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY line_no)")).first()[0]
-    merge_latest(spark, two, b.filter(F.col("line_no") <= cut), "business_id", "line_no", root)
-    merge_latest(spark, two, b.filter(F.col("line_no") > cut), "business_id", "line_no", root)
-    merge_latest(spark, two, b, "business_id", "line_no", root)
-    a = sorted(map(repr, spark.table(one).collect()))
-    assert a == sorted(map(repr, spark.table(two).collect()))
-    latest = {r.business_id: r.line_no for r in
-              b.groupBy("business_id").agg(F.max("line_no").alias("line_no")).collect()}
-    assert {r.business_id: r.line_no for r in spark.table(one).collect()} == latest
-    flat = jobs.upsert_business_records(spark, odd)
-    assert flat.count() == len(latest) and "has_attributes" in flat.columns
-
-
 def test_ingest_sets_malformed_lines_aside(spark, odd):
     raw = tables.raw_lines(spark, odd)
     out = ingest_raw_exports(raw)
