@@ -4,11 +4,13 @@
     python -m revel <job> <export-folder> [--out <folder>] [--show N]
                                           [--model package.module:factory] [--explain]
                                           [--store-in <folder>] [--database D] [--table T]
+                                          [--trained <folder>]
 
 ``--out`` writes the result as Parquet to a folder that must not exist
 yet; without it the first ``--show`` rows are printed.  ``--explain`` prints
 the formatted physical plan instead of running the final query.  Jobs that
-store tables take their place and names from the last three options.
+store tables take their place and names from ``--store-in``, ``--database`` and
+``--table``.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--store-in", dest="output")
     parser.add_argument("--database")
     parser.add_argument("--table")
+    parser.add_argument("--trained", help="folder of a model saved by train_sentiment_model")
     args = parser.parse_args(argv)
     available = _jobs()
     if args.job == "list":
@@ -56,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"{args.job} does not label text")
         module, _, attr = args.model.partition(":")
         kwargs["model_factory"] = getattr(importlib.import_module(module), attr)
-    for name in ("output", "database", "table"):
+    for name in ("output", "database", "table", "trained"):
         if getattr(args, name):
             if name not in inspect.signature(job).parameters:
                 parser.error(f"{args.job} takes no {name}")

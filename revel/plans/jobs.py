@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from revel.operators.keys import (distinct_keys as distinct_key_values,
                                   lookup_first_match as first_match, semi_join_keys as semi_join)
 from revel.operators.sampling import head_in_source_order as head, stratified_sample
 from revel.operators import sketches
-from revel.plans import audits, exports, history, profiles, reports
+from revel.plans import audits, exports, history, profiles, recatalog, reports, trained_sentiment as sentiment
 from revel.plans.business import (BUSINESS_COLUMNS, attribute_entries, attribute_key_counts,
                                   attribute_literal_errors as literal_errors, discover_flag_keys,
                                   process_business as business_table, stored_flags)
@@ -61,48 +62,84 @@ def _labelled(spark: SparkSession, base_dir: str, model_factory: ModelFactory) -
 
 # ---- entity jobs and the wide table -------------------------------------
 
-def _new_folder(spark: SparkSession, output: str | None, name: str) -> str:
-    """``<output>/<name>``, or a fresh folder where no output is given."""
-    return f"{output.rstrip('/')}/{name}" if output else scratch_path(spark, name)
+def _store(spark: SparkSession, df: DataFrame, name: str, output: str | None, database: str | None = None,
+           table: str | None = None) -> DataFrame:
+    """Write ``df`` to ``<output>/<name>`` in place of what an earlier run left
+    there, show it as ``database.table`` if a database is named, and read it back.
+    Without ``output`` the run gets a folder of its own."""
+    path = f"{output.rstrip('/')}/{name}" if output else scratch_path(spark, name)
+    write_parquet_replace(df, path)
+    if database:
+        ensure_database(spark, database, f"{path}-{database}.db")
+        register(spark, database, path, table or name.replace("-", "_"))
+    return spark.read.parquet(path)
 
 
-def process_business(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Write the flat business table, flag columns included, as Parquet and
-    return its named columns.
+def process_business(spark: SparkSession, base_dir: str, output: str | None = None,
+                     database: str | None = None, table: str | None = None) -> DataFrame:
+    """Store the flat business table, flag columns included, and return its
+    named columns.
 
     Attribute values that are neither sentinels nor valid literals are written
-    beside it, to ``attribute-errors``.  Both folders must be new.
+    beside it, to ``attribute-errors``.
     """
     b = tables.businesses(spark, base_dir)
-    root = output.rstrip("/") if output else scratch_path(spark, "businesses")
-    business_table(b).write.parquet(f"{root}/business-processed")
-    literal_errors(b).write.parquet(f"{root}/attribute-errors")
-    return spark.read.parquet(f"{root}/business-processed").select(*BUSINESS_COLUMNS)
+    _store(spark, literal_errors(b), "attribute-errors", output)
+    return _store(spark, business_table(b), "business-processed", output, database, table).select(*BUSINESS_COLUMNS)
 
 
 def process_business_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the flat business table and return its flag columns as rows."""
     b = tables.businesses(spark, base_dir)
     flags = discover_flag_keys(b)
-    path = scratch_path(spark, "business-processed")
-    business_table(b, flags).write.parquet(path)
-    return stored_flags(spark.read.parquet(path), flags)
+    return stored_flags(_store(spark, business_table(b, flags), "business-processed", None), flags)
 
 
-def process_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the nine-column user table as Parquet and return it."""
-    path = scratch_path(spark, "user-processed")
-    write_parquet_replace(user_table(tables.users(spark, base_dir)), path)
-    return spark.read.parquet(path)
+def process_user(spark: SparkSession, base_dir: str, output: str | None = None,
+                 database: str | None = None, table: str | None = None) -> DataFrame:
+    """Store the nine-column user table and return it."""
+    return _store(spark, user_table(tables.users(spark, base_dir)), "user-processed", output, database, table)
 
 
-def process_review(spark: SparkSession, base_dir: str,
-                   model_factory: ModelFactory = lexicon_model) -> DataFrame:
-    """Write the labelled review table as Parquet (replacing an earlier run)
-    and return it."""
-    path = scratch_path(spark, "review-processed")
-    write_parquet_replace(review_table(tables.reviews(spark, base_dir), model_factory), path)
-    return spark.read.parquet(path)
+def process_review(spark: SparkSession, base_dir: str, output: str | None = None,
+                   database: str | None = None, table: str | None = None,
+                   model_factory: ModelFactory = lexicon_model, trained: str | None = None) -> DataFrame:
+    """Store the labelled review table, in place of an earlier run's, and return it.
+
+    ``trained`` names the folder of a model saved by ``train_sentiment_model``.
+    """
+    model = PipelineModel.load(trained) if trained else None
+    return _store(spark, review_table(tables.reviews(spark, base_dir), model_factory, model), "review-processed",
+                  output, database, table)
+
+
+def train_sentiment_model(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Train a classifier on star ratings; return its labels of held-back reviews.
+
+    Every fifth review by ``line_no`` is held back.  ``<output>/model`` gets the
+    model and ``<output>/right-labels`` the share of right labels per label.
+    """
+    rated = sentiment.rated_reviews(tables.reviews(spark, base_dir))
+    root = output.rstrip("/") if output else scratch_path(spark, "sentiment")
+    sentiment.train_sentiment_model(rated.filter("line_no % 5 != 0")).write().overwrite().save(f"{root}/model")
+    scored = sentiment.with_probability(rated.filter("line_no % 5 = 0"), PipelineModel.load(f"{root}/model"))
+    labelled = scored.select("review_id", "expected_label",
+                             F.when(F.col("p_positive") > 0.5, "positive").otherwise("negative").alias("predicted_label"),
+                             "p_positive")
+    labelled = _store(spark, labelled, "held-back-labels", root)
+    _store(spark, sentiment.right_labels(labelled), "right-labels", root)
+    return labelled
+
+
+def recatalog_processed_tables(spark: SparkSession, base_dir: str, output: str | None = None,
+                               database: str | None = None,
+                               model_factory: ModelFactory = lexicon_model) -> DataFrame:
+    """Process a delivery under the names of the last one, report its new and
+    missing columns, and show what the catalogue then holds."""
+    root, database = _place(spark, output, database, "delivery")
+    recatalog.recatalog_processed_tables(spark, tables.reviews(spark, base_dir), tables.users(spark, base_dir),
+                                         tables.businesses(spark, base_dir), root, database, model_factory=model_factory)
+    return recatalog.column_fill(spark, database)
 
 
 def review_wide_table(spark: SparkSession, base_dir: str,
@@ -382,9 +419,9 @@ def struct_entries_of_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_literal_maps(spark: SparkSession, base_dir: str, output: str | None = None
                        ) -> DataFrame:
     """Parsed (attribute, flag, value) rows of the five dict-valued attributes;
-    values outside the grammar are written to the new folder ``attribute-errors``."""
+    values outside the grammar are written to ``attribute-errors``."""
     b = tables.businesses(spark, base_dir)
-    literal_errors(b).write.parquet(_new_folder(spark, output, "attribute-errors"))
+    _store(spark, literal_errors(b), "attribute-errors", output)
     return attribute_entries(b, ["line_no"])
 
 

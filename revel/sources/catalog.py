@@ -52,13 +52,19 @@ def register_parquet_table(spark: SparkSession, db: str, path: str,
     duplicates rows.  Returns the qualified name.
     """
     name = f"{db}.{table or table_name_for_folder(path)}"
+    register_and_report(spark, name, path)
+    return name
+
+
+def register_and_report(spark: SparkSession, name: str, path: str) -> RescanReport:
+    """``register_parquet_table`` that tells which columns are new or missing
+    against what the table had before; a new table has no news."""
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source="parquet")
-        return name
+        return RescanReport()
     if _location(spark, name).rstrip("/") != _qualified(spark, path).rstrip("/"):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
-    rescan_table_schema(spark, name, path, [path])
-    return name
+    return rescan_table_schema(spark, name, path, [path])
 
 
 def _location(spark: SparkSession, table: str) -> str:
@@ -75,6 +81,11 @@ class RescanReport:
     added: list[str] = field(default_factory=list)
     missing: list[str] = field(default_factory=list)
 
+    def rows(self, spark: SparkSession, table: str) -> DataFrame:
+        """``(table_name, column_name, change)``, the change ``new`` or ``missing``."""
+        changes = [(table, c, "new") for c in self.added] + [(table, c, "missing") for c in self.missing]
+        return spark.createDataFrame(changes, "table_name string, column_name string, change string")
+
 
 def rescan_table_schema(spark: SparkSession, table: str, location: str,
                         new_paths: list[str]) -> RescanReport:
