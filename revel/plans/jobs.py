@@ -30,7 +30,9 @@ from revel.plans import audits, exports, history, profiles, recatalog, reports,
 from revel.plans.business import (BUSINESS_COLUMNS, attribute_entries, attribute_key_counts,
                                   attribute_literal_errors as literal_errors, discover_flag_keys,
                                   process_business as business_table, stored_flags)
+from revel.plans.competition import local_competition as competition_of
 from revel.plans.current import merge_into_wide_table
+from revel.plans.friends import friend_influence as influence_of
 from revel.plans.ingest import store_ingest, store_typed
 from revel.plans.pipeline import end_to_end as run_flow
 from revel.plans.review import SENTIMENT_COL, process_review as review_table
@@ -570,6 +572,17 @@ def user_elite_years(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.elite_years(tables.users(spark, base_dir))
 
 
+def friend_influence(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Each user's standing in the friend network; the rounds are stored in a new
+    folder ``output``."""
+    return influence_of(tables.users(spark, base_dir), output or scratch_path(spark, "friend-influence"))
+
+
+def local_competition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per open business, the open rivals of its kind within two kilometres."""
+    return competition_of(tables.businesses(spark, base_dir))
+
+
 def friend_key_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, friend keys listed, how many name a user and how many do not."""
     return profiles.friend_key_coverage(tables.users(spark, base_dir))
