@@ -3,9 +3,9 @@ first-arrival de-duplication."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from revel.functions.dates import month_start, parse_timestamp
 from revel.functions.sentiment import Model, lexicon_model
 from revel.operators.joins import salted_join
-from revel.operators.keys import first_row_per_key
 from revel.operators.merge import replace_table
 from revel.plans.common import rating_or_null
 from revel.plans.review import process_review
@@ -118,50 +117,48 @@ def start_monthly_counts(stream: DataFrame, table: str, root: str, checkpoint: s
         conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+#: Bytes of rows that a task gathers before it drops the repeats among them.
+COMPACT_BYTES = 64 << 20
+
 
+def first_in_batch(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Of each micro-batch, the row with the smallest ``order`` for each key.
+
+    No state is kept: rows of a key meet in one task, which keeps the first.
+    """
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def compact(found: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+            table = pa.Table.from_batches(found).sort_by(order)
+            at = pa.table({"key": table[key], "at": pa.array(range(len(table)), pa.int64())})
+            return table.take(at.group_by("key").aggregate([("at", "min")])["at_min"]).to_batches()
 
-def first_arrivals(batch: DataFrame, seen: DataFrame | None, key: str, order: str
-                   ) -> DataFrame:
-    """Rows of one micro-batch that are the first arrival of their key: the
-    smallest ``order`` per key in the batch, minus keys already in ``seen``."""
-    first = first_row_per_key(batch, key, order)
-    return first if seen is None else first.join(seen.select(key), key, "left_anti")
+        found, limit = [], COMPACT_BYTES
+        for batch in batches:
+            found.append(batch)
+            if sum(b.nbytes for b in found) > limit:
+                found = compact(found)
+                limit = COMPACT_BYTES + 2 * sum(b.nbytes for b in found)
+        if found:
+            yield from compact(found)
+
+    return rows.repartition(key).mapInArrow(first_rows, rows.schema)
 
 
 def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, key: str = "review_id",
                  order: str = "line_no", available_now: bool = True) -> StreamingQuery:
     """Write the first arrival of each key, whatever the batch boundaries.
 
-    Rows arrive in ``order``.  Each micro-batch runs as a JVM plan: the
-    smallest ``order`` per key within the batch, anti-joined with the keys
-    already emitted.  The emitted rows are the query's state: batch ``n``
-    writes ``<sink>/batch=<n>`` and reads only the key column of the
-    folders of batches before ``n`` (a columnar read of one column), so a
-    batch replayed after a restart replaces its own folder with exactly
-    the same rows; nothing is lost or written twice.  Progress is in
-    ``checkpoint``.  Per batch, work grows with the batch and the key
-    column, never with per-key Python calls.
+    Rows arrive in ``order``.  The keys seen so far are the query's state, kept
+    on the executors' disks and saved in ``checkpoint``, so a batch costs the
+    same however much came before it.  The sink takes each batch once, also if
+    the query is restarted half-way.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = _read_or_none(spark, sink)
-        if seen is not None:
-            seen = seen.filter(F.col("batch") < F.lit(batch_id)).select(key)
-        out = f"{sink.rstrip('/')}/batch={batch_id}"
-        first_arrivals(batch, seen, key, order).write.mode("overwrite").parquet(out)
-
-    writer = (stream.writeStream.foreachBatch(process)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="0 seconds")
-    return writer.start()
-
-
-def read_dedupe_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The rows written by ``start_dedupe``, without the batch column."""
-    return spark.read.parquet(sink).drop("batch")
+    conf = stream.sparkSession.conf
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    previous = conf.get(provider)
+    # The default keeps all keys in memory; the query takes the setting along when it starts.
+    conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return _start(first_in_batch(stream, key, order).dropDuplicates([key]), sink, checkpoint, available_now)
+    finally:
+        conf.set(provider, previous)

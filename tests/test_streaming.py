@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from revel import tables
 from revel.plans import audits, jobs
 from revel.session import scratch_path
-from revel.streaming.reviews import (read_dedupe_sink, review_stream, start_dedupe,
+from revel.streaming import reviews
+from revel.streaming.reviews import (review_stream, start_dedupe,
                                      start_monthly_counts,
                                      start_review_ingest)
 
@@ -28,7 +29,7 @@ def test_dedupe_stream_equals_batch(spark, odd):
     src, schema = arrivals(spark, odd)
     sink, ckpt = scratch_path(spark, "sink"), scratch_path(spark, "ckpt")
     start_dedupe(review_stream(spark, src, schema, 1), sink, ckpt).awaitTermination()
-    got = sorted(map(repr, read_dedupe_sink(spark, sink).collect()))
+    got = sorted(map(repr, spark.read.parquet(sink).collect()))
     exp = sorted(map(repr, audits.dedupe_reviews(tables.reviews(spark, odd))
                      .drop("n_copies").collect()))
     assert got == exp
@@ -43,12 +44,27 @@ def test_dedupe_restart_neither_loses_nor_repeats(spark, odd):
         time.sleep(0.05)
     q.stop()
     start_dedupe(review_stream(spark, src, schema, 1), sink, ckpt).awaitTermination()
-    got = read_dedupe_sink(spark, sink)
+    got = spark.read.parquet(sink)
     assert got.count() == got.select("review_id").distinct().count()
     exp = audits.dedupe_reviews(tables.reviews(spark, odd)).drop("n_copies")
     assert sorted(map(repr, got.collect())) == sorted(map(repr, exp.collect()))
 
 
+def test_copies_within_and_across_batches(spark, monkeypatch):
+    monkeypatch.setattr(reviews, "COMPACT_BYTES", 1)
+    source = scratch_path(spark, "arrivals")
+    schema = "review_id string, text string, line_no long"
+    batches = [[("a", "1", 1), ("b", "2", 2), ("a", "3", 3), (None, "4", 4)], [("b", "5", 5), ("c", "6", 6)], [("c", "7", 7), (None, "8", 8), ("a", "9", 9)]]
+    for rows in batches:
+        # The later copy stands first in its file.
+        spark.createDataFrame(rows[::-1], schema).coalesce(1).write.mode("append").parquet(source)
+        time.sleep(0.05)
+    sink, ckpt = scratch_path(spark, "sink"), scratch_path(spark, "ckpt")
+    stream = review_stream(spark, source, spark.createDataFrame([], schema).schema, 1)
+    start_dedupe(stream, sink, ckpt).awaitTermination()
+    assert {(r.review_id, r.text) for r in spark.read.parquet(sink).collect()} == {("a", "1"), ("b", "2"), ("c", "6"), (None, "4")}
+
+
 def test_ingest_stream_equals_batch(spark, odd):
     src, schema = arrivals(spark, odd)
     sink, ckpt = scratch_path(spark, "sink"), scratch_path(spark, "ckpt")
