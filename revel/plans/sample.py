@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revel.operators.keys import lookup_first_match
 from revel.operators.sampling import head_in_source_order
 from revel.session import checkpoint_root
 from revel.sources.json_array import write_json_array
-from revel.sources.json_lines import scan_json_lines
-from revel.tables import BUSINESS_SCHEMA, REVIEW_SCHEMA, USER_SCHEMA
+from revel.sources.json_lines import first_records, scan_json_lines
+from revel.tables import ENTITY_SCHEMAS
 
 
 @dataclass
@@ -78,15 +80,25 @@ def with_export_position(rows: DataFrame, file_col: str = "file_path",
             .drop("_off", "file_name", file_col))
 
 
-def read_entity_exports(spark: SparkSession, reviews: str, users: str, businesses: str
-                        ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Reviews, users and businesses read from their JSON Lines export files,
-    each with ``line_no`` its position in the export.  A malformed line, or
-    a value that does not fit its field, fails the job."""
-    out = [with_export_position(scan_json_lines(spark, path, schema))
-           for path, schema in ((reviews, REVIEW_SCHEMA), (users, USER_SCHEMA),
-                                (businesses, BUSINESS_SCHEMA))]
-    return out[0], out[1], out[2]
+def _records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    rows = scan_json_lines(spark, path, schema)
+    if "line_no" in schema.names:
+        return rows.drop("file_name", "file_path")
+    return with_export_position(rows)
+
+
+def sample_exports(spark: SparkSession, reviews: str, users: str, businesses: str, n: int = 1000,
+                   schemas: Mapping[str, T.StructType] = ENTITY_SCHEMAS) -> ReferentialSample:
+    """``referential_sample`` straight from the JSON Lines export files.
+
+    Of the reviews, only as many lines are read as it takes; of users and
+    businesses, all.  A malformed line, or a value that does not fit its field,
+    fails the job.  ``line_no`` is the record's position in its export, or the
+    field of that name where ``schemas`` has one.
+    """
+    return referential_sample(first_records(spark, reviews, schemas["review"], n),
+                              _records(spark, users, schemas["user"]),
+                              _records(spark, businesses, schemas["business"]), n)
 
 
 REFERENTIAL_SAMPLE_SQL = """

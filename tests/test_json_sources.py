@@ -2,17 +2,20 @@
 
 import json
 import os
+import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revel import tables
 from revel.plans import jobs
 from revel.session import scratch_path
 from revel.sources.json_array import read_json_array, read_json_coerced, write_json_array
-from revel.sources.json_lines import scan_json_lines, validate_lines
+from revel.sources.json_lines import first_records, read_lines, scan_json_lines, validate_lines
 from revel.functions.dates import parse_timestamp
+from revel.tables import REVIEW_SCHEMA
 
 
 def python_invalid(body):
@@ -151,3 +154,34 @@ def test_coerced_read_keeps_keys_and_types(spark):
     assert rows[0].review_id == "007" and isinstance(rows[0].stars, float)
     assert rows[1].date is None and rows[0].date.year == 2021
     assert back.schema["date"].dataType == T.TimestampNTZType()
+
+
+def test_lines_are_numbered_where_they_are_read(spark):
+    root = scratch_path(spark, "lines")
+    for name in ("a", "b"):
+        spark.range(5000).coalesce(1).select(F.format_string(f"{name} %d", "id")).write.text(f"{root}/{name}")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_lines(spark, root)
+        assert lines.rdd.getNumPartitions() > 4
+        assert lines.filter(F.split("body", " ")[1].cast("long") + 1 != F.col("line_no")).count() == 0
+        assert lines.count() == 10000
+        plan = lines._jdf.queryExecution().explainString(lines.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    exchanges = re.findall(r"\) (?:Broadcast)?Exchange\nInput[^\n]*", plan)
+    assert exchanges and not any("body" in e for e in exchanges)
+
+
+def test_first_records_open_no_later_file(spark):
+    root = scratch_path(spark, "records")
+    files = {"1": ['{"review_id": "a"}', "", '﻿{"review_id": "b"}'], "2": [" ", '{"review_id": "c", "stars": 2}', '{"review_id": "d"}'],
+             "3": ["not json"]}
+    for name, lines in files.items():
+        spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{root}/{name}")
+    take = lambda n: [(r.line_no, r.review_id) for r in first_records(spark, root, REVIEW_SCHEMA, n).collect()]
+    assert take(0) == [] and take(1) == [(1, "a")]
+    assert take(4) == [(1, "a"), (3, "b"), (5, "c"), (6, "d")]
+    with pytest.raises(Exception, match="malformed JSON line"):
+        take(5)

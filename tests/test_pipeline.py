@@ -86,7 +86,7 @@ def test_sample_from_json_lines_exports(spark):
     line, one business file; the sample follows file order across files."""
     import json
     import os
-    from revel.plans.sample import read_entity_exports, referential_sample
+    from revel.plans.sample import sample_exports
     root = scratch_path(spark, "exports")
     local = root[len("file:"):] if root.startswith("file:") else root
 
@@ -105,18 +105,18 @@ def test_sample_from_json_lines_exports(spark):
                                          {"user_id": "u1", "name": "x"},
                                          {"user_id": "u0", "name": "later copy"}])
     write("b", "export_f000_business.json", [{"business_id": "b1", "name": "B"}])
-    r, u, b = read_entity_exports(spark, f"{root}/r", f"{root}/u", f"{root}/b")
-    s = referential_sample(r, u, b, 3)
+    s = sample_exports(spark, f"{root}/r", f"{root}/u", f"{root}/b", 3)
     assert sorted(x.review_id for x in s.reviews.collect()) == ["a0", "a1", "a2"]
     assert {x.user_id: x.name for x in s.users.collect()} == {"u0": "first", "u1": "x"}
     assert [x.business_id for x in s.businesses.collect()] == ["b1"]
-    all_reviews = sorted((x.line_no, x.review_id) for x in r.collect())
+    whole = sample_exports(spark, f"{root}/r", f"{root}/u", f"{root}/b", 10)
+    all_reviews = sorted((x.line_no, x.review_id) for x in whole.reviews.collect())
     assert [rid for _, rid in all_reviews] == ["a0", "a1", "a2", "c0"]
     write("bad", "export_f000_review.json", [{"review_id": "x"}])
     with open(os.path.join(local, "bad", "export_f000_review.json"), "a") as h:
         h.write("{'review_id': 'y'}\n")  # single quotes: not JSON
     with pytest.raises(Exception, match="malformed JSON line"):
-        read_entity_exports(spark, f"{root}/bad", f"{root}/u", f"{root}/b")[0].collect()
+        sample_exports(spark, f"{root}/bad", f"{root}/u", f"{root}/b")
 
 
 def test_store_ingest_tables(spark, odd):
