@@ -36,5 +36,9 @@ def rename_fields(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def drop_fields(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Drop columns by exact name (dotted names are taken literally)."""
-    return df.drop(*list(names))
+    """Drop columns by exact name, dots taken literally; a missing one is an error."""
+    names = list(names)
+    missing = _missing(df, names)
+    if missing:
+        raise ValueError(f"columns not found: {missing}")
+    return df.select(*[f"`{c}`" for c in df.columns if c not in names])

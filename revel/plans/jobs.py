@@ -21,6 +21,7 @@ from revel.functions.literals import DICT_LITERAL_SQL_PATTERN
 from revel.functions.nested import flatten_structs, struct_entries
 from revel.functions.sentiment import Model, lexicon_model, review_sentiment
 from revel.functions.text import entity_from_file_name
+from revel.operators.columns import drop_fields
 from revel.operators.keys import (distinct_keys as distinct_key_values,
                                   first_row_per_key as first_per_key,
                                   lookup_first_match as first_match, semi_join_keys as semi_join)
@@ -384,7 +385,7 @@ def upsert_business_records(spark: SparkSession, base_dir: str, output: str | No
     root, database = _place(spark, output, database, "upsert")
     current = KeyedTable(spark, root, database, table, "business_id", b.schema)
     current.merge(b, "line_no")
-    return flatten_structs(current.rows().drop("bucket"), presence_flags=True)
+    return flatten_structs(drop_fields(current.rows(), ["bucket"]), presence_flags=True)
 
 
 def current_wide_table(spark: SparkSession, base_dir: str, output: str | None = None,

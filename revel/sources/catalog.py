@@ -3,6 +3,7 @@ and comma-delimited text tables created only when absent."""
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 from dataclasses import dataclass, field
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options under which comma-delimited text round-trips commas, quotes,
-# newlines, padding, empty strings and nulls.
+# newlines, padding and empty strings; each table adds its null marker.
 DELIMITED_OPTIONS = {
     "sep": ",",
     "header": "false",
@@ -20,7 +21,6 @@ DELIMITED_OPTIONS = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -116,10 +116,18 @@ def read_table(spark: SparkSession, name: str, database: str | None = None,
     return df.alias(alias) if alias else df
 
 
-def _without_null_marker(df: DataFrame) -> DataFrame:
+def delimited_options(table: str) -> dict[str, str]:
+    """How the files of a delimited table are written and read.
+
+    A table has a null marker of its own, so that a text such as ``\\N``, which
+    many tools write for null, stays a text.
+    """
+    return DELIMITED_OPTIONS | {"nullValue": "\\N-" + hashlib.sha256(table.encode()).hexdigest()[:16]}
+
+
+def _without_null_marker(df: DataFrame, marker: str) -> DataFrame:
     """Fail the write where a text is the marker that stands for null."""
-    marker = DELIMITED_OPTIONS["nullValue"]
-    error = F.raise_error(F.lit(f"the text {marker} cannot be told from null in a delimited table"))
+    error = F.raise_error(F.lit(f"the text {marker} cannot be told from null in this table"))
     return df.select(*[F.when(F.col(f"`{f.name}`") == marker, error).otherwise(F.col(f"`{f.name}`")).alias(f.name)
                        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema.fields])
 
@@ -137,18 +145,14 @@ def create_delimited_table_if_absent(spark: SparkSession, table: str, df: DataFr
     exists = spark.catalog.tableExists(table)
     if exists and not replace:
         return False
-    df = _without_null_marker(df)
+    options = delimited_options(table)
+    df = _without_null_marker(df, options["nullValue"])
     location = f"{root.rstrip('/')}/{table.split('.')[-1]}-{uuid.uuid4().hex[:12]}"
     if exists:
-        df.write.format("csv").options(**DELIMITED_OPTIONS).save(location)
+        df.write.format("csv").options(**options).save(location)
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
         spark.catalog.refreshTable(table)
         return True
-    (df.write.format("csv").options(**DELIMITED_OPTIONS).option("path", location)
+    (df.write.format("csv").options(**options).option("path", location)
        .mode("ignore").saveAsTable(table))
     return True
-
-
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read files written with ``DELIMITED_OPTIONS``."""
-    return spark.read.schema(schema).options(**DELIMITED_OPTIONS).csv(path)

@@ -12,7 +12,7 @@ from revel.plans.business import discover_flag_keys
 from revel.plans.ingest import ingest_entity
 from revel.plans.reports import businesses_open_at
 from revel.session import scratch_path
-from revel.sources.catalog import create_delimited_table_if_absent, ensure_database, register_parquet_table
+from revel.sources.catalog import create_delimited_table_if_absent, delimited_options, ensure_database, register_parquet_table
 from revel.sources.json_array import read_json_array
 from revel.sources.json_lines import scan_json_lines
 from revel.tables import BUSINESS_SCHEMA
@@ -49,12 +49,18 @@ def test_null_keys_are_spread_and_kept(spark):
     assert joined.count() == 1000 and joined.filter("v IS NOT NULL").count() == 0
 
 
-def test_null_marker_as_text_fails_the_write(spark):
+def test_texts_that_look_like_null_round_trip(spark):
     root = scratch_path(spark, "marker")
     ensure_database(spark, "test_db")
+    name = f"test_db.marker_{root.rsplit('-', 1)[-1]}"
+    rows = [("\\N", "a"), (None, "b"), ("", "c"), ("null", "\\N"), ("\\\\N", None)]
+    table = spark.createDataFrame(rows, "a string, b string")
+    for replace in (False, True):
+        create_delimited_table_if_absent(spark, name, table, root, replace)
+        assert {tuple(r) for r in spark.table(name).collect()} == set(rows)
+    marker = delimited_options(name)["nullValue"]
     with pytest.raises(Exception, match="cannot be told from null"):
-        create_delimited_table_if_absent(spark, f"test_db.marker_{root.rsplit('-', 1)[-1]}",
-                                         spark.createDataFrame([("\\N",)], "a string"), root)
+        create_delimited_table_if_absent(spark, name, spark.createDataFrame([(marker, "a")], "a string, b string"), root, True)
 
 
 def test_registering_again_shows_new_columns(spark):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revel import tables
+from revel.operators.columns import drop_fields
 from revel.operators.joins import join_dimension, salted_join
 from revel.operators.keys import first_row_per_key, last_row_per_key
 from revel.operators.ordered import running_max_before
@@ -181,3 +182,10 @@ def test_hot_key_is_spread_over_tasks(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_drop_fields_takes_exact_names(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "`a.b` int, a int, c int")
+    assert drop_fields(df, ["a.b", "c"]).columns == ["a"]
+    with pytest.raises(ValueError, match="not found"):
+        drop_fields(df, ["A"])
