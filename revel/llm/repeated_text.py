@@ -86,6 +86,27 @@ def _read_pieces(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(read, "anchor long, id long, start long, piece binary")
 
 
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted pieces of each text, one row each."""
+    for part in text_slices(batches, 1 << 20):
+        texts = part.column(1).cast(pa.large_binary())
+        limits = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        row, wanted = part.column(2).value_lengths().to_numpy(), part.column(2).flatten()
+        row = np.repeat(np.arange(len(row)), row)
+        start, size = (wanted.field(name).to_numpy() for name in ("start", "size"))
+        # Texts that share an id can differ in length.
+        inside = np.flatnonzero(start + size <= np.diff(limits)[row])
+        for some in np.array_split(inside, size.sum() // (16 << 20) + 1):
+            offsets = np.concatenate([[0], np.cumsum(size[some], dtype=np.int64)])
+            taken = data[np.arange(offsets[-1]) + np.repeat(limits[row[some]] + start[some] - offsets[:-1], size[some])]
+            pieces = pa.BinaryArray.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken)])
+            at = pa.array(some)
+            yield pa.RecordBatch.from_arrays(
+                [wanted.field("block").take(at), part.column(0).take(pa.array(row[some])), wanted.field("start").take(at), pieces,
+                 wanted.field("split").take(at)], names=["block", "id", "start", "piece", "split"])
+
+
 def _match_block(length: int):
     """Compare the pieces of one block through a suffix array."""
     def match(block: pa.Table) -> pa.Table:
@@ -125,21 +146,28 @@ def repeated_ranges(docs: DataFrame, length: int, folder: str) -> DataFrame:
     corpus too; ranges can overlap."""
     repeated = stored(_read_anchors(docs, length).groupBy("anchor").count().filter("count > 1").select("anchor"),
                       f"{folder}/anchors")
-    pieces = stored(_read_pieces(docs, length).join(broadcast_if_small(repeated, 4_000_000), "anchor")
-                    .withColumn("content", F.xxhash64("piece")), f"{folder}/pieces")
-    distinct = stored(pieces.groupBy("anchor", "content", "piece")
-                      .agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")), f"{folder}/distinct")
-    copies = (pieces.select("anchor", "content", "id", "start", F.length("piece").alias("size"))
-              .join(distinct.filter("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
-              .filter(F.struct("id", "start") != F.col("first"))
+    # Neighbouring pieces overlap, so only a hash of each goes to disk.  Pieces are
+    # taken for equal if their hashes and those of their anchors are.
+    pieces = stored(_read_pieces(docs, length)
+                    .select("anchor", F.xxhash64("piece").alias("content"), "id", "start", F.length("piece").alias("size"))
+                    .join(broadcast_if_small(repeated, 4_000_000), "anchor"), f"{folder}/pieces")
+    distinct = stored(pieces.groupBy("anchor", "content")
+                      .agg(F.min(F.struct("id", "start", "size")).alias("first"), F.count("*").alias("n")), f"{folder}/distinct")
+    copies = (pieces.join(distinct.filter("n > 1").select("anchor", "content", F.col("first.id").alias("first_id"),
+                                                          F.col("first.start").alias("first_start")), ["anchor", "content"])
+              .filter("id != first_id OR start != first_start")
               .select("id", F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end")))
 
+    # Where one anchor has different pieces, the text of each is read again, once.
     counts = distinct.groupBy("anchor").agg(F.count("*").alias("n_pieces")).filter("n_pieces > 1")
-    rivals = distinct.drop("n").join(counts, "anchor")
-    total = rivals.agg(F.sum(F.length("piece"))).first()[0] or 0
+    rivals = stored(distinct.join(counts, "anchor").select("anchor", "content", "n_pieces", "first.*"), f"{folder}/rivals")
+    total = rivals.agg(F.sum("size")).first()[0] or 0
     parts = F.ceil(F.col("n_pieces") / PIECES_PER_BLOCK)
     block = F.pmod(F.xxhash64("anchor", F.pmod("content", parts)), F.lit(total // BLOCK_BYTES + 1))
-    matched = stored(rivals.select(block.alias("block"), "first.id", "first.start", "piece", (parts > 1).alias("split"))
+    wanted = (rivals.select("id", "start", "size", block.alias("block"), (parts > 1).alias("split"))
+              .groupBy("id").agg(F.collect_list(F.struct("start", "size", "block", "split")).alias("wanted")))
+    matched = stored(docs.join(wanted, "id").select("id", "text", "wanted").mapInArrow(
+        _cut_pieces, "block long, id long, start long, piece binary, split boolean")
                      .groupBy("block").applyInArrow(_match_block(length), "id long, begin long, end long, string binary"),
                      f"{folder}/matched")
     unsettled = matched.filter("string IS NOT NULL")
