@@ -219,7 +219,8 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
                  pa.array(columns[3]), pa.array(columns[4], pa.binary())],
                 names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    found = (texts.join(broadcast_if_small(spans, 200_000), "id", "left")
+    # A document can have any number of ranges, so their rows say little of their size.
+    found = (texts.join(spans, "id", "left")
              .mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
              .withColumnRenamed("id", id_col))
     return found if with_text else found.drop("kept")
