@@ -40,7 +40,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int = 2_000_000) -> DataFrame
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
-def stored(table: DataFrame, path: str) -> DataFrame:
+def stored(table: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     """Write a table to a new folder and read it back, which cuts its lineage."""
-    table.write.parquet(path)
+    table.write.parquet(path, compression=compression)
     return table.sparkSession.read.parquet(path)

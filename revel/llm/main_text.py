@@ -9,7 +9,6 @@ such runs are template text; the others are kept whole, in page order.
 
 from __future__ import annotations
 
-import hashlib
 import html
 import re
 import zlib
@@ -26,14 +25,15 @@ from revel.llm.suffix_array import equal_neighbours, sort_suffixes
 from revel.llm.url_filter import url_host
 from revel.session import scratch_path
 
+#: A quote opens a value only after "=".  No part is tried in two ways, so time follows the length of a page.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?/][^>]*+>", re.S | re.I)
 #: Elements that stay inside a line of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold no article text.  A header does inside an article.
-ASIDE = set("head nav footer aside form button select dialog iframe menu".split())
+ASIDE = set("head nav footer aside form button select dialog iframe menu svg".split())
 #: Words of a class, id or role that mark such a part in any element.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
@@ -72,6 +72,10 @@ def text_blocks(page: str) -> list[str]:
     # Open elements, each with what was set aside and the articles around it.
     opened: list[tuple[str, str, int]] = []
     aside, article = "", 0
+    # How many elements of each name are open: most end tags without a start are told by it.
+    n_open: Counter[str] = Counter()
+    # A tag that the end of the page cuts off ends there.
+    end, page = len(page), page + ">"
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(line)).split())
@@ -82,9 +86,12 @@ def text_blocks(page: str) -> list[str]:
     def close(name: str, limits: set[str]) -> None:
         """End the innermost element of this name, and all inside it."""
         nonlocal aside, article
+        if not n_open[name]:
+            return
         for k in range(len(opened) - 1, -1, -1):
             if opened[k][0] == name:
                 _, aside, article = opened[k]
+                n_open.subtract(element for element, _, _ in opened[k:])
                 del opened[k:]
                 return
             if opened[k][0] in limits:
@@ -104,9 +111,12 @@ def text_blocks(page: str) -> list[str]:
             continue
         for ended, limits in ENDS.get(name, {}).items():
             close(ended, limits)
-        if name in VOID:
+        if name == "br" and not aside:
+            line.append(" ")
+        if name in VOID or name == "svg" and found[4].endswith("/"):
             continue
         opened.append((name, aside, article))
+        n_open[name] += 1
         words = {word for parts in NAMES.findall(found[4]) for part in parts for word in part.lower().split()} if "=" in found[4] else set()
         if name in ("article", "main"):
             article += 1
@@ -120,33 +130,35 @@ def text_blocks(page: str) -> list[str]:
         if aside and not opened[-1][1]:
             end_block()
     if not aside:
-        line.append(page[at:])
+        line.append(page[at:end])
     end_block()
     return blocks
 
 
-def _run_keys(hosts: list[str], words: list[list[str]], n_words: int) -> np.ndarray:
-    """For each word, a hash of its host and the ``n_words`` words from it on,
-    the same in every task.  Runs that go on into the next text are no runs."""
-    memo: dict[str, int] = {}
+def _tokens(host: str | None, text: str) -> np.ndarray:
+    """Two bytes for each word of a text.  The host is part of them, so runs of
+    different hosts do not meet."""
+    seed = zlib.crc32((host or "").encode())
+    words = text.replace("\n", " ").encode().split(b" ")
+    return np.fromiter((zlib.crc32(word, seed) & 0xFFFF for word in words), np.uint16, len(words))
 
-    def number(word: str) -> int:
-        if word not in memo:
-            memo[word] = int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little")
-        return memo[word]
 
-    sizes = [len(ws) for ws in words]
-    each = np.fromiter((number(w) for ws in words for w in ws), np.uint64, sum(sizes))
-    keys = np.repeat(np.array([number(h) for h in hosts], np.uint64), sizes)
-    factor = 1
+def _run_keys(tokens: np.ndarray, n_words: int) -> np.ndarray:
+    """For each word, a hash of the ``n_words`` words from it on, the same in
+    every task.  Runs that go on into the next text are no runs."""
+    keys, factor = np.zeros(len(tokens), np.uint64), 1
+    each = tokens.astype(np.uint64) + np.uint64(1)
     for k in range(min(n_words, len(each))):
         factor = factor * 0x9E3779B97F4A7C15 % 2 ** 64
         keys[:len(each) - k] += each[k:] * np.uint64(factor)
     return keys.view(np.int64)
 
 
-def _words(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
+def _as_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches):
+        tokens = [_tokens(h, t).tobytes() for h, t in zip(part.column(0).to_pylist(), part.column(1).to_pylist())]
+        yield pa.RecordBatch.from_arrays([part.column(0), pa.array(tokens, pa.binary()), part.column(2), part.column(3)],
+                                         names=["host", "tokens", "n_texts", "block"])
 
 
 def _find_runs(n_words: int, page_share: float, least_pages: int):
@@ -154,15 +166,12 @@ def _find_runs(n_words: int, page_share: float, least_pages: int):
     on that share of all its texts is one of them in some block at least."""
     def find(block: pa.Table) -> pa.Table:
         hosts = block.column("host").to_pylist()
-        words = [_words(text) for text in block.column("text").to_pylist()]
+        each = [np.frombuffer(tokens, np.uint16) for tokens in block.column("tokens").to_pylist()]
         n_texts = block.column("n_texts").to_numpy()
-        sizes = np.array([len(w) for w in words])
-        # Two bytes a word; the host is part of it, so hosts do not mix.
-        memo: dict[tuple[str, str], int] = {}
-        tokens = np.fromiter((memo[k] if (k := (h, w)) in memo else memo.setdefault(k, zlib.crc32(w.encode(), zlib.crc32(h.encode())) & 0xFFFF)
-                              for h, ws in zip(hosts, words) for w in ws), np.uint16, int(sizes.sum()))
+        sizes = np.array([len(tokens) for tokens in each])
+        tokens = np.concatenate(each)
         data = tokens.astype(">u2").view(np.uint8)
-        page = np.repeat(np.arange(len(words)), sizes)
+        page = np.repeat(np.arange(len(each)), sizes)
         left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(tokens))
         found = np.zeros(0, np.int64)
         if len(tokens) >= n_words:
@@ -171,13 +180,13 @@ def _find_runs(n_words: int, page_share: float, least_pages: int):
             order = order[left[order // 2] >= n_words]
             run = np.cumsum(~equal_neighbours(data, order, 2 * n_words)) - 1
             order //= 2
-            pairs = np.unique(run * len(words) + page[order]) // len(words)
+            pairs = np.unique(run * len(each) + page[order]) // len(each)
             n_pages = np.bincount(pairs, minlength=len(run))[run] if len(run) else run
             per_host = Counter(hosts)
             here = np.array([per_host[host] for host in hosts])
             needed = np.maximum(np.where(here == n_texts, least_pages, 1), page_share * here)
             found = order[n_pages >= needed[page[order]]]
-        keys, first = np.unique(_run_keys(hosts, words, n_words)[found] if len(found) else found, return_index=True)
+        keys, first = np.unique(_run_keys(tokens, n_words)[found], return_index=True)
         at = page[found[first]]
         return pa.table({"host": pa.array([hosts[i] for i in at], pa.string()), "run": pa.array(keys, pa.int64()),
                          "n_texts": pa.array(n_texts[at], pa.int64())})
@@ -191,8 +200,8 @@ def _list_runs(n_words: int):
         for part in text_slices(batches):
             hosts = part.column(2).to_pylist()
             for row, text in enumerate(part.column(1).to_pylist()):
-                words = _words(text)
-                runs = _run_keys([hosts[row]], [words], n_words)[:max(0, len(words) - n_words + 1)]
+                tokens = _tokens(hosts[row], text)
+                runs = _run_keys(tokens, n_words)[:max(0, len(tokens) - n_words + 1)]
                 first = np.zeros(len(runs), bool)
                 first[np.unique(runs, return_index=True)[1]] = True
                 yield pa.RecordBatch.from_arrays(
@@ -203,7 +212,7 @@ def _list_runs(n_words: int):
 
 def _without_runs(text: str, starts: list[int], n_words: int) -> str:
     """The lines of a text that do not mostly consist of the given runs."""
-    covered = np.zeros(len(_words(text)) + 1, np.int64)
+    covered = np.zeros(text.count(" ") + text.count("\n") + 2, np.int64)
     np.add.at(covered, np.array(starts), 1)
     np.add.at(covered, np.array(starts) + n_words, -1)
     keep, kept, at = np.cumsum(covered)[:-1] == 0, [], 0
@@ -240,7 +249,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                                              names=["id", "url", "host", "text"])
 
     texts = stored(source.mapInArrow(parse, f"id {id_type}, url string, host string, text string")
-                   .withColumns({"key": F.xxhash64("host", "text"), "row": F.monotonically_increasing_id()}), f"{folder}/texts")
+                   .withColumns({"key": F.xxhash64("host", "text"), "row": F.monotonically_increasing_id()}), f"{folder}/texts", "zstd")
     # One page for each text of a host, where there are enough of them.
     distinct = stored(texts.groupBy("host", "key").agg(F.min("row").alias("row"), F.max(F.length("text")).alias("size")),
                       f"{folder}/distinct")
@@ -252,7 +261,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     chosen = stored(distinct.join(broadcast_if_small(hosts, 500_000), "host").select("row", "n_texts", block.alias("block")),
                     f"{folder}/chosen")
     compared = texts.select("row", "key", "host", "text").join(broadcast_if_small(chosen), "row")
-    possible = stored(compared.select("host", "text", "n_texts", "block").groupBy("block")
+    # Their tokens go to the blocks, not the texts.
+    possible = stored(compared.select("host", "text", "n_texts", "block")
+                      .mapInArrow(_as_tokens, "host string, tokens binary, n_texts long, block long").groupBy("block")
                       .applyInArrow(_find_runs(n_words, page_share, least_pages), "host string, run long, n_texts long")
                       .distinct(), f"{folder}/possible")
     runs = (compared.join(broadcast_if_small(stored(possible.select("host").distinct(), f"{folder}/open"), 500_000), "host", "left_semi")

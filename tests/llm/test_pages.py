@@ -1,5 +1,9 @@
 """Operators on web pages, over small made-up pages."""
 
+import time
+
+import pytest
+
 from revel.llm import main_text
 from revel.llm.main_text import extract_main_text, text_blocks
 from revel.llm.url_filter import filter_urls, train_url_model
@@ -62,6 +66,22 @@ def test_parts_set_aside_end_where_their_elements_do():
     assert text_blocks('<article>one<article class="comment">x</article> two</article>') == ["one", "two"]
 
 
+def test_faulty_markup_loses_no_text():
+    assert text_blocks("<p>one</p><svg class='i'/><p>two</p><svg><title>x</title><text>y</text></svg><p>three") == ["one", "two", "three"]
+    assert text_blocks("<p><a title='it's'>one</a></p><p>two</p><p>it's three</p>") == ["one", "two", "it's three"]
+    assert text_blocks('<p><a href="x" ">one</a> <b "c>two</b> <i x = "a>b">three</i>') == ["one two three"]
+    assert text_blocks("one<br>two<br/> three<wbr>four") == ["one two threefour"]
+    assert text_blocks("<p>2 < 3 > 1") == ["2 < 3 > 1"] and text_blocks("<p>one</p>two <a href=") == ["one", "two"]
+    assert text_blocks("a > b") == ["a > b"] and text_blocks("one <") == ["one <"]
+
+
+@pytest.mark.parametrize("part", ['<a "', "<a ='", "<div></b>", "<b></i><div>", "<!x", "<p><li><td>", "<svg>", "<a b='c' ", "</", "<title"])
+def test_time_follows_the_length_of_a_page(part):
+    began = time.process_time()
+    text_blocks(part * 60_000)
+    assert time.process_time() - began < 5
+
+
 def test_text_that_a_host_repeats_is_removed(spark):
     template = "read more of our stories every day on this site and tell all your friends"
     rows = [(i, f"http://a.com/{i}", f"<p>{template}</p><p>story number {i} is told here</p>") for i in range(8)]
