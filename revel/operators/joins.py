@@ -2,20 +2,18 @@
 
 A key that holds a large share of the fact rows (one business with a tenth
 of all reviews, say) would put all of them into one shuffle partition of a
-sort-merge join.  ``join_dimension`` finds such keys with a one-pass
-frequent-items sketch over the fact's key column, gives each hot key a
-number of salt values proportional to its row count, spreads the fact rows
-of that key over the salts by a hash of stable row columns, and replicates
-the matching dimension rows once per salt.  Other keys get salt 0 and join
-as usual.  The plan stays a single scan of the fact table; the only extra
-work is the sketch over one column.
+sort-merge join.  ``join_dimension`` counts the rows of each key, gives those
+above what a task should get a number of salt values in proportion, spreads the
+fact rows of such a key over the salts by a hash of stable row columns, and
+replicates the matching dimension rows once per salt.  Other keys get salt 0 and
+join as usual.  The extra work reads the key columns only.
 """
 
 from __future__ import annotations
 
 import math
 from collections import OrderedDict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,63 +21,89 @@ from pyspark.sql import functions as F
 from revel.operators.sketches import hot_keys
 
 
-def _salts_map(counts: dict, rows_per_task: int) -> Column | None:
-    entries = []
-    for key, n in counts.items():
-        if n > rows_per_task:
-            entries += [F.lit(key), F.lit(int(math.ceil(n / rows_per_task)))]
-    return F.create_map(*entries) if entries else None
+# For each hot key, how many salts its rows are spread over.
+Salts = Mapping[object, int]
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, salts: Column | None,
+def _salts(counts: Mapping[object, int], rows_per_task: int) -> Salts | None:
+    return {k: math.ceil(n / rows_per_task) for k, n in counts.items() if n > rows_per_task} or None
+
+
+def _counts_above(fact: DataFrame, keys: Iterable[str], rows: int) -> dict[str, dict[object, int]]:
+    """The values of each key column that more than ``rows`` rows have, with their
+    counts: one for every ``rows`` rows of the table at most."""
+    keys = list(keys)
+    if fact.select(*keys).count() <= rows:
+        return {k: {} for k in keys}
+    return {k: {r[0]: r["count"] for r in fact.groupBy(k).count().filter(F.col(k).isNotNull() & (F.col("count") > rows)).collect()}
+            for k in keys}
+
+
+def _with_salts(df: DataFrame, key: str, salts: Salts | Column | None) -> DataFrame:
+    """Add ``_salts``, the number of salts of each row's key."""
+    if salts is None:
+        return df.withColumn("_salts", F.lit(1))
+    if isinstance(salts, Column):
+        return df.withColumn("_salts", F.coalesce(F.element_at(salts, F.col(key)), F.lit(1)))
+    kind = df.schema[key].dataType.simpleString()
+    hot = df.sparkSession.createDataFrame(list(salts.items()), f"_hot {kind}, _salts int")
+    return (df.join(F.broadcast(hot), df[key] == hot["_hot"], "left").drop("_hot")
+            .withColumn("_salts", F.coalesce("_salts", F.lit(1))))
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, salts: Salts | Column | None,
                 salt_by: Iterable[str], how: str = "inner") -> DataFrame:
     """Join on ``key`` with hot keys spread over several salt values.
 
-    ``salts`` maps hot key values to their salt count (others use one);
+    ``salts`` gives hot key values their number of salts (others use one);
     ``salt_by`` names fact columns whose hash picks a row's salt, so a
     recomputed task makes the same choice.  Null keys match nothing; an outer
     join keeps their rows and spreads them over all tasks.
     """
     if salts is None and how == "inner":
         return fact.join(dim, key, how)
-    n_salts = F.lit(1) if salts is None else F.coalesce(F.element_at(salts, F.col(key)), F.lit(1))
-    spread = F.when(F.col(key).isNull(), F.lit(1 << 16)).otherwise(n_salts)
-    f = fact.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), spread))
-    d = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    spread = F.when(F.col(key).isNull(), F.lit(1 << 16)).otherwise(F.col("_salts"))
+    f = (_with_salts(fact, key, salts).withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), spread))
+         .drop("_salts"))
+    d = _with_salts(dim, key, salts).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return f.join(d, [key, "_salt"], how).drop("_salt")
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, salt_by: Iterable[str],
-                   how: str = "inner", hot_fraction: float = 0.002,
+                   how: str = "inner", hot_fraction: float | None = None,
                    rows_per_task: int = 1_000_000, hot: dict | None = None) -> DataFrame:
-    """Join a dimension to a fact table, salting keys with ``hot_fraction`` of the rows.
+    """Join a dimension to a fact table, salting every key with more than
+    ``rows_per_task`` rows.
 
-    ``hot`` may pass known hot-key counts and skip the sketch.
+    With ``hot_fraction`` only keys with that share of the rows are looked for,
+    which takes a single pass.  ``hot`` may pass known counts and skip the search.
     """
     if hot is None:
-        hot = hot_keys(fact, [key], min_fraction=hot_fraction)[key]
-    return salted_join(fact, dim, key, _salts_map(hot, rows_per_task), list(salt_by), how)
+        salts = hot_key_salts(fact, [key], hot_fraction, rows_per_task)[key]
+    else:
+        salts = _salts(hot, rows_per_task)
+    return salted_join(fact, dim, key, salts, list(salt_by), how)
 
 
 _FOUND: OrderedDict = OrderedDict()
 
 
-def hot_key_salts(fact: DataFrame, keys: Iterable[str], hot_fraction: float = 0.002,
-                  rows_per_task: int = 1_000_000) -> dict[str, Column | None]:
-    """Salt maps for several key columns from one sketch pass over ``fact``.
+def hot_key_salts(fact: DataFrame, keys: Iterable[str], hot_fraction: float | None = None,
+                  rows_per_task: int = 1_000_000) -> dict[str, Salts | None]:
+    """Salts of several key columns, for ``salted_join``; see ``join_dimension``.
 
-    The sketch result is remembered per query plan (``semanticHash``) for
+    The counts are remembered per query plan (``semanticHash``) for
     the session, so reports built on the same fact plan do not repeat the
-    pass.  A remembered result can only be stale in balance, never in
-    rows: salting joins every key correctly whatever the map says.
+    search.  A remembered result can only be stale in balance, never in
+    rows: salting joins every key correctly whatever it says.
     """
     keys = list(keys)
     memo = (fact.sparkSession.sparkContext.applicationId, fact.semanticHash(), tuple(keys),
-            hot_fraction)
+            hot_fraction, rows_per_task)
     found = _FOUND.get(memo)
     if found is None:
-        found = hot_keys(fact, keys, min_fraction=hot_fraction)
+        found = _counts_above(fact, keys, rows_per_task) if hot_fraction is None else hot_keys(fact, keys, min_fraction=hot_fraction)
         _FOUND[memo] = found
         while len(_FOUND) > 64:
             _FOUND.popitem(last=False)
-    return {k: _salts_map(v, rows_per_task) for k, v in found.items()}
+    return {k: _salts(v, rows_per_task) for k, v in found.items()}

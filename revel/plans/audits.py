@@ -63,7 +63,7 @@ WHERE date IS NULL OR stars IS NULL OR stars NOT IN (1, 2, 3, 4, 5)
 
 
 def with_key_multiplicity(reviews: DataFrame, users: DataFrame, businesses: DataFrame,
-                          hot_fraction: float = 0.002) -> DataFrame:
+                          hot_fraction: float | None = None) -> DataFrame:
     """Reviews with ``n_user_rows`` and ``n_business_rows``: how many users and
     businesses rows carry the review's keys (0 for a null or unknown key).
 

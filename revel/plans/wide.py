@@ -20,13 +20,13 @@ USER_SIDE = ["user_id", "user_name", "review_count_of_user", "cool"]
 
 
 def review_wide_table(reviews: DataFrame, users: DataFrame, businesses: DataFrame,
-                      hot_fraction: float = 0.002, rows_per_task: int = 1_000_000) -> DataFrame:
+                      hot_fraction: float | None = None, rows_per_task: int = 1_000_000) -> DataFrame:
     """Inner-join processed reviews to processed businesses and users.
 
     Null or unknown keys drop out; repeated dimension keys multiply rows.
     ``cool`` is the user's, ``useful`` the review's.  Each dimension is
-    projected to the columns the table needs before the join.  Keys holding
-    at least ``hot_fraction`` of the reviews are salted (see
+    projected to the columns the table needs before the join.  Keys with
+    more than ``rows_per_task`` reviews are salted (see
     ``revel.operators.joins``) so no join task receives them whole.
     """
     order_cols = ["line_no"] if "line_no" in reviews.columns else []

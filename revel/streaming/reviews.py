@@ -6,14 +6,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revel.functions.dates import month_start, parse_timestamp
 from revel.functions.sentiment import Model, lexicon_model
-from revel.operators.joins import salted_join
+from revel.operators.joins import Salts, salted_join
 from revel.operators.merge import replace_table
 from revel.plans.common import rating_or_null
 from revel.plans.review import process_review
@@ -55,7 +55,7 @@ def start_wide_table_append(stream: DataFrame, users: DataFrame, businesses: Dat
                             sink: str, checkpoint: str,
                             model_factory: Callable[[], Model] = lexicon_model,
                             available_now: bool = True,
-                            salts: dict[str, Column | None] | None = None) -> StreamingQuery:
+                            salts: dict[str, Salts | None] | None = None) -> StreamingQuery:
     """Join arriving reviews to the current processed user and business
     tables (stream-static inner joins) and append the wide rows.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from revel import tables
 from revel.operators.columns import drop_fields
-from revel.operators.joins import join_dimension, salted_join
+from revel.operators.joins import hot_key_salts, join_dimension, salted_join
 from revel.operators.keys import first_row_per_key, last_row_per_key
 from revel.operators.ordered import running_max_before
 from revel.operators.sampling import head_in_source_order, stratified_sample
@@ -97,6 +97,18 @@ def test_salted_plan_spreads_hot_key(spark):
     assert len(per_salt) == 8 and joined.count() == 2000
 
 
+def test_every_key_above_the_limit_is_salted(spark):
+    # 3,000 keys of one or two rows and a few larger ones, none of which has a hundredth of the rows.
+    fact = spark.range(6000).select(F.col("id").alias("line_no"), F.when(F.col("id") < 60, F.lit("a")).when(F.col("id") < 90, F.lit("b"))
+                                    .when(F.col("id") > 5900, None).otherwise(F.concat(F.lit("k"), F.col("id") % 3000)).alias("key"))
+    assert hot_key_salts(fact, ["key"], rows_per_task=25)["key"] == {"a": 3, "b": 2}
+    assert hot_key_salts(fact, ["key"], rows_per_task=6000)["key"] is None
+    dim = spark.createDataFrame([("a", 1), ("b", 2), ("k95", 3)], "key string, v int")
+    for how in ("inner", "left"):
+        joined = join_dimension(fact, dim, "key", ["line_no"], how, rows_per_task=25)
+        assert sorted(map(repr, joined.collect())) == sorted(map(repr, fact.join(dim, "key", how).select(*joined.columns).collect()))
+
+
 def test_heavy_hitters(spark, sf01):
     r = tables.reviews(spark, sf01)
     n = r.count()
