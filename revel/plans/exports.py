@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +53,43 @@ def _count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                            columns=["entity", "path", "json_type", "n", "low", "high"])
 
 
+def _paths_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct field paths of each file in a batch."""
+    for batch in batches:
+        found = set()
+        for file_name, body in zip(batch["file_name"], batch["body"]):
+            record = json.loads(body, parse_int=lambda _: 0, parse_float=lambda _: 0.0)
+            found.update((file_name, path.encode("utf-8", "replace").decode()) for path, _ in _fields(record))
+        yield pd.DataFrame(list(found), columns=["file_name", "path"])
+
+
+def schema_change_log(lines: DataFrame) -> DataFrame:
+    """Where fields appear in an entity's export files, vanish or come back.
+
+    Files follow each other by their smallest ``line_id``.  A file has a field if
+    any of its valid lines does, with a value or null; paths are those of
+    ``export_schema_profile``.  One row per file and path: ``entity``,
+    ``file_name``, ``path``, ``change`` (``new``, ``missing`` or ``back``) and
+    ``previous_file``.
+    """
+    tagged = with_entity(lines).withColumn("text", strip_bom("body"))
+    in_order = Window.partitionBy("entity").orderBy("first_line", "file_name")
+    files = (tagged.groupBy("entity", "file_name").agg(F.min("line_id").alias("first_line"))
+             .select("entity", "file_name", F.row_number().over(in_order).alias("number"),
+                     F.lag("file_name").over(in_order).alias("previous_file"),
+                     F.count("*").over(Window.partitionBy("entity")).alias("n_files")))
+    valid = parse_lines(tagged, T.StructType([]), keep=["file_name", "text"]).withColumnRenamed("text", "body")
+    held = valid.mapInPandas(_paths_of_files, "file_name string, path string").distinct().join(files, "file_name")
+    by_path = Window.partitionBy("entity", "path").orderBy("number")
+    number, before, after = F.col("number"), F.lag("number").over(by_path), F.lead("number").over(by_path)
+    begins = F.when(before.isNull(), "new").when(before < number - 1, "back")
+    ends = F.when(F.coalesce(after, F.col("n_files") + 1) > number + 1, "missing")
+    changes = (held.select("entity", "path", F.array(F.struct(number.alias("number"), begins.alias("change")),
+                                                     F.struct((number + 1).alias("number"), ends.alias("change"))).alias("changes"))
+               .select("entity", "path", F.inline("changes")).filter("change IS NOT NULL"))
+    return changes.join(files, ["entity", "number"]).select("entity", "file_name", "path", "change", "previous_file")
+
+
 def export_schema_profile(lines: DataFrame) -> DataFrame:
     """Which fields and JSON types the export lines of each entity hold.
 

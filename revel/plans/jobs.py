@@ -39,6 +39,7 @@ from revel.plans.pipeline import end_to_end as run_flow
 from revel.plans.review import SENTIMENT_COL, process_review as review_table
 from revel.plans.sample import referential_sample as sample_of
 from revel.plans.user import process_user as user_table
+from revel.plans.words import distinctive_review_words as words_of
 from revel.plans.wide import WIDE_COLUMNS, review_wide_table as wide_of
 from revel.session import scratch_path
 from revel.sources.catalog import (create_delimited_table_if_absent, ensure_database,
@@ -293,6 +294,11 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.late_arrival_report(tables.reviews(spark, base_dir))
 
 
+def distinctive_review_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words that each business's reviews use most above expectation."""
+    return words_of(tables.reviews(spark, base_dir), scratch_path(spark, "review-words"))
+
+
 # ---- sketches and sampling -------------------------------------------------
 
 def approx_distinct_reviewers_per_business(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -503,6 +509,11 @@ def export_schema_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.export_schema_profile(tables.raw_lines(spark, base_dir))
 
 
+def schema_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """File by file, which fields newly appear in the exports, vanish or come back."""
+    return exports.schema_change_log(tables.raw_lines(spark, base_dir))
+
+
 def ingest_raw_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load review, user and business export lines into typed tables, with
     malformed lines quarantined per entity; return the review table."""
