@@ -33,9 +33,11 @@ from revel.plans.business import (BUSINESS_COLUMNS, attribute_entries, attribute
                                   process_business as business_table, stored_flags)
 from revel.plans.competition import local_competition as competition_of
 from revel.plans.current import merge_into_wide_table
+from revel.plans.documents import document_records, exports_to_json_documents as write_documents
 from revel.plans.friends import friend_influence as influence_of
 from revel.plans.ingest import store_ingest, store_typed
 from revel.plans.pipeline import end_to_end as run_flow
+from revel.plans.ratings import adjusted_business_ratings as adjusted_ratings
 from revel.plans.review import SENTIMENT_COL, process_review as review_table
 from revel.plans.sample import referential_sample as sample_of
 from revel.plans.user import process_user as user_table
@@ -590,6 +592,20 @@ def friend_influence(spark: SparkSession, base_dir: str, output: str | None = No
     return influence_of(tables.users(spark, base_dir), output or scratch_path(spark, "friend-influence"))
 
 
+def adjusted_business_ratings(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Each business's mean rating, corrected for its reviewers' leniency; the
+    rounds are stored in a new folder ``output``."""
+    return adjusted_ratings(tables.reviews(spark, base_dir), output or scratch_path(spark, "adjusted-ratings"))
+
+
+def exports_to_json_documents(spark: SparkSession, base_dir: str, output: str | None = None,
+                              n: int | None = None) -> DataFrame:
+    """Write the export's reviews (or the first ``n``), with their users and
+    businesses, as JSON array documents; return what these hold."""
+    folders = write_documents(tables.raw_lines(spark, base_dir), output or scratch_path(spark, "documents"), n)
+    return document_records(spark, folders)
+
+
 def local_competition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per open business, the open rivals of its kind within two kilometres."""
     return competition_of(tables.businesses(spark, base_dir))

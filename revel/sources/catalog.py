@@ -62,12 +62,13 @@ def register_and_report(spark: SparkSession, name: str, path: str) -> RescanRepo
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source="parquet")
         return RescanReport()
-    if _location(spark, name).rstrip("/") != _qualified(spark, path).rstrip("/"):
+    if table_location(spark, name).rstrip("/") != _qualified(spark, path).rstrip("/"):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
     return rescan_table_schema(spark, name, path, [path])
 
 
-def _location(spark: SparkSession, table: str) -> str:
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's files."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()
     return next((r["data_type"] for r in rows if r["col_name"] == "Location"), "")
 

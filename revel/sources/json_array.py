@@ -51,6 +51,20 @@ def write_json_array(df: DataFrame, path: str, mode: str = "overwrite",
     framed.write.mode(mode).option("lineSep", "\n").text(path)
 
 
+def write_json_elements(objects: DataFrame, path: str) -> None:
+    """Write a column of JSON texts, none with a line break, as array documents in
+    place of earlier ones.  Every element stands on a line of its own."""
+    framed = objects.select(F.col(objects.columns[0]).alias("j")).mapInPandas(_frame, "value string")
+    framed.write.mode("overwrite").option("lineSep", "\n").text(path)
+
+
+def read_json_elements(spark: SparkSession, path: str) -> DataFrame:
+    """The texts of the elements, as ``json``, of documents that have one on each
+    line, as written here.  Unlike other documents these can be split over tasks."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.filter(~F.col("value").isin("[", ",", "]", "[]", "")).withColumnRenamed("value", "json")
+
+
 def read_json_array(spark: SparkSession, path, schema: T.StructType | None = None) -> DataFrame:
     """One row per element of the top-level arrays in the documents under ``path``.
     A broken document, or a value that does not fit ``schema``, is an error."""
