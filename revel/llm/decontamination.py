@@ -5,7 +5,8 @@ shingles.  Items are partitioned by size.  In each partition an item's MinHash
 signature is its smallest shingle hashes, one more than the number that a
 leaked item may miss, so every leaked item shows at least one of them in the
 document, however long the document is.  What the signatures find is verified
-against the item's whole set of shingles.
+against the item's whole set of shingles.  An item shorter than a shingle is looked
+up as one run of its own number of words.
 """
 
 from __future__ import annotations
@@ -46,6 +47,18 @@ class ItemIndex:
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
 
+    @staticmethod
+    def by_length(texts: list[str], size: int, percent: int) -> list[tuple[int, list[int], ItemIndex]]:
+        """(shingle size, items, their index): one for the items of ``size`` words or
+        more, and one for each smaller number of words that occurs."""
+        n_words = np.diff(shingle_hashes(pa.array(texts, pa.string()), 1)[1])
+        found = []
+        for words in np.unique(np.minimum(n_words, size)).tolist():
+            items = np.flatnonzero(np.minimum(n_words, size) == words).tolist()
+            if words:
+                found.append((words, items, ItemIndex([texts[i] for i in items], words, percent)))
+        return found
+
     def search(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(text, item, shingles in common) of every leak in a batch of texts."""
         at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
@@ -69,8 +82,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     Words stand between white space, in lower case.  Returns the ids of the
     document and the item, ``n_shared`` and ``n_shingles`` (of the item) and
     ``containment``, their ratio.  An item of fewer than ``size`` words is
-    found only where it is a document's whole text.  Null or empty texts hold
-    nothing and are found nowhere; repeated rows give repeated pairs.
+    one shingle, found wherever its words follow each other.  Null or empty texts
+    hold nothing and are found nowhere; repeated rows give repeated pairs.
 
     Items are searched in blocks of about ``block_chars`` characters, each in
     one pass over the documents, so any number of items can be searched.
@@ -86,17 +99,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast(([r["item"] for r in rows],
-                                               ItemIndex([r["text"] for r in rows], size, percent)))
+                                               ItemIndex.by_length([r["text"] for r in rows], size, percent)))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, index = shared.value
+            ids, indexes = shared.value
             for part in text_slices(batches, 1 << 20):
-                hits = list(index.search(*shingle_hashes(part.column(1), size)))
+                hits = [(row, ids[items[item]], common, len(index.sets[item])) for words, items, index in indexes
+                        for row, item, common in index.search(*shingle_hashes(part.column(1), words))]
                 if hits:
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array([h[0] for h in hits])), pa.array([ids[h[1]] for h in hits]),
-                         pa.array([h[2] for h in hits]), pa.array([len(index.sets[h[1]]) for h in hits])],
-                        names=["id", "item", "n_shared", "n_shingles"])
+                    rows, *found = zip(*hits)
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *map(pa.array, found)],
+                                                     names=["id", "item", "n_shared", "n_shingles"])
 
         found = found.unionByName(texts.mapInArrow(search, schema))
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_shared", "n_shingles",

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revel.llm.batches import text_slices
@@ -85,13 +85,16 @@ class LanguageScorer:
 
 def _log_frequencies(counts: DataFrame, languages: list[str], size: int,
                      least: int) -> dict[str, np.ndarray]:
-    """The ``size`` most frequent items of (item, lang, n) rows, as add-half
-    smoothed log frequencies per language.  Items are counted by length class
-    by the caller; at most ``size`` rows reach the driver."""
-    wide = (counts.groupBy("item")
+    """The ``size`` most frequent items of each language in (item, lang, n) rows,
+    as add-half smoothed log frequencies per language.  Items are counted by length
+    class by the caller; at most ``size`` rows per language reach the driver."""
+    totals = counts.groupBy("lang", "item").agg(F.sum("n").alias("n"))
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
+    frequent = totals.withColumn("rank", F.row_number().over(by_count)).filter(F.col("rank") <= size).select("item").distinct()
+    wide = (totals.join(frequent, "item", "left_semi").groupBy("item")
             .agg(*[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}")
                    for i, lang in enumerate(languages)], F.sum("n").alias("n"))
-            .filter(F.col("n") >= least).orderBy(F.desc("n"), "item").limit(size))
+            .filter(F.col("n") >= least))
     rows = wide.collect()
     if not rows:
         return {}
@@ -106,8 +109,9 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
 
     Learns from the whole texts of at most about ``docs_per_language``
     documents of each language, chosen by a hash of the text; rows without a
-    text or language are left out.  The model holds at most ``max_words``
-    words and ``max_grams`` n-grams of each length.
+    text or language are left out.  The model holds the ``max_words`` most
+    frequent words of each language and the ``max_grams`` most frequent n-grams of
+    each length, so a language with little text keeps its words.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}

@@ -133,7 +133,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       .withColumn("rank", F.row_number().over(by_rarity)).filter("rank <= first")
                       .select("gram", "id", "n", "n_shared", (F.col("n_shared") - F.col("rank") + 1).alias("rest")),
                       f"{folder}/postings")
-    fragment = F.pmod(F.col("gram"), F.lit(fragments))
+    # Where a shingle stands in the global order: by frequency, then by hash.
+    place = F.col("df") + F.col("gram") / F.lit(2.0 ** 64) + 0.5
+    cuts = shared.select(place.alias("place")).approxQuantile("place", [i / fragments for i in range(1, fragments)], 0.01)
+    fragment = sum(((place > cut).cast("int") for cut in cuts), F.lit(0))
     segments = stored(shared.join(broadcast_if_small(stored(postings.select("id").distinct(), f"{folder}/open")),
                                   "id", "left_semi")
                       .groupBy("id", fragment.alias("fragment")).agg(F.collect_list("gram").alias("grams")),

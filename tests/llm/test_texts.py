@@ -156,9 +156,16 @@ def test_suffix_order():
 def test_benchmark_items_equal_all_pairs(spark):
     rows = made_up_texts()
     items = [(n, " ".join((t or "").split()[3:28]).upper()) for n, t in rows[::4]] + [(900, None), (901, "one")]
+    items += [(910 + k, " ".join((rows[k][1] or "").split()[7:7 + k % 4 + 1])) for k in range(40)]
     held = {i: shingles(t, str.lower) for i, t in rows}
     want = {(i, n) for n, t in items for i in held
             if shingles(t, str.lower) and len(held[i] & shingles(t, str.lower)) >= 0.8 * len(shingles(t, str.lower))}
+    # Items too short for a shingle stand anywhere in a text.
+    spaced = lambda t: f" {' '.join(re.split('[ \t-\r]+', t or ''))} ".lower()
+    short = {(i, n) for n, t in items if 0 < len((t or "").split()) < 5 for i, text in rows if spaced(t).strip() and
+             f" {spaced(t).strip()} " in spaced(text)}
+    assert len(short - want) > 5
+    want |= short
     bench = spark.createDataFrame(items, "item_id long, text string")
     for block_chars in (1 << 25, 500):
         got = find_benchmark_items(frame(spark, rows), bench, block_chars=block_chars).collect()
@@ -180,6 +187,9 @@ def test_language_accuracy_on_held_out_rows(spark):
     assert [got[i].lang_pred for i in (900, 901, 902)] == ["und"] * 3
     assert got[903].lang_pred in ("en", "de") and got[None].lang_pred == "de"
     assert all(0 <= r.score <= 1 for r in got.values())
+    few = train_language_model(docs.filter("doc_id < 200").unionByName(
+        spark.createDataFrame([(1, "rare words " * 3, "fr")], docs.schema)), max_words=2)
+    assert {"rare", "words"} < set(few.words) and len(few.words) == 6
     nothing = train_language_model(docs.limit(0))
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
 
