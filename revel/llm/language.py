@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,48 +28,53 @@ LONGEST_GRAM = 4
 @dataclass
 class LanguageModel:
     """Log frequencies per language of words and of character n-grams.  In
-    ``grams`` a word's first character follows a space."""
+    ``grams`` a word's first character follows a space.
+
+    Words and n-grams are mapped to their rows in a table with a column for each
+    language, as every worker holds the model.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray] = field(default_factory=dict)
-    grams: dict[str, np.ndarray] = field(default_factory=dict)
+    words: dict[str, int]
+    word_table: np.ndarray
+    grams: dict[str, int]
+    gram_table: np.ndarray
 
-    def word_scores(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return known
+    def unseen_word_scores(self, word: str) -> np.ndarray:
         total, text, at = np.zeros(len(self.languages), np.float32), " " + word, 0
         while at < len(text):
             for size in range(min(LONGEST_GRAM, len(text) - at), 0, -1):
                 known = self.grams.get(text[at:at + size])
                 if known is not None:
-                    total = total + known
+                    total = total + self.gram_table[known]
                     break
             at += size
         return total
 
 
 class LanguageScorer:
-    """Applies a model to texts, remembering the scores of words met before."""
+    """Applies a model to texts, remembering the scores of unseen words met before.
+
+    Their rows follow those of the model's words.
+    """
 
-    def __init__(self, model: LanguageModel, memo_words: int = 1 << 19):
+    def __init__(self, model: LanguageModel, memo_words: int = 1 << 17):
         self.model, self.memo_words = model, memo_words
-        self.row: dict[str, int] = {}
-        self.scores = np.zeros((0, len(model.languages)), np.float32)
+        self.row, self.scores = dict(model.words), model.word_table
 
     def _rows(self, words: list[str]) -> np.ndarray:
         new = [w for w in set(words) if w not in self.row]
         if new:
-            if len(self.row) > self.memo_words:
-                self.row, new = {}, list(set(words))
-                self.scores = self.scores[:0]
-            first = len(self.row)
-            self.row.update(zip(new, range(first, first + len(new))))
-            if first + len(new) > len(self.scores):
-                grown = np.zeros((2 * (first + len(new)), self.scores.shape[1]), np.float32)
-                grown[:first] = self.scores[:first]
+            if len(self.row) > len(self.model.words) + self.memo_words:
+                self.row = dict(self.model.words)
+                new = [w for w in set(words) if w not in self.row]
+            start = len(self.row)
+            self.row.update(zip(new, range(start, start + len(new))))
+            if start + len(new) > len(self.scores):
+                grown = np.zeros((start + len(new) + (1 << 14), self.scores.shape[1]), np.float32)
+                grown[:start] = self.scores[:start]
                 self.scores = grown
-            self.scores[first:first + len(new)] = [self.model.word_scores(w) for w in new]
+            self.scores[start:start + len(new)] = [self.model.unseen_word_scores(w) for w in new]
         return np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
 
     def classify(self, text: str) -> tuple[str, float]:
@@ -84,9 +89,9 @@ class LanguageScorer:
 
 
 def _log_frequencies(counts: DataFrame, languages: list[str], size: int,
-                     least: int) -> dict[str, np.ndarray]:
+                     least: int) -> tuple[dict[str, int], np.ndarray]:
     """The ``size`` most frequent items of each language in (item, lang, n) rows,
-    as add-half smoothed log frequencies per language.  Items are counted by length
+    each with its row in a table of add-half smoothed log frequencies per language.  Items are counted by length
     class by the caller; at most ``size`` rows per language reach the driver."""
     totals = counts.groupBy("lang", "item").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
@@ -94,12 +99,10 @@ def _log_frequencies(counts: DataFrame, languages: list[str], size: int,
     wide = (totals.join(frequent, "item", "left_semi").groupBy("item")
             .agg(*[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}")
                    for i, lang in enumerate(languages)], F.sum("n").alias("n"))
-            .filter(F.col("n") >= least))
-    rows = wide.collect()
-    if not rows:
-        return {}
-    table = np.array([r[1:-1] for r in rows], np.float64) + 0.5
-    return {r["item"]: v for r, v in zip(rows, np.log(table / table.sum(axis=0)).astype(np.float32))}
+            .filter(F.col("n") >= least).drop("n"))
+    found = wide.toArrow()
+    table = np.column_stack([found[f"n{i}"].to_numpy() for i in range(len(languages))]).astype(np.float64) + 0.5
+    return dict(zip(found["item"].to_pylist(), range(len(table)))), np.log(table / table.sum(axis=0)).astype(np.float32)
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -116,9 +119,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
-    model = LanguageModel(languages)
     if not languages:
-        return model
+        return LanguageModel(languages, {}, np.zeros((0, 0), np.float32), {}, np.zeros((0, 0), np.float32))
     kept = F.lit(False)
     for lang in languages:
         share = min(1.0, docs_per_language / sizes[lang])
@@ -126,15 +128,18 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     words = (rows.filter(kept)
              .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("item"))
              .groupBy("lang", "item").agg(F.count("*").alias("n"))).persist()
-    model.words = _log_frequencies(words, languages, max_words, least=3)
+    known_words, word_table = _log_frequencies(words, languages, max_words, least=3)
     marked = words.select("lang", "n", F.concat(F.lit(" "), "item").alias("item"))
+    known_grams, gram_tables = {}, []
     for size in range(1, LONGEST_GRAM + 1):
         starts = F.sequence(F.lit(1), F.greatest(F.length("item") - size + 1, F.lit(1)))
         grams = marked.select("lang", "n", F.explode(F.transform(
             starts, lambda at: F.substring(F.col("item"), at, F.lit(size)))).alias("item"))
-        model.grams |= _log_frequencies(grams.filter(F.length("item") == size), languages, max_grams, least=3)
+        found, table = _log_frequencies(grams.filter(F.length("item") == size), languages, max_grams, least=3)
+        known_grams |= {item: row + len(known_grams) for item, row in found.items()}
+        gram_tables.append(table)
     words.unpersist()
-    return model
+    return LanguageModel(languages, known_words, word_table, known_grams, np.concatenate(gram_tables))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",

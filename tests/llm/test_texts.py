@@ -1,9 +1,12 @@
 """Operators on documents, against brute force over small made-up rows."""
 
 import hashlib
+import itertools
 import os
+import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -194,6 +197,17 @@ def test_language_accuracy_on_held_out_rows(spark):
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_language_model_takes_little_memory(spark):
+    words = ["".join(p) for p in itertools.product("abcdefghij", repeat=4)]
+    docs = spark.createDataFrame([(" ".join(words) + " x" * i, "en") for i in range(3)], "text string, lang string")
+    model = pickle.dumps(train_language_model(docs))
+    tracemalloc.start()
+    held = pickle.loads(model)
+    size, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(held.words) > 9_000 and size < 200 * (len(held.words) + len(held.grams))
+
+
 ODD_PARTS = ["a", "the", " ", "  ", "\n", "'s", "!!", "é", "漢", "<|endoftext|>", "<s>", "12", "aaaaaaa", "▁", "🎉",
              "====", "http", "\0"]
 
