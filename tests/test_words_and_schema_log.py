@@ -9,6 +9,7 @@ from fractions import Fraction
 
 import pytest
 
+from revel.operators.keys import first_of_few_copies
 from revel.plans.exports import schema_change_log
 from revel.plans.words import distinctive_review_words
 from revel.session import scratch_path
@@ -36,6 +37,9 @@ def test_words_equal_their_definition(spark):
         expected += [(b, k, w, found[w], pytest.approx(float(excess[w]))) for k, w in enumerate(best, 1)]
     got = distinctive_review_words(reviews, scratch_path(spark, "words"), 4)
     assert sorted(map(tuple, got.collect())) == sorted(expected, key=lambda r: r[:3])
+    # Businesses with more reviews than a task should get, and tables too large to send.
+    split = distinctive_review_words(reviews, scratch_path(spark, "words"), 4, rows_per_task=40, max_sent_rows=0)
+    assert sorted(map(tuple, split.collect())) == sorted(expected, key=lambda r: r[:3])
     assert distinctive_review_words(reviews.limit(0), scratch_path(spark, "words")).count() == 0
 
 
@@ -53,3 +57,12 @@ def test_fields_appear_vanish_and_come_back(spark):
         ("review", "f2", "a", "missing", "f1"), ("review", "f2", "d", "missing", "f1"),
         ("review", "f3", "a", "back", "f2"), ("review", "f3", "b", "back", "f2"), ("user", "f0", "a", "new", None)}
     assert schema_change_log(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_only_repeated_keys_are_shuffled_with_their_rows(spark, most):
+    rows = [("a", 3, "x"), ("a", 1, "y"), ("b", 2, "z"), (None, 5, "v"), (None, 4, "w"), ("c", 6, None), ("c", 6, None)]
+    table = spark.createDataFrame(rows, "id string, line_no long, text string")
+    first = first_of_few_copies(table, "id", scratch_path(spark, "repeated"), max_repeated=most)
+    assert sorted(map(tuple, first.collect()), key=repr) == sorted([rows[1], rows[2], rows[4], rows[5]], key=repr)
+    assert ("LeftAnti" in first._jdf.queryExecution().optimizedPlan().toString()) == (most > 0)
