@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revel.operators.joins import join_dimension
-from revel.operators.keys import semi_join_keys
 from revel.sources.catalog import table_location
 
+#: Up to so many keys to erase are held by every executor.
+MAX_SENT_KEYS = 1_000_000
+
 
 def erase_users(spark: SparkSession, users: DataFrame, tables: Iterable[str], key: str = "user_id") -> list[str]:
     """Remove every row of ``tables`` whose ``key`` is among those of ``users``.
@@ -23,6 +26,10 @@ def erase_users(spark: SparkSession, users: DataFrame, tables: Iterable[str], ke
     files were being replaced from there.  One writer at a time.
     """
     keys = users.select(key).dropna().distinct()
+    # Sent to the rows where possible, so that these stay where they are read.
+    few = keys.count() <= MAX_SENT_KEYS
+    if few:
+        keys = F.broadcast(keys)
     written = []
     for table in tables:
         beside = f"{table_location(spark, table).rstrip('/')}-erasure"
@@ -32,10 +39,11 @@ def erase_users(spark: SparkSession, users: DataFrame, tables: Iterable[str], ke
         if stopped:
             _replace_rows(spark, table, beside)
         rows = spark.table(table)
-        if not stopped and semi_join_keys(rows.select(key), keys, key).isEmpty():
+        if not stopped and rows.select(key).join(keys, key, "left_semi").isEmpty():
             continue
-        staying = join_dimension(rows, keys, key, [c for c in rows.columns if c != key], how="left_anti")
-        staying.select(*rows.columns).write.mode("overwrite").parquet(beside)
+        staying = (rows.join(keys, key, "left_anti") if few else
+                   join_dimension(rows, keys, key, [c for c in rows.columns if c != key], how="left_anti"))
+        staying.select(*rows.columns).write.mode("overwrite").parquet(beside, compression="zstd")
         _replace_rows(spark, table, beside)
         system.delete(folder, True)
         written.append(table)

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from revel.operators.joins import join_dimension
 from revel.plans.documents import document_records, exports_to_json_documents
 from revel.plans.erasure import erase_users
 from revel.plans.ratings import adjusted_business_ratings
@@ -74,7 +75,11 @@ def test_documents_hold_reviews_and_what_they_name(spark):
 
 @pytest.fixture
 def stored(spark):
-    """A Parquet and a comma-delimited table of the same made-up rows."""
+    """A Parquet and a comma-delimited table of the same made-up rows, in files
+    without compression, so that a search through their bytes finds every text."""
+    codec = "spark.sql.parquet.compression.codec"
+    before = spark.conf.get(codec)
+    spark.conf.set(codec, "uncompressed")
     root = scratch_path(spark, "erasure")
     database = f"erasure_{root.rsplit('-', 1)[-1]}"
     rows = spark.createDataFrame([(f"u{i % 7}" if i % 5 else None, i, None if i % 3 else 'a "b",\n') for i in range(70)],
@@ -82,7 +87,8 @@ def stored(spark):
     rows.write.parquet(f"{root}/rows")
     ensure_database(spark, database, f"{root}/{database}.db")
     create_delimited_table_if_absent(spark, f"{database}.wide", rows, root)
-    return [register_parquet_table(spark, database, f"{root}/rows"), f"{database}.wide"], [tuple(r) for r in rows.collect()], root
+    yield [register_parquet_table(spark, database, f"{root}/rows"), f"{database}.wide"], [tuple(r) for r in rows.collect()], root
+    spark.conf.set(codec, before)
 
 
 def _rows(spark, table):
@@ -118,3 +124,16 @@ def test_erasure_goes_on_where_it_stopped(spark, stored, monkeypatch):
     assert erase_users(spark, ask, tables) == tables
     want = sorted([r for r in rows if r[0] != "u1"], key=repr)
     assert [_rows(spark, t) for t in tables] == [want, want]
+
+
+@pytest.mark.parametrize("most_sent", [0, 1_000_000])
+def test_few_erased_users_move_no_other_rows(spark, stored, monkeypatch, most_sent):
+    from revel.plans import erasure
+    tables, rows, _ = stored
+    joins = []
+    monkeypatch.setattr(erasure, "MAX_SENT_KEYS", most_sent, raising=False)
+    monkeypatch.setattr(erasure, "join_dimension", lambda *args, **kw: joins.append(args) or join_dimension(*args, **kw))
+    assert erase_users(spark, spark.createDataFrame([("u1",), (None,)], "user_id string"), tables) == tables
+    want = sorted([r for r in rows if r[0] != "u1"], key=repr)
+    assert [_rows(spark, t) for t in tables] == [want, want]
+    assert len(joins) == (0 if most_sent else 2)
