@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revel.functions.sentiment import Model, lexicon_model
 from revel.operators.columns import rename_fields, select_fields
-from revel.operators.keys import last_row_per_key, semi_join_keys
+from revel.operators.keys import semi_join_keys
 from revel.plans.business import process_business
 from revel.plans.review import process_review
 from revel.plans.user import USER_RENAMES
@@ -35,9 +35,10 @@ def merge_into_wide_table(spark: SparkSession, reviews: DataFrame, users: DataFr
     ``<table>_businesses``.  All tables lie in ``folder``.
     """
     user_columns = ["user_id", "name", "review_count", "cool"]
-    latest = process_review(last_row_per_key(reviews, "review_id"), model_factory).select(*REVIEW_SIDE, "line_no")
+    # Labelled where they are read, so that the merge moves labels instead of texts.
+    labelled = process_review(reviews, model_factory).select(*REVIEW_SIDE, "line_no")
     sides = {
-        "reviews": ("review_id", latest),
+        "reviews": ("review_id", labelled),
         "users": ("user_id", rename_fields(select_fields(users, [*user_columns, "line_no"]), USER_RENAMES)),
         "businesses": ("business_id", process_business(businesses, with_flags=False).select(*BUSINESS_SIDE, "line_no")),
     }

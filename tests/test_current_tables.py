@@ -45,6 +45,17 @@ def test_wide_table_is_the_same_for_any_split(spark, odd, cut):
     assert_same_rows(rows_of_spark(spark.table(name), FIXED), expected)
 
 
+def test_reviews_are_merged_without_their_texts(spark, odd, monkeypatch):
+    merged = {}
+
+    def merge(self, rows, order):
+        merged[self.key] = rows._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(KeyedTable, "merge", merge)
+    root, database = _names(spark)
+    merge_into_wide_table(spark, tables.reviews(spark, odd), tables.users(spark, odd), tables.businesses(spark, odd), root, database, "wide", buckets=4)
+    assert "Python" in merged["review_id"] and "Window" not in merged["review_id"]
+
+
 def test_latest_business_records_survive_a_new_catalogue(spark, odd):
     root, database = _names(spark)
     expected = rows_of_duck(duck(odd), jobs.LATEST_BUSINESSES_FLAT_SQL, ["business_id", "line_no", "hours_monday"])
