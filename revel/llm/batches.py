@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,7 +41,25 @@ def broadcast_if_small(table: DataFrame, max_rows: int = 2_000_000) -> DataFrame
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+@contextmanager
+def small_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> Iterator[None]:
+    """Within this block, hand Python workers at most about ``max_bytes`` of rows
+    at once.  Spark would fill a batch with ten thousand rows, however long
+    their texts are, and hold it in the executor and in the worker."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    previous = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(max_bytes))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, previous)
+
+
 def stored(table: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     """Write a table to a new folder and read it back, which cuts its lineage."""
-    table.write.parquet(path, compression=compression)
+    with small_batches(table.sparkSession):
+        table.write.parquet(path, compression=compression)
     return table.sparkSession.read.parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revel.llm.batches import text_slices
-from revel.llm.shingles import shingle_hashes
+from revel.llm.shingles import SLICE_BYTES, shingle_hashes
 
 FILTER_BITS = 22
 
@@ -103,7 +103,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             ids, indexes = shared.value
-            for part in text_slices(batches, 1 << 20):
+            for part in text_slices(batches, SLICE_BYTES):
                 hits = [(row, ids[items[item]], common, len(index.sets[item])) for words, items, index in indexes
                         for row, item, common in index.search(*shingle_hashes(part.column(1), words))]
                 if hits:

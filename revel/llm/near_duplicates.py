@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from revel.llm.batches import broadcast_if_small, stored, text_slices
 from revel.llm.components import connected_components
-from revel.llm.shingles import mix, shingle_hashes
+from revel.llm.shingles import SLICE_BYTES, mix, shingle_hashes
 from revel.session import scratch_path
 
 #: Sets from this size on show only shingles of the lower SHOWN part of the
@@ -47,7 +47,7 @@ def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _read_sets(docs: DataFrame, size: int) -> DataFrame:
     """(id, n, f1, f2): size and fingerprint of every document's set."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, 1 << 20):
+        for part in text_slices(batches, SLICE_BYTES):
             hashes, owner = _sets(part.column(1), size)
             prints = np.zeros((2, part.num_rows), np.uint64)
             np.add.at(prints[0], owner, hashes)
@@ -63,7 +63,7 @@ def _read_shingles(docs: DataFrame, size: int, percent: int, shown: float = 1.0)
     the ``shown`` part of the range; ``tested`` tells those that every set of
     similar size would show too."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, 1 << 20):
+        for part in text_slices(batches, SLICE_BYTES):
             hashes, owner = _sets(part.column(1), size)
             n = np.bincount(owner, minlength=part.num_rows)[owner]
             low = hashes < np.uint64(shown * (2 ** 64 - 2048))

@@ -30,7 +30,7 @@ SPACE = "▁"  # how a vocabulary writes a space
 class PieceCodec:
     """Encodes and decodes texts with one byte-pair ``.model`` file."""
 
-    def __init__(self, path: str, memo_words: int = 700_000):
+    def __init__(self, path: str, memo_words: int = 1 << 18):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -166,8 +166,9 @@ class PieceCodec:
         """The ids of one text, as int32."""
         text = self.model.normalize(text)
         words = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text) if self.words_apart else [text]
-        for memo in self.memo, self.tails, self.fits:
-            if len(memo) > self.memo_words:
+        # Tails hold every beginning of a word, of which few are met again.
+        for memo, most in (self.memo, self.memo_words), (self.tails, self.memo_words // 2), (self.fits, self.memo_words // 2):
+            if len(memo) > most:
                 memo.clear()
         memo = self.memo
         for word in set(words).difference(memo):

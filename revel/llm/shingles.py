@@ -9,6 +9,8 @@ import pyarrow as pa
 
 #: Words stand between these characters.
 SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
+#: Bytes of text to hash at once; the work needs some fifty times as many.
+SLICE_BYTES = 1 << 18
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd, so they have inverses
 
 

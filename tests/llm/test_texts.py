@@ -10,9 +10,12 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from revel.llm import repeated_text
+from revel.llm.batches import stored
 from revel.llm.components import connected_components
 from revel.llm.decontamination import find_benchmark_items
 from revel.llm.exact_duplicates import build_directory, exact_duplicates
@@ -299,3 +302,14 @@ def test_empty_tables(spark):
                    encode_texts(none, f"{path}/piece_bpe_32k.model"),
                    file_licences(none.withColumnRenamed("id", "path"))):
         assert result.count() == 0
+
+
+def test_workers_get_long_texts_in_small_batches(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes]), pa.array([batch.num_rows])], names=["bytes", "rows"])
+
+    docs = spark.range(0, 3000, 1, 1).select("id", F.repeat(F.lit("x"), F.lit(10_000)).alias("text"))
+    found = stored(docs.mapInArrow(sizes, "bytes long, rows long"), f"{tmp_path}/sizes").collect()
+    assert sum(r.rows for r in found) == 3000 and max(r.bytes for r in found) < 8 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
