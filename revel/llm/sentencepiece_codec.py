@@ -13,7 +13,7 @@ the text.
 from __future__ import annotations
 
 import re
-from array import array
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +25,17 @@ from pyspark.sql import functions as F
 from revel.llm.batches import text_slices
 
 SPACE = "▁"  # how a vocabulary writes a space
+ID_BYTES = 4
+
+
+def _packed(piece_id: int) -> bytes:
+    return piece_id.to_bytes(ID_BYTES, sys.byteorder)
 
 
 class PieceCodec:
     """Encodes and decodes texts with one byte-pair ``.model`` file."""
 
-    def __init__(self, path: str, memo_words: int = 1 << 18):
+    def __init__(self, path: str, memo_words: int = 3 << 17):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -39,27 +44,34 @@ class PieceCodec:
         self.bytes = {int(self.model.id_to_piece(i)[1:-1], 16): i for i in ids
                       if self.model.is_byte(i)}
         plain = [i for i in ids if i not in special and not self.model.is_byte(i)]
-        self.scores = {self.model.id_to_piece(i): self.model.get_score(i) for i in plain}
+        self.scores = {self.model.id_to_piece(i).replace(SPACE, " "): self.model.get_score(i) for i in plain}
         if any(s != int(s) for s in self.scores.values()):
             raise ValueError(f"{path} is not a byte-pair model")
-        self.ids = {self.model.id_to_piece(i): i for i in plain}
+        self.ids = {self.model.id_to_piece(i).replace(SPACE, " "): i for i in plain}
         self.longest = max(map(len, self.ids))
         # Pieces that merging never builds cannot occur in an encoding.
         self.halves = {p: self._halves(p) for p in self.ids if len(p) > 1}
-        self.pieces = {p for p in self.ids if len(p) == 1 or self.halves[p]}
-        #: The longest piece with each ending of three characters.
-        self.endings: dict[str, int] = {}
+        self.pieces = {p: _packed(i) for p, i in self.ids.items() if len(p) == 1 or self.halves[p]}
+        #: The lengths of the pieces that can end a text with each ending of four
+        #: characters, longest first.
+        endings: dict[str, set[int]] = {}
         for piece in self.pieces:
-            self.endings[piece[-3:]] = max(len(piece), self.endings.get(piece[-3:], 0))
-        #: Whether a piece can hold a space after another character.  If none
-        #: does, every path meets at every word start.
-        self.words_apart = not any(SPACE in p.lstrip(SPACE) for p in self.pieces)
-        self.fits: dict[tuple[str, str], bool] = {}
-        self.tails: dict[str, str] = {}
+            if len(piece) > 3:
+                end = piece[-4:]
+                endings.setdefault(end, {n for n in (1, 2, 3) if end[-n:] in self.pieces}).add(len(piece))
+        self.endings = {e: tuple(sorted(sizes, reverse=True)) for e, sizes in endings.items()}
+        #: Finds the parts of a text that no piece can join.  If none holds a
+        #: space after another character, every path meets at every word start;
+        #: if none holds a line end, also on both sides of it.
+        line_end = "" if any("\n" in p for p in self.pieces) else "\n"
+        words_apart = not any(" " in p.lstrip(" ") for p in self.pieces)
+        self.parts = re.compile(f" *[^ {line_end}]+| +|\n+" if words_apart else "(?s:.+)")
+        self.names = {packed: piece for piece, packed in self.pieces.items()}
+        self.fits: dict[bytes, bool] = {}
         self.memo_words, self.memo = memo_words, {}
         surface = [b""] * len(ids)
         for piece, i in self.ids.items():
-            surface[i] = piece.replace(SPACE, " ").encode()
+            surface[i] = piece.encode()
         for value, i in self.bytes.items():
             surface[i] = bytes([value])
         surface[self.model.unk_id()] = " ⁇ ".encode()
@@ -98,88 +110,82 @@ class PieceCodec:
                     return False
         return True
 
-    def last_piece(self, text: str) -> str:
-        """The backpointer at the end of a text: the last piece of its encoding.
+    def best_path(self, text: str, memo: dict[str, bytes]) -> bytes:
+        """The ids of the best segmentation of a text, packed.
 
-        It is found on demand and kept by the text before the boundary, as
-        many words begin alike.  A character outside the vocabulary is a piece
-        of its own.
+        It is the best path to where its last piece starts, and that piece.
+        Paths are found on demand and kept in ``memo`` by the text that they
+        cover, as many words begin alike.
         """
-        pieces, fits, tails = self.pieces, self.fits, self.tails
+        pieces, fits = self.pieces, self.fits
         end = len(text)
-        reach = self.endings.get(text[-3:], 2)
-        for start in range(end - reach if end > reach else 0, end):
-            piece = text[start:]
-            if piece not in pieces:
+        for size in self.endings.get(text[-4:], (3, 2, 1)):
+            start = end - size
+            if start < 0:
+                continue
+            piece = pieces.get(text[start:])
+            if piece is None:
                 continue
             if not start:
+                path = piece
                 break
-            before = tails.get(text[:start]) or self.last_piece(text[:start])
-            apart = fits.get((before, piece))
+            before = memo.get(text[:start]) or self.best_path(text[:start], memo)
+            pair = before[-ID_BYTES:] + piece
+            apart = fits.get(pair)
             if apart is None:
-                apart = fits[before, piece] = before not in pieces or self._apart(before, piece)
+                left = self.names.get(pair[:ID_BYTES])
+                apart = fits[pair] = left is None or self._apart(left, text[start:])
             if apart:
+                path = before + piece
                 break
         else:
-            piece = text[-1]
-        tails[text] = piece
-        return piece
+            # A character outside the vocabulary is a piece of its own.
+            path = self._unknown(text[-1])
+            if end > 1:
+                path = (memo.get(text[:-1]) or self.best_path(text[:-1], memo)) + path
+        memo[text] = path
+        return path
 
-    def _path(self, text: str) -> list[str]:
-        path = []
-        while text:
-            path.append(self.tails.get(text) or self.last_piece(text))
-            text = text[:-len(path[-1])]
-        return path[::-1]
+    def _unknown(self, character: str) -> bytes:
+        if not self.bytes:
+            return _packed(self.model.unk_id())
+        return b"".join(_packed(self.bytes[b]) for b in character.encode())
 
-    def segments(self, text: str) -> Iterator[str]:
-        """The pieces of a normalised text, each given out once it is final.
+    def segments(self, text: str) -> Iterator[bytes]:
+        """The packed ids of a normalised text, given out as they become final.
 
         What follows a final boundary is encoded as a text of its own: all
         that an encoding asks of its pieces, it asks of neighbours.
         """
         done, window = 0, 8 * self.longest
         while len(text) - done > window:
+            memo: dict[str, bytes] = {}
             alive = set(range(window - self.longest, window + 1))
             while len(alive) > 1:
                 end = max(alive)
                 alive.remove(end)
-                alive.add(end - len(self.last_piece(text[done:done + end])))
+                last = self.best_path(text[done:done + end], memo)[-ID_BYTES:]
+                # What is no piece is one character outside the vocabulary.
+                alive.add(end - len(self.names.get(last, "?")))
             meet = alive.pop()
-            yield from self._path(text[done:done + meet])
+            if meet:
+                yield self.best_path(text[done:done + meet], memo)
             done += meet
             window = 8 * self.longest if meet else window + self.longest
-        yield from self._path(text[done:])
-
-    def _ids(self, text: str) -> bytes:
-        out = array("i")
-        for piece in self._path(text) if len(text) <= 64 else self.segments(text):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            elif self.bytes:
-                out.extend(self.bytes[b] for b in piece.encode())
-            else:
-                out.append(self.model.unk_id())
-        return out.tobytes()
+        yield self.best_path(text[done:], {})
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text, as int32."""
-        text = self.model.normalize(text)
-        words = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text) if self.words_apart else [text]
-        # Tails hold every beginning of a word, of which few are met again.
-        for memo, most in (self.memo, self.memo_words), (self.tails, self.memo_words // 2), (self.fits, self.memo_words // 2):
+        parts = self.parts.findall(self.model.normalize(text).replace(SPACE, " "))
+        for memo, most in (self.memo, self.memo_words), (self.fits, self.memo_words // 2):
             if len(memo) > most:
                 memo.clear()
         memo = self.memo
-        for word in set(words).difference(memo):
-            if len(word) > 64:
-                break
-            memo[word] = self._ids(word)
-        else:
-            return np.frombuffer(b"".join(map(memo.__getitem__, words)), np.int32)
-        # Long words would fill the memo and are encoded where they stand.
-        return np.frombuffer(b"".join(memo[w] if w in memo else self._ids(w) for w in words),
-                             np.int32)
+        for part in set(parts).difference(memo):
+            if len(part) <= 64:
+                self.best_path(part, memo)
+        # Long parts would fill the memo and are encoded where they stand.
+        return np.frombuffer(b"".join([memo.get(p) or b"".join(self.segments(p)) for p in parts]), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids.  Ids without text (begin, end) are left out."""

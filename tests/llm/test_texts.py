@@ -243,6 +243,18 @@ def test_piece_codec_equals_library():
         assert codec.decode(want) == codec.model.decode(want)
 
 
+def test_piece_codec_searches_each_word_once():
+    codec = PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = ["".join(letters) for letters in itertools.product("bcdfg", "aeiou", "lmn")]
+    text = " ".join(f"{a}.\n{b}" for a, b in itertools.product(words, words))
+    assert codec.encode(text).tolist() == codec.model.encode(text)
+    # Every beginning of a word at most, after a space and after a line end.
+    assert len(codec.memo) <= 2 * 5 * len(words)
+    known = len(codec.memo)
+    codec.encode("".join(words) * 9)
+    assert len(codec.memo) == known
+
+
 def test_encoded_rows_decode(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = [(i, t) for i, t in made_up_texts()]
